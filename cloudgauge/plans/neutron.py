@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.addresses import parse_cidr, range_size
+from ..functions.addresses import with_cidr, with_range_size
 from ..operators.common import bool_text, int_text, latest_per_key, text
 from ..operators.prefixes import capacity
 from ..operators.projects import resolve_tenants
@@ -45,17 +45,16 @@ def distinct_allocations(catalog: Catalog) -> DataFrame:
 
 def ip_range_sizes(catalog: Catalog) -> DataFrame:
     """Every allocation pool range with its inclusive size (0 when invalid)."""
-    pools = catalog["neutron_ipallocationpools"]
-    return pools.select("id", "subnet_id", "first_ip", "last_ip",
-                        range_size(F.col("first_ip"), F.col("last_ip")).alias("size"))
+    pools = catalog["neutron_ipallocationpools"].select("id", "subnet_id", "first_ip", "last_ip")
+    return with_range_size(pools, "first_ip", "last_ip", "size")
 
 
 def subnet_pool_totals(catalog: Catalog) -> DataFrame:
     """Per subnet id: summed size of its distinct ranges (equal ranges count once)."""
     pools = catalog["neutron_ipallocationpools"].filter(F.col("subnet_id").isNotNull())
     ranges = pools.select("subnet_id", "first_ip", "last_ip").distinct()
-    return ranges.groupBy("subnet_id").agg(
-        F.sum(range_size(F.col("first_ip"), F.col("last_ip"))).alias("total"))
+    sized = with_range_size(ranges, "first_ip", "last_ip", "size")
+    return sized.groupBy("subnet_id").agg(F.sum("size").alias("total"))
 
 
 def _subnet_network(catalog: Catalog, inner: bool) -> DataFrame:
@@ -125,7 +124,7 @@ def subnet_ip_utilization(catalog: Catalog) -> DataFrame:
 def subnet_cidr_check(catalog: Catalog) -> DataFrame:
     """Subnets whose CIDR text does not parse; pooled ones block pool capacity metrics."""
     subnets = catalog["neutron_subnets"]
-    return (subnets.filter(parse_cidr(F.col("cidr"))["family"].isNull())
+    return (with_cidr(subnets, "cidr", "c").filter(F.col("c_family").isNull())
             .select("id", "network_id", "subnetpool_id", "cidr",
                     F.col("subnetpool_id").isNotNull().alias("blocks_pool_metrics")))
 
