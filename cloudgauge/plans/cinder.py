@@ -283,3 +283,99 @@ def orphan_volume_attachments(catalog: Catalog) -> DataFrame:
         F.col("id").alias("volume_id"), "project_id", "size", "status", "instance_uuid",
         F.when(F.col("uuid").isNotNull(), F.lit("deleted")).otherwise(F.lit("missing"))
         .alias("instance_state"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the block storage reports return, over the dump
+# tables registered as views under their own names. Tests run them in DuckDB.
+
+VOLUME_COUNT_SQL = """
+SELECT CAST(count(*) AS DOUBLE) AS value FROM cinder_volumes WHERE deleted = false
+"""
+
+VOLUME_STATUS_COUNTS_SQL = """
+WITH known(status) AS (VALUES ('creating'), ('available'), ('reserved'), ('attaching'),
+  ('detaching'), ('in-use'), ('maintenance'), ('deleting'), ('awaiting-transfer'), ('error'),
+  ('error_deleting'), ('backing-up'), ('restoring-backup'), ('error_backing-up'),
+  ('error_restoring'), ('error_extending'), ('downloading'), ('uploading'), ('retyping'),
+  ('extending')),
+seen AS (SELECT coalesce(status, '') AS status, count(*) AS n
+         FROM cinder_volumes WHERE deleted = false GROUP BY 1)
+SELECT coalesce(k.status, s.status) AS status, CAST(coalesce(s.n, 0) AS DOUBLE) AS value
+FROM known k FULL OUTER JOIN seen s ON k.status = s.status
+"""
+
+ALL_QUOTAS_SQL = """
+SELECT q.id AS quota_id, q.project_id, q.resource, q.hard_limit,
+       coalesce(u.in_use, 0) AS in_use
+FROM cinder_quotas q
+LEFT JOIN cinder_quota_usages u
+  ON u.project_id = q.project_id AND u.resource = q.resource AND u.deleted = false
+WHERE q.deleted = false
+"""
+
+QUOTA_LIMITS_SQL = """
+SELECT q.id AS quota_id, q.project_id, q.resource, q.hard_limit,
+       coalesce(u.in_use, 0) AS in_use
+FROM cinder_quotas q
+LEFT JOIN cinder_quota_usages u
+  ON u.project_id = q.project_id AND u.resource = q.resource AND u.deleted = false
+WHERE q.deleted = false
+  AND (lower(q.resource) IN ('gigabytes', 'backup_gigabytes')
+       OR starts_with(lower(q.resource), 'gigabytes_'))
+"""
+
+VOLUME_CAPACITY_BY_TYPE_SQL = """
+SELECT volume_type_id, availability_zone,
+       count(*) AS volumes,
+       CAST(sum(coalesce(size, 0)) AS BIGINT) AS gigabytes,
+       count(*) FILTER (WHERE instance_uuid IS NOT NULL AND instance_uuid <> '') AS attached,
+       count(*) FILTER (WHERE bootable) AS bootable
+FROM cinder_volumes WHERE deleted = false
+GROUP BY volume_type_id, availability_zone
+"""
+
+ORPHAN_VOLUME_ATTACHMENTS_SQL = """
+SELECT v.id AS volume_id, v.project_id, v.size, v.status, v.instance_uuid,
+       CASE WHEN EXISTS (SELECT 1 FROM nova_instances i WHERE i.uuid = v.instance_uuid)
+            THEN 'deleted' ELSE 'missing' END AS instance_state
+FROM cinder_volumes v
+WHERE v.deleted = false AND v.instance_uuid IS NOT NULL AND v.instance_uuid <> ''
+  AND NOT EXISTS (SELECT 1 FROM nova_instances i
+                  WHERE i.uuid = v.instance_uuid AND i.deleted = 0)
+"""
+
+LIMIT_METRICS_SQL = """
+WITH dim AS (SELECT id, name FROM keystone_project
+             WHERE is_domain = false AND id <> '<<keystone.domain.root>>'),
+q AS (SELECT * FROM cinder_quotas WHERE deleted = false),
+u AS (SELECT * FROM cinder_quota_usages WHERE deleted = false),
+tenants AS (
+  SELECT id AS tenant_id FROM dim
+  UNION
+  SELECT coalesce(project_id, '') FROM q
+  WHERE lower(resource) IN ('gigabytes', 'backup_gigabytes')
+     OR starts_with(lower(resource), 'gigabytes_')),
+res(resource, max_metric, used_metric) AS (VALUES
+  ('gigabytes', 'limits_volume_max_gb', 'limits_volume_used_gb'),
+  ('backup_gigabytes', 'limits_backup_max_gb', 'limits_backup_used_gb')),
+winner AS (
+  SELECT coalesce(project_id, '') AS tenant_id, project_id, resource, id, hard_limit FROM (
+    SELECT q.*, row_number() OVER (PARTITION BY project_id, resource ORDER BY id DESC) AS rn
+    FROM q) WHERE rn = 1),
+usage AS (
+  SELECT w.tenant_id, w.resource, u.in_use FROM winner w
+  JOIN (SELECT u.*, row_number() OVER (PARTITION BY project_id, resource ORDER BY id DESC) AS rn
+        FROM u) u
+    ON u.project_id = w.project_id AND u.resource = w.resource AND u.rn = 1),
+grid AS (SELECT t.tenant_id, r.* FROM tenants t CROSS JOIN res r)
+SELECT g.max_metric AS metric, coalesce(d.name, g.tenant_id) AS tenant, g.tenant_id,
+       CAST(CASE WHEN w.id IS NULL THEN 1000 ELSE coalesce(w.hard_limit, 0) END AS DOUBLE) AS value
+FROM grid g LEFT JOIN winner w ON w.tenant_id = g.tenant_id AND w.resource = g.resource
+LEFT JOIN dim d ON d.id = g.tenant_id
+UNION ALL
+SELECT g.used_metric, coalesce(d.name, g.tenant_id), g.tenant_id,
+       CAST(coalesce(x.in_use, 0) AS DOUBLE)
+FROM grid g LEFT JOIN usage x ON x.tenant_id = g.tenant_id AND x.resource = g.resource
+LEFT JOIN dim d ON d.id = g.tenant_id
+"""

@@ -71,3 +71,25 @@ def identity_counts(catalog: Catalog) -> MetricSet:
 def dimension(catalog: Catalog) -> DataFrame | None:
     project = catalog.get("keystone_project")
     return None if project is None else project_dimension(project)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the identity jobs return, over the dump tables
+# registered as views under their own names. Tests run them in DuckDB.
+
+PROJECT_DIMENSION_SQL = """
+SELECT id, name, coalesce(description, '') AS description, coalesce(enabled, false) AS enabled,
+       domain_id, coalesce(parent_id, '') AS parent_id
+FROM keystone_project WHERE is_domain = false
+"""
+
+DOMAIN_METRICS_SQL = """
+WITH d AS (SELECT * FROM keystone_project
+           WHERE is_domain AND id <> '<<keystone.domain.root>>')
+SELECT 'domain_info' AS metric, id, name, coalesce(description, '') AS description,
+       CASE WHEN coalesce(enabled, false) THEN 'true' ELSE 'false' END AS enabled,
+       1.0 AS value
+FROM d
+UNION ALL
+SELECT 'domains', NULL, NULL, NULL, NULL, CAST(count(*) AS DOUBLE) FROM d
+"""

@@ -131,13 +131,20 @@ def subnet_cidr_check(catalog: Catalog) -> DataFrame:
 
 def ip_allocation_conflicts(catalog: Catalog) -> DataFrame:
     """(subnet, address) pairs allocated more than once, with distinct ports and whether
-    all the rows are exact copies (NULL equal to NULL)."""
+    all the rows are exact copies (NULL equal to NULL).
+
+    Rows are first reduced to their distinct variants ``(subnet, address, port,
+    network)`` with a count, a partial aggregate that shrinks copies before any
+    shuffle; the second level then needs a single distinct count, so no row is
+    expanded per distinct aggregate.
+    """
     alloc = catalog["neutron_ipallocations"]
-    variant = F.struct(F.coalesce("port_id", F.lit("\u0000null")), "network_id")
-    return (alloc.groupBy("subnet_id", "ip_address").agg(
-        F.count(F.lit(1)).alias("rows"),
+    variants = (alloc.groupBy("subnet_id", "ip_address", "port_id", "network_id")
+                .agg(F.count(F.lit(1)).alias("n")))
+    return (variants.groupBy("subnet_id", "ip_address").agg(
+        F.sum("n").cast("bigint").alias("rows"),
         F.count_distinct("port_id").alias("ports"),
-        (F.count_distinct(variant) == 1).alias("exact_repeats"))
+        (F.count(F.lit(1)) == 1).alias("exact_repeats"))
         .filter(F.col("rows") > 1))
 
 
@@ -292,18 +299,25 @@ def port_health_metrics(catalog: Catalog) -> MetricSet:
 
 
 def orphan_compute_ports(catalog: Catalog) -> DataFrame:
-    """Compute-owned ports whose server is not a live instance, with their address count."""
+    """Compute-owned ports whose server is not a live instance, with their address count.
+
+    The test is made per port row (a repeated port id may have rows that differ);
+    then each id keeps one row, the smallest ``(network_id, project_id, device_id)``,
+    so that the result does not depend on scan order. Live servers are reduced to
+    their distinct uuids before the anti join.
+    """
     ports = catalog["neutron_ports"].filter(F.col("device_owner").startswith("compute:"))
-    ports = ports.groupBy("id").agg(
-        F.first("network_id").alias("network_id"), F.first("project_id").alias("project_id"),
-        F.first("device_id").alias("device_id"))
-    live = (catalog["nova_instances"].filter(F.col("deleted") == 0).select("uuid").distinct())
+    live = catalog["nova_instances"].filter(F.col("deleted") == 0).select("uuid").distinct()
     orphans = ports.join(live, ports["device_id"] == live["uuid"], "left_anti")
+    picked = orphans.groupBy("id").agg(
+        F.min(F.struct("network_id", "project_id", "device_id")).alias("__row"))
     ips = (catalog["neutron_ipallocations"].filter(F.col("port_id").isNotNull())
            .select("port_id", "ip_address", "subnet_id").distinct()
            .groupBy("port_id").agg(F.count(F.lit(1)).alias("ips")))
-    out = orphans.join(ips, orphans["id"] == ips["port_id"], "left")
-    return out.select(F.col("id").alias("port_id"), "network_id", "project_id", "device_id",
+    out = picked.join(ips, picked["id"] == ips["port_id"], "left")
+    return out.select(F.col("id").alias("port_id"), F.col("__row.network_id").alias("network_id"),
+                      F.col("__row.project_id").alias("project_id"),
+                      F.col("__row.device_id").alias("device_id"),
                       F.coalesce("ips", F.lit(0)).cast("bigint").alias("ips"))
 
 
@@ -490,3 +504,38 @@ def subnet_pool_capacity_metrics(catalog: Catalog) -> MetricSet:
             F.struct(F.lit("subnets_free").alias("family"), F.col("free").alias("value")))))
     return MetricSet(SUBSYSTEM, columns=labels).add_many(
         long, "family", labels, ("subnets_total", "subnets_used", "subnets_free"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the networking reports return, over the dump tables
+# registered as views under their own names. Tests run them in DuckDB.
+
+IP_ALLOCATION_CONFLICTS_SQL = """
+SELECT subnet_id, ip_address, count(*) AS rows, count(DISTINCT port_id) AS ports,
+       count(DISTINCT port_id) + max(CASE WHEN port_id IS NULL THEN 1 ELSE 0 END) = 1
+       AND count(DISTINCT network_id) = 1 AS exact_repeats
+FROM neutron_ipallocations
+GROUP BY subnet_id, ip_address
+HAVING count(*) > 1
+"""
+
+ORPHAN_COMPUTE_PORTS_SQL = """
+WITH live AS (SELECT DISTINCT uuid FROM nova_instances WHERE deleted = 0),
+p AS (SELECT * FROM neutron_ports
+      WHERE starts_with(device_owner, 'compute:')
+        AND (device_id IS NULL OR device_id = ''
+             OR NOT EXISTS (SELECT 1 FROM live WHERE live.uuid = device_id))),
+ips AS (SELECT port_id, count(*) AS ips
+        FROM (SELECT DISTINCT port_id, ip_address, subnet_id FROM neutron_ipallocations
+              WHERE port_id IS NOT NULL)
+        GROUP BY port_id)
+SELECT p.id AS port_id, coalesce(max(ips.ips), 0) AS ips
+FROM p LEFT JOIN ips ON ips.port_id = p.id
+GROUP BY p.id
+"""
+
+NETWORK_RESOURCE_COUNTS_SQL = """
+SELECT project_id, 'port' AS resource, count(*) AS cnt FROM neutron_ports GROUP BY project_id
+UNION ALL
+SELECT project_id, 'subnet', count(*) FROM neutron_subnets GROUP BY project_id
+"""

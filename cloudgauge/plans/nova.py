@@ -452,3 +452,141 @@ def flavor_list(catalog: Catalog) -> DataFrame:
     return catalog["nova_flavors"].select(
         "id", "flavorid", "name", "vcpus", "memory_mb", "root_gb", "ephemeral_gb", "swap",
         "rxtx_factor", "disabled", "is_public")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the compute reports return, over the dump tables
+# registered as views under their own names. Tests run them in DuckDB.
+
+LIVE_INSTANCES_SQL = """
+SELECT id, uuid, display_name, user_id, project_id, host, availability_zone, vm_state,
+       power_state, task_state, memory_mb, vcpus, root_gb, ephemeral_gb, launched_at,
+       terminated_at, instance_type_id, deleted
+FROM nova_instances WHERE deleted = 0
+"""
+
+LIVE_COMPUTE_NODES_SQL = """
+SELECT id, uuid, host, hypervisor_hostname, hypervisor_type, hypervisor_version, vcpus,
+       vcpus_used, memory_mb, memory_mb_used, local_gb, local_gb_used, disk_available_least,
+       free_ram_mb, free_disk_gb, current_workload, running_vms, cpu_allocation_ratio,
+       ram_allocation_ratio, disk_allocation_ratio, deleted
+FROM nova_compute_nodes WHERE deleted = 0
+"""
+
+SERVER_LOCAL_GB_SQL = """
+SELECT uuid AS id, coalesce(display_name, '') AS name, coalesce(project_id, '') AS tenant_id,
+       CAST(coalesce(root_gb, 0) AS DOUBLE) AS value
+FROM nova_instances WHERE deleted = 0
+"""
+
+SERVER_TOTALS_SQL = """
+SELECT 'total_vms' AS metric, CAST(count(*) AS DOUBLE) AS value
+FROM nova_instances WHERE deleted = 0
+UNION ALL
+SELECT 'availability_zones',
+       CAST(count(DISTINCT availability_zone) FILTER (WHERE availability_zone <> '') AS DOUBLE)
+FROM nova_instances WHERE deleted = 0
+"""
+
+FLAVOR_METRICS_SQL = """
+SELECT 'flavor' AS metric, flavorid AS id, name, CAST(vcpus AS VARCHAR) AS vcpus,
+       CAST(memory_mb AS VARCHAR) AS ram, CAST(coalesce(root_gb, 0) AS VARCHAR) AS disk,
+       CASE WHEN coalesce(is_public, false) THEN 'true' ELSE 'false' END AS is_public,
+       1.0 AS value
+FROM nova_flavors
+UNION ALL
+SELECT 'flavors', NULL, NULL, NULL, NULL, NULL, NULL, CAST(count(*) AS DOUBLE) FROM nova_flavors
+UNION ALL
+SELECT 'security_groups', NULL, NULL, NULL, NULL, NULL, NULL, 1.0
+"""
+
+FLAVOR_USAGE_BY_PROJECT_SQL = """
+SELECT i.project_id, i.instance_type_id, f.name AS flavor_name, count(*) AS instances,
+       CAST(sum(coalesce(i.vcpus, 0)) AS BIGINT) AS vcpus,
+       CAST(sum(coalesce(i.memory_mb, 0)) AS BIGINT) AS memory_mb
+FROM nova_instances i LEFT JOIN nova_flavors f ON f.id = i.instance_type_id
+WHERE i.deleted = 0
+GROUP BY i.project_id, i.instance_type_id, f.name
+"""
+
+INSTANCES_ON_UNKNOWN_HOSTS_SQL = """
+SELECT i.uuid, i.project_id, i.host, i.vm_state
+FROM nova_instances i
+WHERE i.deleted = 0 AND i.host IS NOT NULL AND i.host <> ''
+  AND NOT EXISTS (SELECT 1 FROM nova_compute_nodes n WHERE n.deleted = 0 AND n.host = i.host)
+"""
+
+COMPUTE_QUOTA_HEADROOM_SQL = """
+WITH p AS (SELECT id FROM keystone_project WHERE is_domain = false),
+res(resource, dflt) AS (VALUES ('instances', 10), ('cores', 20), ('ram', 51200)),
+q AS (SELECT project_id, resource, hard_limit FROM (
+        SELECT *, row_number() OVER (PARTITION BY project_id, resource ORDER BY id DESC) AS rn
+        FROM nova_quotas) WHERE rn = 1),
+u AS (SELECT project_id, count(*) AS instances, sum(coalesce(vcpus, 0)) AS cores,
+             sum(coalesce(memory_mb, 0)) AS ram
+      FROM nova_instances WHERE deleted = 0 GROUP BY project_id),
+g AS (
+  SELECT p.id AS project_id, r.resource,
+         CAST(CASE WHEN q.project_id IS NULL THEN r.dflt ELSE coalesce(q.hard_limit, 0) END
+              AS BIGINT) AS quota_limit,
+         CAST(coalesce(CASE r.resource WHEN 'instances' THEN u.instances
+                                       WHEN 'cores' THEN u.cores ELSE u.ram END, 0)
+              AS BIGINT) AS used
+  FROM p CROSS JOIN res r
+  LEFT JOIN q ON q.project_id = p.id AND q.resource = r.resource
+  LEFT JOIN u ON u.project_id = p.id)
+SELECT project_id, resource, quota_limit, used,
+       CASE WHEN quota_limit = -1 THEN NULL ELSE quota_limit - used END AS remaining,
+       quota_limit <> -1 AND used > quota_limit AS over
+FROM g
+"""
+
+ZONE_CAPACITY_SQL = """
+WITH zones AS (
+  SELECT host, availability_zone AS zone FROM (
+    SELECT host, availability_zone,
+           row_number() OVER (PARTITION BY host ORDER BY count(*) DESC, availability_zone) AS rn
+    FROM nova_instances
+    WHERE deleted = 0 AND availability_zone IS NOT NULL
+    GROUP BY host, availability_zone) WHERE rn = 1),
+n AS (SELECT * FROM nova_compute_nodes WHERE deleted = 0)
+SELECT coalesce(z.zone, '') AS zone, n.hypervisor_type, count(*) AS nodes,
+       CAST(sum(coalesce(n.vcpus, 0)) AS BIGINT) AS vcpus,
+       CAST(sum(coalesce(n.vcpus_used, 0)) AS BIGINT) AS vcpus_used,
+       CAST(sum(coalesce(n.memory_mb, 0)) AS BIGINT) AS memory_mb,
+       CAST(sum(coalesce(n.memory_mb_used, 0)) AS BIGINT) AS memory_mb_used,
+       CAST(sum(coalesce(n.local_gb, 0)) AS BIGINT) AS local_gb,
+       CAST(sum(coalesce(n.local_gb_used, 0)) AS BIGINT) AS local_gb_used,
+       sum(coalesce(n.vcpus, 0) * coalesce(n.cpu_allocation_ratio, 1.0)) AS vcpus_effective,
+       sum(coalesce(n.memory_mb, 0) * coalesce(n.ram_allocation_ratio, 1.0)) AS memory_mb_effective
+FROM n LEFT JOIN zones z ON z.host = n.host
+GROUP BY 1, 2
+"""
+
+SERVER_STATE_COUNTS_SQL = """
+WITH s AS (
+  SELECT CASE
+    WHEN vm_state = 'active' AND task_state IN ('shelving', 'shelving_image_pending_upload',
+         'shelving_image_uploading', 'shelving_offloading') THEN 'SHELVED'
+    WHEN vm_state IN ('active', 'stopped') AND task_state IN ('rebuilding',
+         'rebuild_block_device_mapping', 'rebuild_spawning') THEN 'REBUILD'
+    WHEN vm_state IN ('active', 'stopped') AND task_state IN ('resize_prep',
+         'resize_migrating', 'resize_migrated', 'resize_finish') THEN 'RESIZE'
+    WHEN vm_state IN ('active', 'paused') AND task_state = 'migrating' THEN 'MIGRATING'
+    WHEN vm_state = 'resized' AND task_state = 'resize_reverting' THEN 'REVERT_RESIZE'
+    WHEN vm_state = 'active' THEN 'ACTIVE'
+    WHEN vm_state = 'building' THEN 'BUILD'
+    WHEN vm_state = 'stopped' THEN 'SHUTOFF'
+    WHEN vm_state = 'resized' THEN 'VERIFY_RESIZE'
+    WHEN vm_state = 'paused' THEN 'PAUSED'
+    WHEN vm_state = 'suspended' THEN 'SUSPENDED'
+    WHEN vm_state = 'rescued' THEN 'RESCUE'
+    WHEN vm_state = 'error' THEN 'ERROR'
+    WHEN vm_state = 'deleted' THEN 'DELETED'
+    WHEN vm_state = 'soft-delete' THEN 'SOFT_DELETED'
+    WHEN vm_state = 'shelved' THEN 'SHELVED'
+    WHEN vm_state = 'shelved_offloaded' THEN 'SHELVED_OFFLOADED'
+    ELSE upper(coalesce(vm_state, '')) END AS status
+  FROM nova_instances WHERE deleted = 0)
+SELECT status, count(*) AS instances FROM s GROUP BY status
+"""

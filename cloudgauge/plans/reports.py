@@ -96,3 +96,84 @@ def quota_row_conflicts(catalog: Catalog) -> DataFrame:
         F.min("id").cast("bigint").alias("smallest_id"),
         (F.min(limit) != F.max(limit)).alias("limits_differ"))
         .filter(F.col("rows") > 1))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the cross-service reports return, over the dump
+# tables registered as views under their own names. Tests run them in DuckDB.
+
+TENANT_RESOURCE_FOOTPRINT_SQL = """
+WITH dim AS (SELECT id, name FROM keystone_project WHERE is_domain = false),
+i AS (SELECT project_id, count(*) AS instances, sum(coalesce(vcpus, 0)) AS vcpus,
+             sum(coalesce(memory_mb, 0)) AS memory_mb
+      FROM nova_instances WHERE deleted = 0 GROUP BY project_id),
+v AS (SELECT project_id, count(*) AS volumes, sum(coalesce(size, 0)) AS volume_gb
+      FROM cinder_volumes WHERE deleted = false GROUP BY project_id),
+pt AS (SELECT project_id, count(*) AS ports FROM neutron_ports GROUP BY project_id),
+pi AS (SELECT pp.project_id, count(*) AS ips
+       FROM (SELECT DISTINCT project_id, id FROM neutron_ports) pp
+       JOIN (SELECT DISTINCT port_id, ip_address, subnet_id FROM neutron_ipallocations) a
+         ON a.port_id = pp.id
+       GROUP BY pp.project_id),
+ids AS (SELECT project_id FROM i UNION SELECT project_id FROM v UNION SELECT project_id FROM pt)
+SELECT ids.project_id, coalesce(dim.name, ids.project_id) AS tenant,
+       CAST(coalesce(i.instances, 0) AS BIGINT) AS instances,
+       CAST(coalesce(i.vcpus, 0) AS BIGINT) AS vcpus,
+       CAST(coalesce(i.memory_mb, 0) AS BIGINT) AS memory_mb,
+       CAST(coalesce(v.volumes, 0) AS BIGINT) AS volumes,
+       CAST(coalesce(v.volume_gb, 0) AS BIGINT) AS volume_gb,
+       CAST(coalesce(pt.ports, 0) AS BIGINT) AS ports,
+       CAST(coalesce(pi.ips, 0) AS BIGINT) AS ips
+FROM ids LEFT JOIN dim ON dim.id = ids.project_id
+LEFT JOIN i ON i.project_id = ids.project_id
+LEFT JOIN v ON v.project_id = ids.project_id
+LEFT JOIN pt ON pt.project_id = ids.project_id
+LEFT JOIN pi ON pi.project_id = ids.project_id
+WHERE ids.project_id IS NOT NULL
+"""
+
+QUOTA_ROW_CONFLICTS_SQL = """
+WITH r AS (
+  SELECT 'cinder' AS service, project_id, resource, id, hard_limit
+  FROM cinder_quotas WHERE deleted = false
+  UNION ALL
+  SELECT 'nova', project_id, resource, id, hard_limit FROM nova_quotas)
+SELECT service, project_id, resource, count(*) AS rows, max(id) AS winner_id,
+       min(id) AS smallest_id, count(DISTINCT coalesce(hard_limit, 0)) > 1 AS limits_differ
+FROM r GROUP BY service, project_id, resource HAVING count(*) >= 2
+"""
+
+PROJECT_TREE_ROLLUP_SQL = """
+WITH RECURSIVE p AS (
+  SELECT id, parent_id FROM keystone_project WHERE is_domain = false),
+edge AS (
+  SELECT c.id, c.parent_id AS parent FROM p c JOIN p par ON par.id = c.parent_id
+  WHERE c.parent_id <> c.id),
+own AS (
+  SELECT p.id, count(i.id) AS n, coalesce(sum(coalesce(i.vcpus, 0)), 0) AS v
+  FROM p LEFT JOIN nova_instances i ON i.project_id = p.id AND i.deleted = 0
+  GROUP BY p.id),
+up(id, anc, steps) AS (
+  SELECT id, parent, 1 FROM edge
+  UNION
+  SELECT up.id, e.parent, up.steps + 1 FROM up JOIN edge e ON e.id = up.anc
+  WHERE up.steps <= (SELECT count(*) FROM p)),
+reach AS (SELECT DISTINCT id, anc FROM up),
+cyc AS (SELECT DISTINCT id FROM reach WHERE id = anc),
+depth AS (
+  SELECT p.id,
+         CASE WHEN EXISTS (SELECT 1 FROM reach r JOIN cyc ON cyc.id = r.anc WHERE r.id = p.id)
+                   OR p.id IN (SELECT id FROM cyc) THEN NULL
+              ELSE (SELECT count(*) FROM reach r WHERE r.id = p.id) END AS depth
+  FROM p),
+tot AS (
+  SELECT r.anc AS id, sum(o.n) AS n, sum(o.v) AS v
+  FROM reach r JOIN own o ON o.id = r.id
+  WHERE r.anc NOT IN (SELECT id FROM cyc) AND r.id <> r.anc
+  GROUP BY r.anc)
+SELECT o.id AS project_id, CAST(d.depth AS INTEGER) AS depth,
+       CAST(o.n AS BIGINT) AS own_instances, CAST(o.v AS BIGINT) AS own_vcpus,
+       CAST(o.n + coalesce(t.n, 0) AS BIGINT) AS total_instances,
+       CAST(o.v + coalesce(t.v, 0) AS BIGINT) AS total_vcpus
+FROM own o JOIN depth d ON d.id = o.id LEFT JOIN tot t ON t.id = o.id
+"""

@@ -7,6 +7,10 @@ job's result as a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import hashlib
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +29,16 @@ def _catalog(spark: SparkSession, dump_dir: str) -> Catalog:
     return load_dumps(spark, dump_dir)
 
 
+def _run_folder(spark: SparkSession, kind: str, dump_dir: str) -> str:
+    """Default output folder of a job over ``dump_dir``, below the shared checkpoint folder.
+
+    The folder name carries a digest of the dump folder, so runs over different dumps
+    never mistake each other's output for their own.
+    """
+    digest = hashlib.sha1(os.path.abspath(dump_dir).encode()).hexdigest()[:16]
+    return work_path(spark, kind, digest)
+
+
 def _clock(as_of: str = DEFAULT_AS_OF):
     return F.lit(as_of).cast("timestamp_ntz")
 
@@ -54,7 +68,7 @@ def metrics_snapshot(spark: SparkSession, dump_dir: str, out_dir: str | None = N
 
     Without ``out_dir`` the table goes below the session's checkpoint folder.
     """
-    out_dir = out_dir or work_path(spark, "cloudgauge-samples")
+    out_dir = out_dir or _run_folder(spark, "cloudgauge-samples", dump_dir)
     return snapshot.metrics_snapshot(_catalog(spark, dump_dir), out_dir, as_of, prefix)
 
 
@@ -74,7 +88,9 @@ def samples_text_export(spark: SparkSession, dump_dir: str, out_dir: str | None
     samples = metrics_snapshot(spark, dump_dir, out_dir, as_of)
     dupes = duplicate_series(samples).select("metric", "label_text")
     unique = samples.join(dupes, ["metric", "label_text"], "left_anti")
-    text_dir = text_dir or work_path(spark, "cloudgauge-text", as_of.replace(" ", "T").replace(":", "-"))
+    text_dir = text_dir or os.path.join(_run_folder(spark, "cloudgauge-text", dump_dir),
+                                        as_of.replace(" ", "T").replace(":", "-"),
+                                        uuid.uuid4().hex)
     return snapshot.samples_text_export(unique, snapshot.help_texts(catalog), text_dir)
 
 
