@@ -18,6 +18,7 @@ from .operators.projects import project_dimension as _project_dimension
 from .operators.samples import duplicate_series
 from .plans import cinder, keystone, neutron, nova, reports, services
 from .plans import registry, snapshot
+from . import streaming
 from .session import work_path
 from .sources.catalog import Catalog, dump_load_report, load_dumps
 
@@ -150,6 +151,23 @@ def nova_agent_metrics(spark, dump_dir):
     return nova.agent_metrics(_catalog(spark, dump_dir)).wide()
 
 
+def instance_state_stream_counts(spark: SparkSession, dump_dir: str,
+                                 state_dir: str | None = None) -> DataFrame:
+    """Live servers per status, counted by a streaming query over the instance dump files.
+
+    The query keeps its progress and sink below ``state_dir`` (by default a folder of
+    the shared checkpoint folder named after the dump folder), so a rerun resumes
+    where the last run stopped and only reads files it has not seen.
+    """
+    state_dir = state_dir or _run_folder(spark, "cloudgauge-stream-instance-states", dump_dir)
+    sink = os.path.join(state_dir, "counts")
+    # A glob (rather than the bare path) lets the stream read a dump that is one file
+    # as well as one that is a folder of part files.
+    source = os.path.join(dump_dir, "nova_instances[.]parquet")
+    streaming.run_status_counts(spark, source, sink, os.path.join(state_dir, "checkpoint"))
+    return streaming.current_counts(spark, sink)
+
+
 def nova_zone_capacity(spark, dump_dir):
     return nova.zone_capacity(_catalog(spark, dump_dir))
 
