@@ -9,6 +9,8 @@ other tables still load. Extra columns in a file are ignored.
 from __future__ import annotations
 
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -19,6 +21,9 @@ from pyspark.sql.types import StructType
 from .schemas import TABLES, TableSpec
 
 
+_PROBE_LOCK = threading.Lock()
+
+
 class MissingTable(LookupError):
     """A job needs a table that did not load."""
 
@@ -37,11 +42,17 @@ class Catalog:
     present: set[str] = field(default_factory=set)
     dump_dir: str | None = None
     probed: set[str] = field(default_factory=set)
+    listing: set[str] | None = None
 
     def _probe(self, name: str) -> None:
-        if self.dump_dir is None or name in self.probed or name not in TABLES:
+        with _PROBE_LOCK:
+            if self.dump_dir is None or name in self.probed or name not in TABLES:
+                return
+            self.probed.add(name)
+            if self.listing is None:
+                self.listing = dump_names(self.spark, self.dump_dir)
+        if f"{name}.parquet" not in self.listing:
             return
-        self.probed.add(name)
         try:
             self.frames[name] = read_table(self.spark, self.dump_dir, TABLES[name])
             self.present.add(name)
@@ -52,8 +63,9 @@ class Catalog:
             self.failed[name] = str(exc)
 
     def _probe_all(self) -> None:
-        for name in TABLES:
-            self._probe(name)
+        # Schema checks read one footer per table; they run side by side.
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(self._probe, list(TABLES)))
 
     def get(self, name: str) -> DataFrame | None:
         self._probe(name)
@@ -102,6 +114,20 @@ def schema_mismatch(declared: StructType, found: StructType) -> str | None:
     return None
 
 
+def dump_names(spark: SparkSession, dump_dir: str) -> set[str]:
+    """Names of the entries of a dump folder, from one listing of its file system.
+
+    Listing once through the Hadoop file system (local, HDFS or object store alike)
+    avoids one failed read per declared table that the dump does not hold.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(dump_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return set()
+    return {status.getPath().getName() for status in fs.listStatus(path)}
+
+
 def _dump_path(dump_dir: str, name: str) -> str:
     return os.path.join(dump_dir, f"{name}.parquet")
 
