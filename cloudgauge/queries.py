@@ -80,19 +80,19 @@ def duplicate_series_report(spark: SparkSession, dump_dir: str, out_dir: str | N
 
 def samples_text_export(spark: SparkSession, dump_dir: str, out_dir: str | None = None,
                         text_dir: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Export the snapshot as exposition text; series that occur twice are left out first.
+    """Export the snapshot of ``dump_dir`` as exposition text and return the numbered lines.
 
-    The export itself refuses duplicates; this entry point writes only the series
-    that occur once, so that a cloud with duplicate project names still exports.
+    A metrics consumer rejects a series given twice, so when the snapshot holds one
+    (for example two projects of equal name in different domains, which give equal
+    network quota series) nothing is written and :class:`snapshot.DuplicateSeries`
+    is raised; ``duplicate_series_report`` lists the offending series.
     """
     catalog = _catalog(spark, dump_dir)
     samples = metrics_snapshot(spark, dump_dir, out_dir, as_of)
-    dupes = duplicate_series(samples).select("metric", "label_text")
-    unique = samples.join(dupes, ["metric", "label_text"], "left_anti")
     text_dir = text_dir or os.path.join(_run_folder(spark, "cloudgauge-text", dump_dir),
                                         as_of.replace(" ", "T").replace(":", "-"),
                                         uuid.uuid4().hex)
-    return snapshot.samples_text_export(unique, snapshot.help_texts(catalog), text_dir)
+    return snapshot.samples_text_export(samples, snapshot.help_texts(catalog), text_dir)
 
 
 # ---------------------------------------------------------------- identity
