@@ -85,8 +85,9 @@ def flavor_ids(catalog: Catalog) -> DataFrame | None:
     flavors = catalog.get("nova_flavors")
     if flavors is None:
         return None
-    # The flavor table is a fixed, small list of server sizes: safe to broadcast.
-    return F.broadcast(flavors.select(F.col("id").alias("__fid"), F.col("flavorid").alias("__flavorid")))
+    # A small table: Spark broadcasts it when its measured size is under the
+    # broadcast threshold and falls back to a shuffle join otherwise.
+    return flavors.select(F.col("id").alias("__fid"), F.col("flavorid").alias("__flavorid"))
 
 
 def server_status_metrics(catalog: Catalog) -> MetricSet:
@@ -393,9 +394,9 @@ def flavor_usage_by_project(catalog: Catalog) -> DataFrame:
         F.count(F.lit(1)).alias("instances"),
         F.sum(F.coalesce("vcpus", F.lit(0))).cast("bigint").alias("vcpus"),
         F.sum(F.coalesce("memory_mb", F.lit(0))).cast("bigint").alias("memory_mb")))
-    # Fixed, small list of server sizes: safe to broadcast.
-    flavors = F.broadcast(catalog["nova_flavors"].select(
-        F.col("id").alias("__fid"), F.col("name").alias("flavor_name")))
+    # Spark broadcasts the flavor list when its measured size allows, else shuffles.
+    flavors = catalog["nova_flavors"].select(
+        F.col("id").alias("__fid"), F.col("name").alias("flavor_name"))
     out = per.join(flavors, per["instance_type_id"] == flavors["__fid"], "left")
     return out.select("project_id", "instance_type_id", "flavor_name", "instances", "vcpus",
                       "memory_mb")
