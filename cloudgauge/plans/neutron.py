@@ -325,7 +325,8 @@ def orphan_compute_ports(catalog: Catalog) -> DataFrame:
 
 def router_inventory(catalog: Catalog) -> DataFrame:
     routers = catalog["neutron_routers"]
-    ports = catalog["neutron_ports"].groupBy("id").agg(F.first("network_id").alias("__gwnet"))
+    # A repeated port id keeps its smallest network id, so the result is deterministic.
+    ports = catalog["neutron_ports"].groupBy("id").agg(F.min("network_id").alias("__gwnet"))
     r = routers.join(ports.withColumnRenamed("id", "__gw"), routers["gw_port_id"] == F.col("__gw"),
                      "left")
     return r.select("id", "name", "status", "admin_state_up", "project_id",
