@@ -1,4 +1,4 @@
-"""Cross-service reports: tenant footprint, project tree roll-up and quota row conflicts."""
+"""Cross-service reports: tenant footprint, project tree roll-up, quota row checks, overcommit."""
 
 from __future__ import annotations
 
@@ -98,6 +98,71 @@ def quota_row_conflicts(catalog: Catalog) -> DataFrame:
         .filter(F.col("rows") > 1))
 
 
+def hypervisor_overcommit(catalog: Catalog) -> DataFrame:
+    """Per live hypervisor: usage against effective capacity, and drift from its servers.
+
+    Effective capacity is the total times its allocation ratio (a NULL ratio counts
+    as 1.0). ``overcommitted`` is true when the node reports more vCPUs, memory or
+    disk in use than its effective capacity. The live servers placed on the node's
+    host are summed per host first (a partial aggregate, so a host carrying many
+    servers is no hot spot) and joined to the nodes, so the node's own usage can be
+    compared with what its servers claim; two live nodes sharing a host both see
+    that host's servers.
+    """
+    nodes = live_int(catalog["nova_compute_nodes"])
+    placed = (live_int(catalog["nova_instances"]).filter(F.col("host").isNotNull())
+              .groupBy(F.col("host").alias("__host")).agg(
+                  F.count(F.lit(1)).alias("instances"),
+                  F.sum(F.coalesce("vcpus", F.lit(0))).cast("bigint").alias("instance_vcpus"),
+                  F.sum(F.coalesce("memory_mb", F.lit(0))).cast("bigint")
+                  .alias("instance_memory_mb")))
+    j = nodes.join(placed, nodes["host"] == placed["__host"], "left")
+
+    def effective(total: str, ratio: str):
+        return (F.coalesce(F.col(total), F.lit(0)).cast("double")
+                * F.coalesce(F.col(ratio), F.lit(1.0)))
+
+    out = j.select(
+        "id", "host", "hypervisor_type",
+        "vcpus", "vcpus_used", effective("vcpus", "cpu_allocation_ratio").alias("vcpus_effective"),
+        "memory_mb", "memory_mb_used",
+        effective("memory_mb", "ram_allocation_ratio").alias("memory_mb_effective"),
+        "local_gb", "local_gb_used",
+        effective("local_gb", "disk_allocation_ratio").alias("local_gb_effective"),
+        F.coalesce("instances", F.lit(0)).cast("bigint").alias("instances"),
+        F.coalesce("instance_vcpus", F.lit(0)).cast("bigint").alias("instance_vcpus"),
+        F.coalesce("instance_memory_mb", F.lit(0)).cast("bigint").alias("instance_memory_mb"))
+    over = ((F.col("vcpus_used") > F.col("vcpus_effective"))
+            | (F.col("memory_mb_used") > F.col("memory_mb_effective"))
+            | (F.col("local_gb_used") > F.col("local_gb_effective")))
+    return out.withColumn("overcommitted", F.coalesce(over, F.lit(False)))
+
+
+def stale_quota_rows(catalog: Catalog) -> DataFrame:
+    """Live quota override rows whose project is NULL or unknown to identity, for clean-up.
+
+    Compute rows are all rows of the compute quota table; block storage rows are those
+    not soft-deleted. A project is known when it is a non-domain identity project;
+    ids compare exactly. The check is an anti join against the project ids.
+    """
+    parts = []
+    if catalog.has("cinder_quotas"):
+        parts.append(live_flag(catalog["cinder_quotas"]).select(
+            F.lit("cinder").alias("service"), F.col("id").alias("quota_id"), "project_id",
+            "resource", "hard_limit"))
+    if catalog.has("nova_quotas"):
+        parts.append(catalog["nova_quotas"].select(
+            F.lit("nova").alias("service"), F.col("id").alias("quota_id"), "project_id",
+            "resource", "hard_limit"))
+    rows = union_all(parts)
+    known = keystone.dimension(catalog).select(F.col("id").alias("project_id"))
+    stale = rows.join(known, "project_id", "left_anti")
+    return stale.select(
+        "service", "quota_id", "project_id", "resource", "hard_limit",
+        F.when(F.col("project_id").isNull(), F.lit("null_project"))
+        .otherwise(F.lit("unknown_project")).alias("reason"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Plain SQL statements of what the cross-service reports return, over the dump
 # tables registered as views under their own names. Tests run them in DuckDB.
@@ -177,3 +242,38 @@ SELECT o.id AS project_id, CAST(d.depth AS INTEGER) AS depth,
        CAST(o.v + coalesce(t.v, 0) AS BIGINT) AS total_vcpus
 FROM own o JOIN depth d ON d.id = o.id LEFT JOIN tot t ON t.id = o.id
 """
+
+
+HYPERVISOR_OVERCOMMIT_SQL = """
+WITH placed AS (
+  SELECT host, count(*) AS instances, sum(coalesce(vcpus, 0)) AS iv,
+         sum(coalesce(memory_mb, 0)) AS im
+  FROM nova_instances WHERE deleted = 0 AND host IS NOT NULL GROUP BY host),
+n AS (
+  SELECT c.*, coalesce(c.vcpus, 0) * coalesce(c.cpu_allocation_ratio, 1.0) AS ve,
+         coalesce(c.memory_mb, 0) * coalesce(c.ram_allocation_ratio, 1.0) AS me,
+         coalesce(c.local_gb, 0) * coalesce(c.disk_allocation_ratio, 1.0) AS de
+  FROM nova_compute_nodes c WHERE c.deleted = 0)
+SELECT n.id, n.host, n.hypervisor_type, n.vcpus, n.vcpus_used, n.ve AS vcpus_effective,
+       n.memory_mb, n.memory_mb_used, n.me AS memory_mb_effective,
+       n.local_gb, n.local_gb_used, n.de AS local_gb_effective,
+       CAST(coalesce(p.instances, 0) AS BIGINT) AS instances,
+       CAST(coalesce(p.iv, 0) AS BIGINT) AS instance_vcpus,
+       CAST(coalesce(p.im, 0) AS BIGINT) AS instance_memory_mb,
+       coalesce(n.vcpus_used > n.ve OR n.memory_mb_used > n.me OR n.local_gb_used > n.de, false)
+         AS overcommitted
+FROM n LEFT JOIN placed p ON p.host = n.host
+"""
+
+STALE_QUOTA_ROWS_SQL = """
+WITH r AS (
+  SELECT 'cinder' AS service, id AS quota_id, project_id, resource, hard_limit
+  FROM cinder_quotas WHERE deleted = false
+  UNION ALL
+  SELECT 'nova', id, project_id, resource, hard_limit FROM nova_quotas)
+SELECT service, quota_id, project_id, resource, hard_limit,
+       CASE WHEN project_id IS NULL THEN 'null_project' ELSE 'unknown_project' END AS reason
+FROM r
+WHERE project_id IS NULL
+   OR project_id NOT IN (SELECT id FROM keystone_project WHERE is_domain = false)
+"""

@@ -305,3 +305,11 @@ def project_tree_rollup(spark, dump_dir):
 def quota_row_conflicts(spark, dump_dir):
     return reports.quota_row_conflicts(_catalog(spark, dump_dir))
 
+
+def hypervisor_overcommit(spark, dump_dir):
+    return reports.hypervisor_overcommit(_catalog(spark, dump_dir))
+
+
+def stale_quota_rows(spark, dump_dir):
+    return reports.stale_quota_rows(_catalog(spark, dump_dir))
+

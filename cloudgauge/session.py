@@ -9,12 +9,19 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC clock for timestamp arithmetic, adaptive
 # execution for runtime join choice, partition coalescing and skew splitting.
+# Shuffles start wide and adaptive execution merges them towards the advisory size,
+# so one setting serves small dumps and very large ones; a partition several times
+# the median (one project or network holding a large share of rows) is split.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.ui.enabled": "false",
 }
 

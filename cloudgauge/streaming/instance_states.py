@@ -22,7 +22,7 @@ from ..sources.schemas import TABLES
 
 
 def status_counts_stream(spark: SparkSession, source: str,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int = 64) -> DataFrame:
     """Streaming DataFrame ``(status, instances)`` over the instance files in ``source``."""
     rows = (spark.readStream.schema(TABLES["nova_instances"].schema)
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
@@ -39,7 +39,7 @@ def _append_batch(sink: str):
 
 
 def run_status_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                      max_files_per_trigger: int = 1) -> None:
+                      max_files_per_trigger: int = 64) -> None:
     """Consume every file now in ``source`` and stop; rerun to pick up new files."""
     query = (status_counts_stream(spark, source, max_files_per_trigger)
              .writeStream.outputMode("update")

@@ -38,6 +38,8 @@ CASES = [
     ("tenant_resource_footprint", q.tenant_resource_footprint, reports.TENANT_RESOURCE_FOOTPRINT_SQL),
     ("quota_row_conflicts", q.quota_row_conflicts, reports.QUOTA_ROW_CONFLICTS_SQL),
     ("project_tree_rollup", q.project_tree_rollup, reports.PROJECT_TREE_ROLLUP_SQL),
+    ("hypervisor_overcommit", q.hypervisor_overcommit, reports.HYPERVISOR_OVERCOMMIT_SQL),
+    ("stale_quota_rows", q.stale_quota_rows, reports.STALE_QUOTA_ROWS_SQL),
     ("project_dimension", q.project_dimension, keystone.PROJECT_DIMENSION_SQL),
     ("identity_domain_metrics", q.identity_domain_metrics, keystone.DOMAIN_METRICS_SQL),
 ]

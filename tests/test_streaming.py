@@ -47,18 +47,18 @@ def test_files_arriving_and_restart(spark, data_dir):
 
     land(0, parts[0])
     land(1, parts[1])
-    run_status_counts(spark, source, sink, ckpt)
+    run_status_counts(spark, source, sink, ckpt, max_files_per_trigger=1)
     assert _as_dict(current_counts(spark, sink)) == _as_dict(_batch_counts(parts[0].unionByName(parts[1])))
 
     # A restart with no new file changes nothing; a new file is added once.
-    run_status_counts(spark, source, sink, ckpt)
+    run_status_counts(spark, source, sink, ckpt, max_files_per_trigger=1)
     assert _as_dict(current_counts(spark, sink)) == _as_dict(_batch_counts(parts[0].unionByName(parts[1])))
     land(2, parts[2])
-    run_status_counts(spark, source, sink, ckpt)
+    run_status_counts(spark, source, sink, ckpt, max_files_per_trigger=1)
     assert _as_dict(current_counts(spark, sink)) == _as_dict(_batch_counts(instances))
 
     # The same rows arriving again count twice.
     land(3, parts[2])
-    run_status_counts(spark, source, sink, ckpt)
+    run_status_counts(spark, source, sink, ckpt, max_files_per_trigger=1)
     assert _as_dict(current_counts(spark, sink)) == _as_dict(
         _batch_counts(instances.unionByName(parts[2])))
