@@ -27,7 +27,7 @@ AGENT_ALIVE_SECONDS = 60
 
 # ---------------------------------------------------------------- quotas
 
-def quota_usage_rows(catalog: Catalog) -> DataFrame:
+def _build_quota_usage_rows(catalog: Catalog) -> DataFrame:
     """Live quota rows left-joined to live usage rows on (project_id, resource).
 
     A quota row with two matching usage rows appears twice. NULL project ids never
@@ -44,6 +44,11 @@ def quota_usage_rows(catalog: Catalog) -> DataFrame:
                          F.coalesce("in_use", F.lit(0)).alias("in_use"))
 
 
+def quota_usage_rows(catalog: Catalog) -> DataFrame:
+    """Shared view of :func:`_build_quota_usage_rows`, built once per catalog."""
+    return catalog.view("cinder_quota_usage_rows", _build_quota_usage_rows)
+
+
 def all_quotas(catalog: Catalog) -> DataFrame:
     """Every live quota row with its in-use amount (0 without a live usage row)."""
     return quota_usage_rows(catalog).drop("usage_id")
@@ -156,7 +161,7 @@ def volume_type_quota_metrics(catalog: Catalog) -> MetricSet:
 
 # ---------------------------------------------------------------- volumes
 
-def volume_inventory(catalog: Catalog) -> DataFrame:
+def _build_volume_inventory(catalog: Catalog) -> DataFrame:
     """Live volumes with type name and attached server, one row per attachment.
 
     With a volume type table the type name comes from it (deleted types included);
@@ -182,6 +187,11 @@ def volume_inventory(catalog: Catalog) -> DataFrame:
                        "server_id")
 
 
+def volume_inventory(catalog: Catalog) -> DataFrame:
+    """Shared view of :func:`_build_volume_inventory`, built once per catalog."""
+    return catalog.view("cinder_volume_inventory", _build_volume_inventory)
+
+
 def volume_gb_metrics(catalog: Catalog) -> MetricSet:
     """``volume_gb`` per live volume row: its size in GB."""
     inv = volume_inventory(catalog)

@@ -69,8 +69,11 @@ def identity_counts(catalog: Catalog) -> MetricSet:
 
 
 def dimension(catalog: Catalog) -> DataFrame | None:
-    project = catalog.get("keystone_project")
-    return None if project is None else project_dimension(project)
+    """The project lookup, built once per catalog; None without the project table."""
+    if catalog.get("keystone_project") is None:
+        return None
+    return catalog.view("keystone_project_dimension",
+                        lambda c: project_dimension(c["keystone_project"]))
 
 
 # ---------------------------------------------------------------- reference SQL

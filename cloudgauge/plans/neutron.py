@@ -36,13 +36,18 @@ LB_OWNER = "neutron:LOADBALANCERV2"
 
 # ---------------------------------------------------------------- addresses
 
-def distinct_allocations(catalog: Catalog) -> DataFrame:
+def _build_distinct_allocations(catalog: Catalog) -> DataFrame:
     """Allocations with exported copies removed: one row per (ip, subnet, network)."""
     alloc = catalog["neutron_ipallocations"]
     return (alloc.groupBy("ip_address", "subnet_id", "network_id")
             .agg(F.max("port_id").alias("port_id")))
 
 
+def distinct_allocations(catalog: Catalog) -> DataFrame:
+    """Shared view of :func:`_build_distinct_allocations`, built once per catalog."""
+    return catalog.view("neutron_distinct_allocations", _build_distinct_allocations)
+
+
 def ip_range_sizes(catalog: Catalog) -> DataFrame:
     """Every allocation pool range with its inclusive size (0 when invalid)."""
     pools = catalog["neutron_ipallocationpools"].select("id", "subnet_id", "first_ip", "last_ip")
@@ -237,7 +242,7 @@ def network_metrics(catalog: Catalog) -> MetricSet:
 
 # ---------------------------------------------------------------- ports
 
-def port_inventory(catalog: Catalog) -> DataFrame:
+def _build_port_inventory(catalog: Catalog) -> DataFrame:
     """One row per distinct port row and binding type, with its sorted fixed IPs.
 
     Allocations are listed per port before the join (the NULL port of reserved
@@ -266,6 +271,11 @@ def port_inventory(catalog: Catalog) -> DataFrame:
         F.array_join(F.array_sort(repeated), ",").alias("fixed_ips"))
 
 
+def port_inventory(catalog: Catalog) -> DataFrame:
+    """Shared view of :func:`_build_port_inventory`, built once per catalog."""
+    return catalog.view("neutron_port_inventory", _build_port_inventory)
+
+
 def port_metrics(catalog: Catalog) -> MetricSet:
     """``port`` info per port and binding type (value 1)."""
     inv = port_inventory(catalog)

@@ -56,11 +56,16 @@ COMPUTE_QUOTA_DEFAULTS = {
 }
 
 
-def live_instances(catalog: Catalog) -> DataFrame:
+def _build_live_instances(catalog: Catalog) -> DataFrame:
     """Live servers (``deleted = 0``) with their stored columns."""
     return live_int(catalog["nova_instances"]).select(*INSTANCE_COLUMNS)
 
 
+def live_instances(catalog: Catalog) -> DataFrame:
+    """Shared view of :func:`_build_live_instances`, built once per catalog."""
+    return catalog.view("nova_live_instances", _build_live_instances)
+
+
 def live_compute_nodes(catalog: Catalog) -> DataFrame:
     """Live hypervisors (``deleted = 0``) with capacity and usage as stored."""
     return live_int(catalog["nova_compute_nodes"]).select(*COMPUTE_NODE_COLUMNS)
