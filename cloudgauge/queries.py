@@ -292,6 +292,93 @@ def neutron_quota_metrics(spark, dump_dir):
     return neutron.quota_metrics(_catalog(spark, dump_dir)).wide()
 
 
+def neutron_network_metrics(spark, dump_dir):
+    return neutron.network_metrics(_catalog(spark, dump_dir)).wide()
+
+
+def neutron_router_metrics(spark, dump_dir):
+    return neutron.router_metrics(_catalog(spark, dump_dir)).wide()
+
+
+def neutron_floating_ip_metrics(spark, dump_dir):
+    return neutron.floating_ip_metrics(_catalog(spark, dump_dir)).wide()
+
+
+def neutron_security_group_count(spark, dump_dir):
+    return neutron.security_group_metrics(_catalog(spark, dump_dir)).wide()
+
+
+def neutron_subnet_pool_capacity(spark, dump_dir):
+    return neutron.subnet_pool_capacity_metrics(_catalog(spark, dump_dir)).wide()
+
+
+def neutron_agent_metrics(spark, dump_dir, as_of: str = DEFAULT_AS_OF):
+    return neutron.agent_metrics(_catalog(spark, dump_dir), _clock(as_of)).wide()
+
+
+def neutron_l3_agent_metrics(spark, dump_dir, as_of: str = DEFAULT_AS_OF):
+    return neutron.l3_agent_metrics(_catalog(spark, dump_dir), _clock(as_of)).wide()
+
+
+# ---------------------------------------------------------------- images, stacks, bare metal,
+# container clusters, file shares, load balancers and placement
+
+def glance_image_metrics(spark, dump_dir):
+    return services.glance_image_metrics(_catalog(spark, dump_dir)).wide()
+
+
+def heat_stack_status_counts(spark, dump_dir):
+    return services.heat_stack_status_counts(_catalog(spark, dump_dir)).wide()
+
+
+def ironic_node_metrics(spark, dump_dir):
+    return services.ironic_node_metrics(_catalog(spark, dump_dir)).wide()
+
+
+def magnum_cluster_metrics(spark, dump_dir):
+    return services.magnum_cluster_metrics(_catalog(spark, dump_dir)).wide()
+
+
+def manila_share_metrics(spark, dump_dir):
+    return services.manila_share_metrics(_catalog(spark, dump_dir)).wide()
+
+
+def manila_share_status_counts(spark, dump_dir):
+    return services.manila_share_status_counts(_catalog(spark, dump_dir)).wide()
+
+
+def octavia_amphora_metrics(spark, dump_dir):
+    return services.octavia_amphora_metrics(_catalog(spark, dump_dir)).wide()
+
+
+def octavia_load_balancer_metrics(spark, dump_dir):
+    return services.octavia_load_balancer_metrics(_catalog(spark, dump_dir)).wide()
+
+
+def octavia_pool_metrics(spark, dump_dir):
+    return services.octavia_pool_metrics(_catalog(spark, dump_dir)).wide()
+
+
+def placement_resource_metrics(spark, dump_dir):
+    return services.placement_resource_metrics(_catalog(spark, dump_dir)).wide()
+
+
+def placement_project_usage(spark, dump_dir):
+    return services.project_usage(_catalog(spark, dump_dir))
+
+
+def placement_project_consumers(spark, dump_dir):
+    return services.project_consumers(_catalog(spark, dump_dir))
+
+
+def placement_consumer_list(spark, dump_dir):
+    return services.consumer_list(_catalog(spark, dump_dir))
+
+
+def placement_class_list(spark, dump_dir):
+    return services.class_list(_catalog(spark, dump_dir))
+
+
 # ---------------------------------------------------------------- reports
 
 def tenant_resource_footprint(spark, dump_dir):

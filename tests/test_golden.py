@@ -306,3 +306,110 @@ def test_hypervisor_available(spark):
     assert got["vcpus_available"] == (12.0, "az1")
     assert got["memory_available_bytes"][0] == 24576 * 2 ** 20
     assert got["local_storage_available_bytes"][0] == 800 * 2 ** 30
+
+
+def test_entry_points_over_written_dumps(spark):
+    """Every service job runs from a dump folder of declared-schema Parquet files."""
+    import os
+    import tempfile
+
+    from cloudgauge import queries as q
+
+    t0 = dt.datetime(2026, 5, 1, 8, 30, 0)
+    tables = {
+        "glance_images": [
+            {"id": "i1", "name": "cirros", "size": 1024, "status": "active", "created_at": t0,
+             "deleted": False, "owner": "p", "min_disk": 0, "min_ram": 0, "protected": False,
+             "visibility": "public", "os_hidden": False},
+            {"id": "i2", "name": "old", "size": 5, "status": "deleted", "created_at": t0,
+             "deleted": True, "min_disk": 0, "min_ram": 0, "protected": False,
+             "visibility": "private", "os_hidden": False}],
+        # The status column holds the combined action and outcome.
+        "heat_stack": [{"id": "h1", "name": "s", "action": "CREATE", "status": "CREATE_COMPLETE"},
+                       {"id": "h2", "name": "t", "action": "UPDATE", "status": "UPDATE_FAILED",
+                        "deleted_at": t0}],
+        "ironic_nodes": [{"id": 1, "uuid": "n1", "name": "bm1", "power_state": "power on",
+                          "provision_state": "active", "maintenance": False, "retired": False}],
+        "octavia_load_balancer": [
+            {"id": "lb1", "name": "web", "project_id": "p", "provisioning_status": "ACTIVE",
+             "operating_status": "ONLINE", "provider": "amphora"},
+            {"id": "lb2", "name": "gone", "project_id": "p", "provisioning_status": "DELETED",
+             "operating_status": "OFFLINE", "provider": "amphora"}],
+        "octavia_vip": [{"load_balancer_id": "lb1", "ip_address": "10.0.0.9"}],
+        "octavia_pool": [{"id": "po1", "name": "pool", "protocol": "HTTP",
+                          "lb_algorithm": "ROUND_ROBIN", "operating_status": "ONLINE",
+                          "load_balancer_id": "lb1", "provisioning_status": "PENDING_UPDATE"}],
+        "octavia_amphora": [{"id": "a1", "status": "ALLOCATED", "load_balancer_id": "lb1",
+                             "cert_expiration": t0}],
+        "placement_resource_providers": [{"id": 1, "name": "cn1"}],
+        "placement_resource_classes": [{"id": 0, "name": "VCPU"}, {"id": 1, "name": "MEMORY_MB"}],
+        "placement_inventories": [{"id": 1, "resource_provider_id": 1, "resource_class_id": 0,
+                                   "total": 8, "reserved": 0, "allocation_ratio": 1.1}],
+        "placement_allocations": [
+            {"id": 1, "resource_provider_id": 1, "consumer_id": "c1", "resource_class_id": 0, "used": 2},
+            {"id": 2, "resource_provider_id": 1, "consumer_id": "c2", "resource_class_id": 0, "used": 3},
+            {"id": 3, "resource_provider_id": 1, "consumer_id": "c2", "resource_class_id": 1,
+             "used": 512}],
+        "placement_projects": [{"id": 1, "external_id": "proj-a"}],
+        "placement_users": [{"id": 1, "external_id": "user-a"}],
+        "placement_consumers": [
+            {"id": 1, "uuid": "c1", "project_id": 1, "user_id": 1, "generation": 1, "created_at": t0},
+            {"id": 2, "uuid": "c2", "project_id": 1, "user_id": 1, "generation": 3,
+             "created_at": t0 + dt.timedelta(days=1)}],
+        "neutron_agents": [
+            {"id": "ag1", "agent_type": "L3 agent", "binary": "neutron-l3-agent", "host": "net1",
+             "admin_state_up": True, "heartbeat_timestamp": AS_OF - dt.timedelta(seconds=30)},
+            {"id": "ag2", "agent_type": "DHCP agent", "binary": "neutron-dhcp-agent", "host": "net2",
+             "admin_state_up": True, "heartbeat_timestamp": AS_OF - dt.timedelta(minutes=10)}],
+        "neutron_floatingips": [
+            {"id": "f1", "floating_ip_address": "192.0.2.5", "floating_network_id": "ext",
+             "router_id": "r1", "status": "DOWN"},
+            {"id": "f2", "floating_ip_address": "192.0.2.6", "floating_network_id": "ext",
+             "status": "DOWN"}],
+        "neutron_securitygroups": [{"id": "sg1", "project_id": "p"}, {"id": "sg2", "project_id": "p"}],
+    }
+    folder = tempfile.mkdtemp(prefix="dump-")
+    for name, rows in tables.items():
+        _table(spark, name, rows).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+    def by_metric(df):
+        out = {}
+        for r in df.collect():
+            out.setdefault(r["metric"], []).append(r)
+        return out
+
+    img = by_metric(q.glance_image_metrics(spark, folder))
+    assert [r["value"] for r in img["images"]] == [1]
+    assert [r["value"] for r in img["image_bytes"]] == [1024]
+    assert [r["value"] for r in img["image_created_at"]] == [t0.replace(tzinfo=dt.timezone.utc).timestamp()]
+    stacks = {r["status"]: r["value"] for r in q.heat_stack_status_counts(spark, folder).collect()}
+    assert len(stacks) == 30 and stacks["CREATE_COMPLETE"] == 1 and sum(stacks.values()) == 1
+    assert q.ironic_node_metrics(spark, folder).count() >= 1
+    lbs = by_metric(q.octavia_load_balancer_metrics(spark, folder))
+    assert [(r["id"], r["vip_address"], r["value"]) for r in lbs["loadbalancer_status"]] == \
+        [("lb1", "10.0.0.9", 0.0)]
+    assert [r["value"] for r in lbs["total_loadbalancers"]] == [1]
+    pools = by_metric(q.octavia_pool_metrics(spark, folder))
+    assert [r["value"] for r in pools["pool_status"]] == [3.0]
+    amps = by_metric(q.octavia_amphora_metrics(spark, folder))
+    assert [(r["value"], r["cert_expiration"]) for r in amps["amphora_status"]] == \
+        [(1.0, "2026-05-01T08:30:00Z")]
+    res = by_metric(q.placement_resource_metrics(spark, folder))
+    assert [r["value"] for r in res["resource_allocation_ratio"]] == [1.1]
+    assert [r["value"] for r in res["resource_usage"]] == [5.0]
+    usage = {(r["project_id"], r["resource_type"]): r["used"]
+             for r in q.placement_project_usage(spark, folder).collect()}
+    assert usage == {("proj-a", "VCPU"): 5, ("proj-a", "MEMORY_MB"): 512}
+    assert [tuple(r) for r in q.placement_project_consumers(spark, folder).collect()] == [("proj-a", 2)]
+    assert [r["uuid"] for r in q.placement_consumer_list(spark, folder).collect()] == ["c2", "c1"]
+    assert [r["name"] for r in q.placement_class_list(spark, folder).collect()] == ["MEMORY_MB", "VCPU"]
+    agents = {r["hostname"]: r["value"]
+              for r in q.neutron_agent_metrics(spark, folder, as_of="2027-01-01 12:00:00").collect()}
+    assert agents == {"net1": 1.0, "net2": 0.0}
+    fips = by_metric(q.neutron_floating_ip_metrics(spark, folder))
+    assert [r["value"] for r in fips["floating_ips"]] == [2]
+    assert [r["value"] for r in fips["floating_ips_associated_not_active"]] == [1]
+    assert [r["value"] for r in q.neutron_security_group_count(spark, folder).collect()] == [2]
+    ups = {r["service"]: r["up"] for r in q.service_up(spark, folder).collect()}
+    assert ups == {"glance": 1, "heat": 1, "ironic": 1, "loadbalancer": 1, "placement": 1,
+                   "neutron": 0}
