@@ -18,7 +18,7 @@ def tenant_resource_footprint(catalog: Catalog) -> DataFrame:
 
     Every measure is aggregated per project on its own table first (partial
     aggregates, so the shared project that owns a large share is no hot spot), then
-    the per-project rows are joined. Addresses are counted per port, then summed per
+    the per-project rows are joined, one row per project on each side. Addresses are counted per port, then summed per
     project through a join on the port id, which is evenly spread.
     """
     inst = live_int(catalog["nova_instances"]).filter(F.col("project_id").isNotNull()) \
@@ -38,10 +38,11 @@ def tenant_resource_footprint(catalog: Catalog) -> DataFrame:
     owners = ports.select(F.col("id").alias("port_id"), "project_id").distinct()
     ips = (owners.join(ips_per_port, "port_id", "inner").groupBy("project_id")
            .agg(F.sum("n").cast("bigint").alias("ips")))
-    ids = union_all([inst.select("project_id"), vols.select("project_id"),
-                     port_counts.select("project_id")]).distinct()
-    out = (ids.join(inst, "project_id", "left").join(vols, "project_id", "left")
-           .join(port_counts, "project_id", "left").join(ips, "project_id", "left"))
+    # Full outer joins of the per-project aggregates keep every project found in any
+    # table; each source table is scanned and aggregated once. Address counts exist
+    # only for projects with ports.
+    out = (inst.join(vols, "project_id", "full").join(port_counts, "project_id", "full")
+           .join(ips, "project_id", "left"))
     out = resolve_tenants(out, "project_id", keystone.dimension(catalog))
     measures = ["instances", "vcpus", "memory_mb", "volumes", "volume_gb", "ports", "ips"]
     return out.select("project_id", "tenant",
