@@ -18,6 +18,12 @@ from ..functions.labels import label_text, label_value
 
 SAMPLES_SCHEMA = "service string, metric string, label_text string, value double"
 
+# Help texts that differ from the family's short name, by subsystem and family.
+HELP_OVERRIDES = {
+    ("ironic", "node"): "Ironic node status",
+    ("ironic", "up"): "Whether the Ironic baremetal service is up",
+}
+
 
 @dataclass
 class Family:

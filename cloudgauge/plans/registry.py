@@ -13,7 +13,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.samples import MetricSet
+from ..operators.samples import HELP_OVERRIDES, MetricSet
 from ..sources.catalog import Catalog
 from . import cinder, keystone, neutron, nova, services
 
@@ -160,5 +160,4 @@ def runnable_jobs(catalog: Catalog, subsystem: str | None = None) -> list[Metric
 
 def up_metric(catalog: Catalog, subsystem: str, up: int) -> MetricSet:
     frame = catalog.spark.range(1).select(F.lit(float(up)).alias("value"))
-    help = "Whether the Ironic baremetal service is up" if subsystem == "ironic" else None
-    return MetricSet(subsystem).add("up", frame, help=help)
+    return MetricSet(subsystem).add("up", frame, help=HELP_OVERRIDES.get((subsystem, "up")))

@@ -87,12 +87,11 @@ def samples_text_export(spark: SparkSession, dump_dir: str, out_dir: str | None
     network quota series) nothing is written and :class:`snapshot.DuplicateSeries`
     is raised; ``duplicate_series_report`` lists the offending series.
     """
-    catalog = _catalog(spark, dump_dir)
     samples = metrics_snapshot(spark, dump_dir, out_dir, as_of)
     text_dir = text_dir or os.path.join(_run_folder(spark, "cloudgauge-text", dump_dir),
                                         as_of.replace(" ", "T").replace(":", "-"),
                                         uuid.uuid4().hex)
-    return snapshot.samples_text_export(samples, snapshot.help_texts(catalog), text_dir)
+    return snapshot.samples_text_export(samples, None, text_dir)
 
 
 # ---------------------------------------------------------------- identity
