@@ -13,7 +13,6 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +44,6 @@ class Catalog:
     probed: set[str] = field(default_factory=set)
     listing: set[str] | None = None
     views: dict[str, DataFrame] = field(default_factory=dict)
-    persist_views: bool = False
 
     def _probe(self, name: str) -> None:
         with _PROBE_LOCK:
@@ -95,32 +93,19 @@ class Catalog:
     def view(self, name: str, build) -> DataFrame:
         """A derived view that several jobs read, built once per catalog.
 
-        While ``persist_views`` is set (during a snapshot, where one view feeds
-        several families), the view is persisted the first time it is built, so its
-        scans, joins and shuffles run once; :meth:`release_views` frees it. The cache
-        is Spark's own block storage: a lost executor's blocks are recomputed from
-        the view's plan.
+        Jobs that share a view get the same DataFrame, so within one plan (a
+        snapshot's union) Spark can reuse its identical exchanges. It is not
+        persisted: the shared views join large tables only to small ones, and
+        re-reading the pruned columns costs less than caching whole rows (measured).
         """
         with _PROBE_LOCK:
             frame = self.views.get(name)
-        if frame is not None:
-            return frame
-        frame = build(self)
-        with _PROBE_LOCK:
-            if name in self.views:
-                return self.views[name]
-            if self.persist_views:
-                frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-            self.views[name] = frame
+        if frame is None:
+            built = build(self)
+            with _PROBE_LOCK:
+                frame = self.views.setdefault(name, built)
         return frame
 
-    def release_views(self) -> None:
-        with _PROBE_LOCK:
-            frames, self.views = list(self.views.values()), {}
-        for frame in frames:
-            if frame.storageLevel.useMemory or frame.storageLevel.useDisk:
-                frame.unpersist()
-
     def register_views(self) -> None:
         self._probe_all()
         for name, frame in self.frames.items():
