@@ -153,19 +153,21 @@ def read_table(spark: SparkSession, dump_dir: str, spec: TableSpec) -> DataFrame
     """Read one dump with its declared schema after checking the file's own schema.
 
     Raises ``FileNotFoundError`` when the dump is absent and ``ValueError`` when its
-    columns or types differ from the declaration.
+    columns or types differ from the declaration. When they match, the declared
+    columns are selected in declared order from the same read, so the files are
+    listed once; extra columns are pruned before the scan.
     """
     path = _dump_path(dump_dir, spec.name)
     try:
-        found = spark.read.parquet(path).schema
+        frame = spark.read.parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise FileNotFoundError(path) from None
         raise ValueError(f"{spec.name}: unreadable dump: {exc}") from None
-    problem = schema_mismatch(spec.schema, found)
+    problem = schema_mismatch(spec.schema, frame.schema)
     if problem:
         raise ValueError(f"{spec.name}: {problem}")
-    return spark.read.schema(spec.schema).parquet(path)
+    return frame.select(*[F.col(f.name) for f in spec.schema.fields])
 
 
 def load_dumps(spark: SparkSession, dump_dir: str) -> Catalog:
