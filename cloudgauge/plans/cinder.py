@@ -10,7 +10,7 @@ from ..operators.common import bool_text, int_text, live_flag, text
 from ..operators.histogram import status_histogram
 from ..operators.projects import resolve_tenants
 from ..operators.samples import MetricSet, count_family
-from ..sources.catalog import Catalog
+from ..sources.catalog import Catalog, MissingTable
 from . import keystone
 
 SUBSYSTEM = "cinder"
@@ -295,6 +295,42 @@ def orphan_volume_attachments(catalog: Catalog) -> DataFrame:
         .alias("instance_state"))
 
 
+def storage_quota_headroom(catalog: Catalog) -> DataFrame:
+    """Per known project: gigabyte quota, recorded use, actual live volume GB, drift.
+
+    The limit is the live ``gigabytes`` quota row with the largest id (a NULL limit
+    reads as 0; without a row the default of 1000 applies). The recorded use is the
+    live usage row with the largest id, 0 without one. The actual use sums the sizes
+    of the project's live volumes. ``drift`` (recorded minus actual) shows usage
+    records that went stale; ``over`` flags projects whose volumes exceed a finite
+    limit. Every input is reduced to one row per project before the joins.
+    """
+    dim = keystone.dimension(catalog)
+    if dim is None:
+        raise MissingTable("keystone_project")
+    quotas = live_flag(catalog["cinder_quotas"]).filter(F.col("resource") == "gigabytes")
+    limits = quotas.groupBy("project_id").agg(
+        F.max_by(F.coalesce("hard_limit", F.lit(0)), F.col("id")).cast("bigint").alias("quota"))
+    usages = live_flag(catalog["cinder_quota_usages"]).filter(F.col("resource") == "gigabytes")
+    recorded = usages.groupBy("project_id").agg(
+        F.max_by("in_use", F.col("id")).cast("bigint").alias("recorded"))
+    volumes = live_flag(catalog["cinder_volumes"]).groupBy("project_id").agg(
+        F.sum(F.coalesce("size", F.lit(0))).cast("bigint").alias("actual"),
+        F.count(F.lit(1)).alias("volumes"))
+    out = (dim.select(F.col("id").alias("project_id"), F.col("name").alias("tenant"))
+           .join(limits, "project_id", "left").join(recorded, "project_id", "left")
+           .join(volumes, "project_id", "left"))
+    limit = F.coalesce(F.col("quota"), F.lit(DEFAULT_GIGABYTES).cast("bigint"))
+    actual = F.coalesce(F.col("actual"), F.lit(0).cast("bigint"))
+    used = F.coalesce(F.col("recorded"), F.lit(0).cast("bigint"))
+    return out.select(
+        "project_id", "tenant", limit.alias("quota_limit"), used.alias("recorded_in_use"),
+        actual.alias("actual_gb"), F.coalesce("volumes", F.lit(0)).cast("bigint").alias("volumes"),
+        (used - actual).alias("drift"),
+        F.when(limit == -1, F.lit(None).cast("bigint")).otherwise(limit - actual).alias("remaining"),
+        ((limit != -1) & (actual > limit)).alias("over"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Plain SQL statements of what the block storage reports return, over the dump
 # tables registered as views under their own names. Tests run them in DuckDB.
@@ -389,3 +425,29 @@ SELECT g.used_metric, coalesce(d.name, g.tenant_id), g.tenant_id,
 FROM grid g LEFT JOIN usage x ON x.tenant_id = g.tenant_id AND x.resource = g.resource
 LEFT JOIN dim d ON d.id = g.tenant_id
 """
+
+STORAGE_QUOTA_HEADROOM_SQL = """
+WITH p AS (SELECT id, name FROM keystone_project WHERE is_domain = false),
+q AS (SELECT project_id, hard_limit FROM (
+        SELECT *, row_number() OVER (PARTITION BY project_id ORDER BY id DESC) AS rn
+        FROM cinder_quotas WHERE deleted = false AND resource = 'gigabytes') WHERE rn = 1),
+u AS (SELECT project_id, in_use FROM (
+        SELECT *, row_number() OVER (PARTITION BY project_id ORDER BY id DESC) AS rn
+        FROM cinder_quota_usages WHERE deleted = false AND resource = 'gigabytes') WHERE rn = 1),
+v AS (SELECT project_id, sum(coalesce(size, 0)) AS actual, count(*) AS volumes
+      FROM cinder_volumes WHERE deleted = false GROUP BY project_id),
+g AS (
+  SELECT p.id AS project_id, p.name AS tenant,
+         CAST(CASE WHEN q.project_id IS NULL THEN 1000 ELSE coalesce(q.hard_limit, 0) END
+              AS BIGINT) AS quota_limit,
+         CAST(coalesce(u.in_use, 0) AS BIGINT) AS recorded_in_use,
+         CAST(coalesce(v.actual, 0) AS BIGINT) AS actual_gb,
+         CAST(coalesce(v.volumes, 0) AS BIGINT) AS volumes
+  FROM p LEFT JOIN q ON q.project_id = p.id LEFT JOIN u ON u.project_id = p.id
+  LEFT JOIN v ON v.project_id = p.id)
+SELECT project_id, tenant, quota_limit, recorded_in_use, actual_gb, volumes,
+       recorded_in_use - actual_gb AS drift,
+       CASE WHEN quota_limit = -1 THEN NULL ELSE quota_limit - actual_gb END AS remaining,
+       quota_limit <> -1 AND actual_gb > quota_limit AS over
+FROM g
+"""

@@ -233,6 +233,10 @@ def cinder_agent_metrics(spark, dump_dir, as_of: str = DEFAULT_AS_OF):
     return cinder.agent_metrics(_catalog(spark, dump_dir), _clock(as_of)).wide()
 
 
+def storage_quota_headroom(spark, dump_dir):
+    return cinder.storage_quota_headroom(_catalog(spark, dump_dir))
+
+
 def volume_capacity_by_type(spark, dump_dir):
     return cinder.volume_capacity_by_type(_catalog(spark, dump_dir))
 

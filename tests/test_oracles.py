@@ -25,6 +25,7 @@ CASES = [
     ("volume_capacity_by_type", q.volume_capacity_by_type, cinder.VOLUME_CAPACITY_BY_TYPE_SQL),
     ("orphan_volume_attachments", q.orphan_volume_attachments, cinder.ORPHAN_VOLUME_ATTACHMENTS_SQL),
     ("cinder_limit_metrics", q.cinder_limit_metrics, cinder.LIMIT_METRICS_SQL),
+    ("storage_quota_headroom", q.storage_quota_headroom, cinder.STORAGE_QUOTA_HEADROOM_SQL),
     ("nova_live_instances", q.nova_live_instances, nova.LIVE_INSTANCES_SQL),
     ("nova_live_compute_nodes", q.nova_live_compute_nodes, nova.LIVE_COMPUTE_NODES_SQL),
     ("nova_server_local_gb", q.nova_server_local_gb, nova.SERVER_LOCAL_GB_SQL),
