@@ -546,7 +546,9 @@ GROUP BY p.id
 """
 
 NETWORK_RESOURCE_COUNTS_SQL = """
-SELECT project_id, 'port' AS resource, count(*) AS cnt FROM neutron_ports GROUP BY project_id
+SELECT project_id, 'port' AS resource, count(*) AS cnt
+FROM neutron_ports WHERE project_id IS NOT NULL GROUP BY project_id
 UNION ALL
-SELECT project_id, 'subnet', count(*) FROM neutron_subnets GROUP BY project_id
+SELECT project_id, 'subnet', count(*)
+FROM neutron_subnets WHERE project_id IS NOT NULL GROUP BY project_id
 """

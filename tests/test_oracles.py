@@ -36,6 +36,7 @@ CASES = [
     ("compute_quota_headroom", q.compute_quota_headroom, nova.COMPUTE_QUOTA_HEADROOM_SQL),
     ("nova_zone_capacity", q.nova_zone_capacity, nova.ZONE_CAPACITY_SQL),
     ("ip_allocation_conflicts", q.ip_allocation_conflicts, neutron.IP_ALLOCATION_CONFLICTS_SQL),
+    ("neutron_resource_counts", q.neutron_resource_counts, neutron.NETWORK_RESOURCE_COUNTS_SQL),
     ("tenant_resource_footprint", q.tenant_resource_footprint, reports.TENANT_RESOURCE_FOOTPRINT_SQL),
     ("quota_row_conflicts", q.quota_row_conflicts, reports.QUOTA_ROW_CONFLICTS_SQL),
     ("project_tree_rollup", q.project_tree_rollup, reports.PROJECT_TREE_ROLLUP_SQL),
