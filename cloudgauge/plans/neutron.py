@@ -552,3 +552,24 @@ UNION ALL
 SELECT project_id, 'subnet', count(*)
 FROM neutron_subnets WHERE project_id IS NOT NULL GROUP BY project_id
 """
+
+PORT_HEALTH_COUNTS_SQL = """
+WITH ports AS (
+  SELECT DISTINCT id, mac_address, device_owner, status, network_id, admin_state_up,
+         ip_allocation
+  FROM neutron_ports),
+ips AS (SELECT port_id, count(*) AS n
+        FROM (SELECT DISTINCT port_id, ip_address, subnet_id, network_id
+              FROM neutron_ipallocations WHERE port_id IS NOT NULL)
+        GROUP BY port_id),
+inv AS (SELECT p.*, coalesce(ips.n, 0) AS n_ips FROM ports p LEFT JOIN ips ON ips.port_id = p.id)
+SELECT 'ports' AS metric, CAST(count(*) AS DOUBLE) AS value FROM inv
+UNION ALL
+SELECT 'ports_lb_not_active',
+       CAST(count(*) FILTER (WHERE device_owner = 'neutron:LOADBALANCERV2'
+                              AND coalesce(status, '') <> 'ACTIVE') AS DOUBLE) FROM inv
+UNION ALL
+SELECT 'ports_no_ips',
+       CAST(count(*) FILTER (WHERE n_ips = 0 AND coalesce(ip_allocation, '') <> 'none')
+            AS DOUBLE) FROM inv
+"""

@@ -192,3 +192,21 @@ def dump_load_report(catalog: Catalog) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Rows per dump of the twelve tables a typical identity, compute, block storage and
+# networking dump holds, as a plain SQL statement over the dumps registered as views.
+DUMP_ROW_COUNTS_SQL = """
+SELECT 'cinder_quota_usages' AS table_name, count(*) AS rows_read FROM cinder_quota_usages
+UNION ALL SELECT 'cinder_quotas', count(*) FROM cinder_quotas
+UNION ALL SELECT 'cinder_volumes', count(*) FROM cinder_volumes
+UNION ALL SELECT 'keystone_project', count(*) FROM keystone_project
+UNION ALL SELECT 'neutron_ipallocationpools', count(*) FROM neutron_ipallocationpools
+UNION ALL SELECT 'neutron_ipallocations', count(*) FROM neutron_ipallocations
+UNION ALL SELECT 'neutron_ports', count(*) FROM neutron_ports
+UNION ALL SELECT 'neutron_subnets', count(*) FROM neutron_subnets
+UNION ALL SELECT 'nova_compute_nodes', count(*) FROM nova_compute_nodes
+UNION ALL SELECT 'nova_flavors', count(*) FROM nova_flavors
+UNION ALL SELECT 'nova_instances', count(*) FROM nova_instances
+UNION ALL SELECT 'nova_quotas', count(*) FROM nova_quotas
+"""

@@ -14,6 +14,7 @@ import pytest
 
 from cloudgauge import queries as q
 from cloudgauge.plans import cinder, keystone, neutron, nova, reports
+from cloudgauge.sources import catalog
 
 from oracle import assert_same_rows
 
@@ -37,6 +38,8 @@ CASES = [
     ("nova_zone_capacity", q.nova_zone_capacity, nova.ZONE_CAPACITY_SQL),
     ("ip_allocation_conflicts", q.ip_allocation_conflicts, neutron.IP_ALLOCATION_CONFLICTS_SQL),
     ("neutron_resource_counts", q.neutron_resource_counts, neutron.NETWORK_RESOURCE_COUNTS_SQL),
+    ("neutron_port_health_counts", q.neutron_port_health_counts, neutron.PORT_HEALTH_COUNTS_SQL),
+    ("service_dump_load", q.service_dump_load, catalog.DUMP_ROW_COUNTS_SQL),
     ("tenant_resource_footprint", q.tenant_resource_footprint, reports.TENANT_RESOURCE_FOOTPRINT_SQL),
     ("quota_row_conflicts", q.quota_row_conflicts, reports.QUOTA_ROW_CONFLICTS_SQL),
     ("project_tree_rollup", q.project_tree_rollup, reports.PROJECT_TREE_ROLLUP_SQL),
