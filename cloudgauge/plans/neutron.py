@@ -573,3 +573,23 @@ SELECT 'ports_no_ips',
        CAST(count(*) FILTER (WHERE n_ips = 0 AND coalesce(ip_allocation, '') <> 'none')
             AS DOUBLE) FROM inv
 """
+
+# The network quota grid for dumps holding ports and subnets but no quota overrides:
+# known projects, default limits, used counts of ports and subnets.
+QUOTA_METRICS_SQL = """
+WITH p AS (SELECT id, name FROM keystone_project WHERE is_domain = false),
+d(resource, dflt) AS (VALUES ('floatingip', 50), ('network', 100), ('port', 500),
+  ('rbac_policy', 10), ('router', 10), ('security_group', 10), ('security_group_rule', 100),
+  ('subnet', 100), ('subnetpool', -1)),
+t(type) AS (VALUES ('limit'), ('used'), ('reserved')),
+u AS (SELECT project_id, 'port' AS resource, count(*) AS n
+      FROM neutron_ports WHERE project_id IS NOT NULL GROUP BY project_id
+      UNION ALL
+      SELECT project_id, 'subnet', count(*)
+      FROM neutron_subnets WHERE project_id IS NOT NULL GROUP BY project_id)
+SELECT 'quota_' || d.resource AS metric, p.name AS tenant, t.type,
+       CAST(CASE t.type WHEN 'limit' THEN d.dflt WHEN 'used' THEN coalesce(u.n, 0) ELSE 0 END
+            AS DOUBLE) AS value
+FROM p CROSS JOIN d CROSS JOIN t
+LEFT JOIN u ON u.project_id = p.id AND u.resource = d.resource
+"""

@@ -596,3 +596,37 @@ WITH s AS (
   FROM nova_instances WHERE deleted = 0)
 SELECT status, count(*) AS instances FROM s GROUP BY status
 """
+
+# The compute quota grid without placement or quota classes: overrides (largest id,
+# NULL as 0) over the built-in defaults, usage 0.
+QUOTA_METRICS_SQL = """
+WITH p AS (SELECT id, name, domain_id FROM keystone_project WHERE is_domain = false),
+d(resource, dflt) AS (VALUES ('cores', 20), ('fixed_ips', -1), ('floating_ips', -1),
+  ('injected_file_content_bytes', 10240), ('injected_file_path_bytes', 255),
+  ('injected_files', 5), ('instances', 10), ('key_pairs', 100), ('metadata_items', 128),
+  ('ram', 51200), ('security_group_rules', -1), ('security_groups', 10),
+  ('server_group_members', 10), ('server_groups', 10)),
+t(type) AS (VALUES ('limit'), ('in_use'), ('reserved')),
+q AS (SELECT project_id, resource, coalesce(hard_limit, 0) AS lim FROM (
+        SELECT *, row_number() OVER (PARTITION BY project_id, resource ORDER BY id DESC) AS rn
+        FROM nova_quotas) WHERE rn = 1)
+SELECT 'quota_' || d.resource AS metric, p.domain_id, p.name AS tenant, t.type,
+       CAST(CASE WHEN t.type = 'limit' THEN coalesce(q.lim, d.dflt) ELSE 0 END AS DOUBLE) AS value
+FROM p CROSS JOIN d CROSS JOIN t
+LEFT JOIN q ON q.project_id = p.id AND q.resource = d.resource
+"""
+
+LIMIT_METRICS_SQL = """
+WITH p AS (SELECT id, name, domain_id FROM keystone_project WHERE is_domain = false),
+f(metric, resource, dflt, is_max) AS (VALUES
+  ('limits_instances_max', 'instances', 10, true), ('limits_instances_used', 'instances', 0, false),
+  ('limits_memory_max', 'ram', 51200, true), ('limits_memory_used', 'ram', 0, false),
+  ('limits_vcpus_max', 'cores', 20, true), ('limits_vcpus_used', 'cores', 0, false)),
+q AS (SELECT project_id, resource, coalesce(hard_limit, 0) AS lim FROM (
+        SELECT *, row_number() OVER (PARTITION BY project_id, resource ORDER BY id DESC) AS rn
+        FROM nova_quotas) WHERE rn = 1)
+SELECT f.metric, p.domain_id, p.name AS tenant, p.id AS tenant_id,
+       CAST(CASE WHEN f.is_max THEN coalesce(q.lim, f.dflt) ELSE 0 END AS DOUBLE) AS value
+FROM p CROSS JOIN f
+LEFT JOIN q ON q.project_id = p.id AND q.resource = f.resource
+"""

@@ -36,9 +36,12 @@ CASES = [
     ("instances_on_unknown_hosts", q.instances_on_unknown_hosts, nova.INSTANCES_ON_UNKNOWN_HOSTS_SQL),
     ("compute_quota_headroom", q.compute_quota_headroom, nova.COMPUTE_QUOTA_HEADROOM_SQL),
     ("nova_zone_capacity", q.nova_zone_capacity, nova.ZONE_CAPACITY_SQL),
+    ("nova_quota_metrics", q.nova_quota_metrics, nova.QUOTA_METRICS_SQL),
+    ("nova_limit_metrics", q.nova_limit_metrics, nova.LIMIT_METRICS_SQL),
     ("ip_allocation_conflicts", q.ip_allocation_conflicts, neutron.IP_ALLOCATION_CONFLICTS_SQL),
     ("neutron_resource_counts", q.neutron_resource_counts, neutron.NETWORK_RESOURCE_COUNTS_SQL),
     ("neutron_port_health_counts", q.neutron_port_health_counts, neutron.PORT_HEALTH_COUNTS_SQL),
+    ("neutron_quota_metrics", q.neutron_quota_metrics, neutron.QUOTA_METRICS_SQL),
     ("service_dump_load", q.service_dump_load, catalog.DUMP_ROW_COUNTS_SQL),
     ("tenant_resource_footprint", q.tenant_resource_footprint, reports.TENANT_RESOURCE_FOOTPRINT_SQL),
     ("quota_row_conflicts", q.quota_row_conflicts, reports.QUOTA_ROW_CONFLICTS_SQL),
