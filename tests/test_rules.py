@@ -131,3 +131,42 @@ def test_unparsable_cidrs_in_pools(spark):
     blank = neutron.subnet_pool_capacity_metrics(
         cloud(["10.1.0.0/26", "10.1.0.64 /26"], ["10.1.0.0/24"])).wide()
     assert blank.count() == 0
+
+
+def test_project_tree_with_cycle(spark):
+    from cloudgauge.plans import reports
+
+    def project(pid, parent):
+        return {"id": pid, "name": pid, "domain_id": "d", "parent_id": parent, "is_domain": False,
+                "enabled": True}
+
+    # a -> b -> c -> a is a cycle; d hangs below a; e is a root with child f; g is its
+    # own parent, which makes it a root.
+    projects = [project("a", "c"), project("b", "a"), project("c", "b"), project("d", "a"),
+                project("e", "d0"), project("f", "e"), project("g", "g"),
+                {"id": "d0", "name": "dom", "domain_id": "<<keystone.domain.root>>",
+                 "parent_id": None, "is_domain": True}]
+    vcpus = {"a": 1, "b": 2, "c": 4, "d": 8, "e": 16, "f": 32, "g": 64}
+    instances = [{"id": i, "uuid": f"u{i}", "project_id": p, "vcpus": v, "deleted": 0}
+                 for i, (p, v) in enumerate(vcpus.items())]
+    cat = _catalog(spark, {"keystone_project": projects, "nova_instances": instances})
+    got = {r["project_id"]: (r["depth"], r["own_vcpus"], r["total_vcpus"], r["total_instances"])
+           for r in reports.project_tree_rollup(cat).collect()}
+    assert got == {
+        "a": (None, 1, 1, 1), "b": (None, 2, 2, 1), "c": (None, 4, 4, 1),
+        "d": (None, 8, 8, 1),
+        "e": (0, 16, 48, 2), "f": (1, 32, 32, 1), "g": (0, 64, 64, 1)}
+
+
+def test_project_tree_deep_chain(spark):
+    from cloudgauge.plans import reports
+
+    n = 40
+    projects = [{"id": f"p{i}", "name": f"p{i}", "domain_id": "d", "is_domain": False,
+                 "parent_id": f"p{i - 1}" if i else None} for i in range(n)]
+    instances = [{"id": i, "uuid": f"u{i}", "project_id": f"p{i}", "vcpus": 1, "deleted": 0}
+                 for i in range(n)]
+    cat = _catalog(spark, {"keystone_project": projects, "nova_instances": instances})
+    got = {r["project_id"]: (r["depth"], r["total_vcpus"])
+           for r in reports.project_tree_rollup(cat).collect()}
+    assert got == {f"p{i}": (i, n - i) for i in range(n)}
