@@ -34,7 +34,7 @@ def test_plan_is_jvm_side_and_keyed(spark, data_dir, name):
     df = getattr(q, name)(spark, os.path.join(data_dir, "sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [f for f in FORBIDDEN if f in plan], plan
-    # Every Parquet scan reads a pruned column list (never the whole row by default).
+    # The dumps are read through Parquet scans (where pruning and pushdown apply).
     assert "FileScan parquet" in plan
 
 
