@@ -54,10 +54,12 @@ def service_dump_load(spark: SparkSession, dump_dir: str) -> DataFrame:
 
 
 def service_up(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Per configured service, 1 when every table its health depends on loaded, else 0."""
     return registry.service_up(_catalog(spark, dump_dir))
 
 
 def project_dimension(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Every non-domain identity project with name, domain and parent: the tenant lookup."""
     return _project_dimension(_catalog(spark, dump_dir)["keystone_project"])
 
 
@@ -75,6 +77,7 @@ def metrics_snapshot(spark: SparkSession, dump_dir: str, out_dir: str | None = N
 
 def duplicate_series_report(spark: SparkSession, dump_dir: str, out_dir: str | None = None,
                             as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Series that the snapshot holds more than once, which a metrics consumer rejects."""
     return duplicate_series(metrics_snapshot(spark, dump_dir, out_dir, as_of))
 
 
@@ -97,56 +100,69 @@ def samples_text_export(spark: SparkSession, dump_dir: str, out_dir: str | None
 # ---------------------------------------------------------------- identity
 
 def identity_domain_metrics(spark, dump_dir):
+    """One info sample per identity domain, and the domain count."""
     return keystone.domain_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def identity_project_metrics(spark, dump_dir):
+    """One info sample per identity project (domain, parent, tags), and the project count."""
     return keystone.project_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def identity_counts(spark, dump_dir):
+    """Counts of identity users, regions and groups."""
     return keystone.identity_counts(_catalog(spark, dump_dir)).wide()
 
 
 # ---------------------------------------------------------------- compute
 
 def nova_live_instances(spark, dump_dir):
+    """Live servers with placement, state and size columns as stored."""
     return nova.live_instances(_catalog(spark, dump_dir))
 
 
 def nova_live_compute_nodes(spark, dump_dir):
+    """Live hypervisors with capacity, usage and allocation ratios as stored."""
     return nova.live_compute_nodes(_catalog(spark, dump_dir))
 
 
 def nova_server_status(spark, dump_dir):
+    """One sample per live server: the code of its resolved status, with identifying labels."""
     return nova.server_status_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def nova_server_local_gb(spark, dump_dir):
+    """Root disk size of each live server."""
     return nova.server_local_gb_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def nova_server_totals(spark, dump_dir):
+    """Fleet totals: live servers and distinct availability zones in use."""
     return nova.server_totals_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def nova_hypervisor_metrics(spark, dump_dir):
+    """Per hypervisor: workload, VMs, used and available vCPUs, memory and disk."""
     return nova.hypervisor_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def nova_flavor_metrics(spark, dump_dir):
+    """One info sample per flavor, the flavor count and the security group placeholder."""
     return nova.flavor_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def nova_limit_metrics(spark, dump_dir):
+    """Per known project: maximum and used instances, memory and vCPUs."""
     return nova.limit_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def nova_quota_metrics(spark, dump_dir):
+    """Per known project: limit, in-use and reserved of the fourteen compute quotas."""
     return nova.quota_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def nova_agent_metrics(spark, dump_dir):
+    """Per live compute service: enabled or not, with host, zone and disable reason."""
     return nova.agent_metrics(_catalog(spark, dump_dir)).wide()
 
 
@@ -168,158 +184,196 @@ def instance_state_stream_counts(spark: SparkSession, dump_dir: str,
 
 
 def nova_zone_capacity(spark, dump_dir):
+    """Per zone and hypervisor type: total, used and effective vCPUs, memory and disk."""
     return nova.zone_capacity(_catalog(spark, dump_dir))
 
 
 def compute_quota_headroom(spark, dump_dir):
+    """Per project and compute resource: effective limit, use by live servers, what is left."""
     return nova.compute_quota_headroom(_catalog(spark, dump_dir))
 
 
 def flavor_usage_by_project(spark, dump_dir):
+    """Per project and flavor: live servers and their summed vCPUs and memory."""
     return nova.flavor_usage_by_project(_catalog(spark, dump_dir))
 
 
 def instances_on_unknown_hosts(spark, dump_dir):
+    """Live servers placed on a host with no live hypervisor record."""
     return nova.instances_on_unknown_hosts(_catalog(spark, dump_dir))
 
 
 def nova_aggregate_list(spark, dump_dir):
+    """Host aggregates with identifiers and timestamps."""
     return nova.aggregate_list(_catalog(spark, dump_dir))
 
 
 def nova_quota_usage_list(spark, dump_dir):
+    """Compute quota usage records as stored."""
     return nova.quota_usage_list(_catalog(spark, dump_dir))
 
 
 # ---------------------------------------------------------------- block storage
 
 def cinder_volume_gb(spark, dump_dir):
+    """Size in GB of each live volume, with attachment and identifying labels."""
     return cinder.volume_gb_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def cinder_volume_status(spark, dump_dir):
+    """Status code of each live volume."""
     return cinder.volume_status_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def cinder_volume_count(spark, dump_dir):
+    """Number of live volume rows."""
     return cinder.volume_count_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def cinder_volume_status_counts(spark, dump_dir):
+    """Live volumes per status, zero-filled over the known statuses, unknown ones added."""
     return cinder.volume_status_count_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def cinder_limit_metrics(spark, dump_dir):
+    """Per tenant: maximum and used volume and backup gigabytes."""
     return cinder.limit_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def cinder_volume_type_quotas(spark, dump_dir):
+    """Per tenant and volume type: the gigabyte quota, -1 when none is set."""
     return cinder.volume_type_quota_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def cinder_all_quotas(spark, dump_dir):
+    """Every live block storage quota row with its in-use amount."""
     return cinder.all_quotas(_catalog(spark, dump_dir))
 
 
 def cinder_quota_limits(spark, dump_dir):
+    """Live gigabyte quota rows (total, backup, per type) with their in-use amounts."""
     return cinder.quota_limits(_catalog(spark, dump_dir))
 
 
 def cinder_snapshot_count(spark, dump_dir):
+    """Number of live volume snapshots."""
     return cinder.snapshot_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def cinder_agent_metrics(spark, dump_dir, as_of: str = DEFAULT_AS_OF):
+    """Liveness of each block storage agent from its last heartbeat."""
     return cinder.agent_metrics(_catalog(spark, dump_dir), _clock(as_of)).wide()
 
 
 def storage_quota_headroom(spark, dump_dir):
+    """Per known project: gigabyte quota, recorded and actual use, their drift, over quota."""
     return cinder.storage_quota_headroom(_catalog(spark, dump_dir))
 
 
 def volume_capacity_by_type(spark, dump_dir):
+    """Per volume type and zone: live volumes, provisioned GB, attached and bootable."""
     return cinder.volume_capacity_by_type(_catalog(spark, dump_dir))
 
 
 def orphan_volume_attachments(spark, dump_dir):
+    """Live volumes attached to a server that is not a live instance."""
     return cinder.orphan_volume_attachments(_catalog(spark, dump_dir))
 
 
 # ---------------------------------------------------------------- networking
 
 def ip_range_sizes(spark, dump_dir):
+    """Number of addresses in every allocation pool range (0 when invalid)."""
     return neutron.ip_range_sizes(_catalog(spark, dump_dir))
 
 
 def neutron_ip_used(spark, dump_dir):
+    """Per subnet, the number of addresses allocated in it."""
     return neutron.ip_used_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def neutron_ip_total(spark, dump_dir):
+    """Per subnet, the number of addresses its allocation pools offer."""
     return neutron.ip_total_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def subnet_ip_utilization(spark, dump_dir):
+    """Per subnet: pool capacity, allocated, free and fill ratio."""
     return neutron.subnet_ip_utilization(_catalog(spark, dump_dir))
 
 
 def subnet_cidr_check(spark, dump_dir):
+    """Subnets whose CIDR text does not parse."""
     return neutron.subnet_cidr_check(_catalog(spark, dump_dir))
 
 
 def ip_allocation_conflicts(spark, dump_dir):
+    """Addresses allocated more than once in a subnet, with their distinct ports."""
     return neutron.ip_allocation_conflicts(_catalog(spark, dump_dir))
 
 
 def neutron_subnet_metrics(spark, dump_dir):
+    """One info sample per subnet, and the subnet count."""
     return neutron.subnet_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def neutron_port_metrics(spark, dump_dir):
+    """One info sample per port and binding type, with its fixed IPs."""
     return neutron.port_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def neutron_port_health_counts(spark, dump_dir):
+    """Port totals: all, load-balancer ports not active, ports missing an address."""
     return neutron.port_health_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def orphan_compute_ports(spark, dump_dir):
+    """Compute ports whose server is not a live instance, with their address count."""
     return neutron.orphan_compute_ports(_catalog(spark, dump_dir))
 
 
 def neutron_resource_counts(spark, dump_dir):
+    """Per project and network resource kind, how many it owns."""
     return neutron.resource_counts(_catalog(spark, dump_dir))
 
 
 def neutron_quota_metrics(spark, dump_dir):
+    """Per tenant: limit, used and reserved of the nine network quotas."""
     return neutron.quota_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def neutron_network_metrics(spark, dump_dir):
+    """One info sample per network, and the network count."""
     return neutron.network_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def neutron_router_metrics(spark, dump_dir):
+    """One info sample per router, the router count and the count not active."""
     return neutron.router_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def neutron_floating_ip_metrics(spark, dump_dir):
+    """One info sample per floating IP, the count and those associated but not active."""
     return neutron.floating_ip_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def neutron_security_group_count(spark, dump_dir):
+    """Number of security groups."""
     return neutron.security_group_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def neutron_subnet_pool_capacity(spark, dump_dir):
+    """Per pool prefix and prefix length: subnets that fit, are used and are free."""
     return neutron.subnet_pool_capacity_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def neutron_agent_metrics(spark, dump_dir, as_of: str = DEFAULT_AS_OF):
+    """Liveness of each network agent from its last heartbeat."""
     return neutron.agent_metrics(_catalog(spark, dump_dir), _clock(as_of)).wide()
 
 
 def neutron_l3_agent_metrics(spark, dump_dir, as_of: str = DEFAULT_AS_OF):
+    """Per HA router binding, whether its L3 agent is alive."""
     return neutron.l3_agent_metrics(_catalog(spark, dump_dir), _clock(as_of)).wide()
 
 
@@ -327,79 +381,98 @@ def neutron_l3_agent_metrics(spark, dump_dir, as_of: str = DEFAULT_AS_OF):
 # container clusters, file shares, load balancers and placement
 
 def glance_image_metrics(spark, dump_dir):
+    """Per live image its size and creation time, and the image count."""
     return services.glance_image_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def heat_stack_status_counts(spark, dump_dir):
+    """Live orchestration stacks per known status."""
     return services.heat_stack_status_counts(_catalog(spark, dump_dir)).wide()
 
 
 def ironic_node_metrics(spark, dump_dir):
+    """One info sample per live bare-metal node."""
     return services.ironic_node_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def magnum_cluster_metrics(spark, dump_dir):
+    """Per container cluster its status code and node counts, and the cluster total."""
     return services.magnum_cluster_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def manila_share_metrics(spark, dump_dir):
+    """Per live share instance its size and status code, and the share count."""
     return services.manila_share_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def manila_share_status_counts(spark, dump_dir):
+    """Live share instances per known status."""
     return services.manila_share_status_counts(_catalog(spark, dump_dir)).wide()
 
 
 def octavia_amphora_metrics(spark, dump_dir):
+    """Per live amphora its status code with certificate expiry, and the count."""
     return services.octavia_amphora_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def octavia_load_balancer_metrics(spark, dump_dir):
+    """Per live load balancer its operating status code and VIP, and the count."""
     return services.octavia_load_balancer_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def octavia_pool_metrics(spark, dump_dir):
+    """Per live load-balancer pool its provisioning status code, and the count."""
     return services.octavia_pool_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def placement_resource_metrics(spark, dump_dir):
+    """Per resource provider and class: inventory, allocation ratio, reserved, usage."""
     return services.placement_resource_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def placement_project_usage(spark, dump_dir):
+    """Resources allocated per project and resource class."""
     return services.project_usage(_catalog(spark, dump_dir))
 
 
 def placement_project_consumers(spark, dump_dir):
+    """Distinct consumers per project."""
     return services.project_consumers(_catalog(spark, dump_dir))
 
 
 def placement_consumer_list(spark, dump_dir):
+    """Every consumer with its project and user, newest first."""
     return services.consumer_list(_catalog(spark, dump_dir))
 
 
 def placement_class_list(spark, dump_dir):
+    """Placement resource classes."""
     return services.class_list(_catalog(spark, dump_dir))
 
 
 # ---------------------------------------------------------------- reports
 
 def tenant_resource_footprint(spark, dump_dir):
+    """Per project: live servers, vCPUs, memory, volumes, GB, ports and addresses."""
     return reports.tenant_resource_footprint(_catalog(spark, dump_dir))
 
 
 def project_tree_rollup(spark, dump_dir):
+    """Live server and vCPU counts rolled up the project hierarchy."""
     return reports.project_tree_rollup(_catalog(spark, dump_dir))
 
 
 def quota_row_conflicts(spark, dump_dir):
+    """Projects with several live quota rows for one resource, and which row wins."""
     return reports.quota_row_conflicts(_catalog(spark, dump_dir))
 
 
 def hypervisor_overcommit(spark, dump_dir):
+    """Per live hypervisor: use against effective capacity, and its servers' claims."""
     return reports.hypervisor_overcommit(_catalog(spark, dump_dir))
 
 
 def stale_quota_rows(spark, dump_dir):
+    """Live quota rows of NULL or unknown projects, for clean-up."""
     return reports.stale_quota_rows(_catalog(spark, dump_dir))
 
