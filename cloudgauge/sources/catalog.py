@@ -131,18 +131,24 @@ def schema_mismatch(declared: StructType, found: StructType) -> str | None:
     return None
 
 
+def _listing(spark: SparkSession, dump_dir: str) -> list[tuple[str, int, int]]:
+    """``(name, length, modification time)`` of each entry of a folder; empty when absent."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(dump_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted((st.getPath().getName(), st.getLen(), st.getModificationTime())
+                  for st in fs.listStatus(path))
+
+
 def dump_names(spark: SparkSession, dump_dir: str) -> set[str]:
     """Names of the entries of a dump folder, from one listing of its file system.
 
     Listing once through the Hadoop file system (local, HDFS or object store alike)
     avoids one failed read per declared table that the dump does not hold.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(dump_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return set()
-    return {status.getPath().getName() for status in fs.listStatus(path)}
+    return {name for name, _, _ in _listing(spark, dump_dir)}
 
 
 def _dump_path(dump_dir: str, name: str) -> str:
@@ -170,9 +176,31 @@ def read_table(spark: SparkSession, dump_dir: str, spec: TableSpec) -> DataFrame
     return frame.select(*[F.col(f.name) for f in spec.schema.fields])
 
 
-def load_dumps(spark: SparkSession, dump_dir: str) -> Catalog:
-    """A catalog over the declared tables found in ``dump_dir``, probed on first use."""
-    return Catalog(spark, dump_dir=dump_dir)
+# Catalogs already probed in this process, by session and dump folder, with the
+# folder listing they were probed against.
+_CATALOGS: dict[tuple[str, int, str], tuple[list[tuple[str, int, int]], Catalog]] = {}
+
+
+def load_dumps(spark: SparkSession, dump_dir: str, reuse: bool = True) -> Catalog:
+    """A catalog over the declared tables found in ``dump_dir``, probed on first use.
+
+    With ``reuse``, a catalog made earlier in the same session for the same folder is
+    returned while the folder's listing (entry names, sizes and modification times)
+    is unchanged, so jobs run one after another do not re-read the dump footers.
+    """
+    if not reuse:
+        return Catalog(spark, dump_dir=dump_dir)
+    key = (spark.sparkContext.applicationId, spark._jsparkSession.hashCode(),
+           os.path.abspath(dump_dir))
+    listing = _listing(spark, dump_dir)
+    with _PROBE_LOCK:
+        cached = _CATALOGS.get(key)
+        if cached is not None and cached[0] == listing:
+            return cached[1]
+        catalog = Catalog(spark, dump_dir=dump_dir)
+        catalog.listing = {name for name, _, _ in listing}
+        _CATALOGS[key] = (listing, catalog)
+    return catalog
 
 
 def dump_load_report(catalog: Catalog) -> DataFrame:
