@@ -74,7 +74,11 @@ def text_ranges(key: str, boundaries: Iterable[str] = HEX_BOUNDARIES) -> list[st
 
 
 def conform(frame: DataFrame, spec: TableSpec) -> DataFrame:
-    """The declared columns in declared order and types (flags to boolean, times to UTC)."""
+    """The declared columns in declared order and types.
+
+    Flags become booleans; database times become zone-less times as read in the
+    session time zone, which :func:`cloudgauge.session.build_session` sets to UTC.
+    """
     return frame.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                           for f in spec.schema.fields])
 

@@ -170,3 +170,19 @@ def test_project_tree_deep_chain(spark):
     got = {r["project_id"]: (r["depth"], r["total_vcpus"])
            for r in reports.project_tree_rollup(cat).collect()}
     assert got == {f"p{i}": (i, n - i) for i in range(n)}
+
+
+def test_epoch_seconds_ignore_session_zone(spark):
+    created = dt.datetime(2026, 5, 1, 8, 30, 0)
+    cat = _catalog(spark, {"glance_images": [
+        {"id": "i1", "name": "c", "size": 1, "status": "active", "created_at": created,
+         "deleted": False, "min_disk": 0, "min_ram": 0, "protected": False,
+         "visibility": "public", "os_hidden": False}]})
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = [r["value"] for r in services.glance_image_metrics(cat).wide().collect()
+               if r["metric"] == "image_created_at"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [created.replace(tzinfo=dt.timezone.utc).timestamp()]
