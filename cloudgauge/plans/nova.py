@@ -460,6 +460,31 @@ def flavor_list(catalog: Catalog) -> DataFrame:
         "rxtx_factor", "disabled", "is_public")
 
 
+def flavor_size_mismatch(catalog: Catalog) -> DataFrame:
+    """Live servers whose recorded vCPUs, memory or root disk differ from their flavor.
+
+    A server copies its sizes from its flavor when it is built or resized; a
+    difference points to an edited flavor or an interrupted resize. Servers whose
+    flavor id matches no flavor are listed with ``flavor_found`` false. Sizes compare
+    with NULL equal to NULL. The flavor list is small and joined by id, so Spark
+    broadcasts it when its measured size allows.
+    """
+    inst = live_instances(catalog).select(
+        "uuid", "project_id", "instance_type_id", "vcpus", "memory_mb", "root_gb")
+    flavors = catalog["nova_flavors"].select(
+        F.col("id").alias("__fid"), F.col("name").alias("flavor_name"),
+        F.col("vcpus").alias("flavor_vcpus"), F.col("memory_mb").alias("flavor_memory_mb"),
+        F.col("root_gb").alias("flavor_root_gb"))
+    j = inst.join(flavors, inst["instance_type_id"] == flavors["__fid"], "left")
+    found = F.col("__fid").isNotNull()
+    differs = (~F.col("vcpus").eqNullSafe(F.col("flavor_vcpus"))
+               | ~F.col("memory_mb").eqNullSafe(F.col("flavor_memory_mb"))
+               | ~F.col("root_gb").eqNullSafe(F.col("flavor_root_gb")))
+    return j.filter(~found | differs).select(
+        "uuid", "project_id", "instance_type_id", "flavor_name", found.alias("flavor_found"),
+        "vcpus", "flavor_vcpus", "memory_mb", "flavor_memory_mb", "root_gb", "flavor_root_gb")
+
+
 # ---------------------------------------------------------------- reference SQL
 # Plain SQL statements of what the compute reports return, over the dump tables
 # registered as views under their own names. Tests run them in DuckDB.
@@ -630,3 +655,16 @@ SELECT f.metric, p.domain_id, p.name AS tenant, p.id AS tenant_id,
 FROM p CROSS JOIN f
 LEFT JOIN q ON q.project_id = p.id AND q.resource = f.resource
 """
+
+FLAVOR_SIZE_MISMATCH_SQL = """
+SELECT i.uuid, i.project_id, i.instance_type_id, f.name AS flavor_name,
+       f.id IS NOT NULL AS flavor_found,
+       i.vcpus, f.vcpus AS flavor_vcpus, i.memory_mb, f.memory_mb AS flavor_memory_mb,
+       i.root_gb, f.root_gb AS flavor_root_gb
+FROM nova_instances i LEFT JOIN nova_flavors f ON f.id = i.instance_type_id
+WHERE i.deleted = 0
+  AND (f.id IS NULL
+       OR i.vcpus IS DISTINCT FROM f.vcpus
+       OR i.memory_mb IS DISTINCT FROM f.memory_mb
+       OR i.root_gb IS DISTINCT FROM f.root_gb)
+"""

@@ -198,6 +198,11 @@ def flavor_usage_by_project(spark, dump_dir):
     return nova.flavor_usage_by_project(_catalog(spark, dump_dir))
 
 
+def flavor_size_mismatch(spark, dump_dir):
+    """Live servers whose vCPUs, memory or root disk differ from their flavor's."""
+    return nova.flavor_size_mismatch(_catalog(spark, dump_dir))
+
+
 def instances_on_unknown_hosts(spark, dump_dir):
     """Live servers placed on a host with no live hypervisor record."""
     return nova.instances_on_unknown_hosts(_catalog(spark, dump_dir))

@@ -37,6 +37,7 @@ CASES = [
     ("compute_quota_headroom", q.compute_quota_headroom, nova.COMPUTE_QUOTA_HEADROOM_SQL),
     ("nova_zone_capacity", q.nova_zone_capacity, nova.ZONE_CAPACITY_SQL),
     ("nova_quota_metrics", q.nova_quota_metrics, nova.QUOTA_METRICS_SQL),
+    ("flavor_size_mismatch", q.flavor_size_mismatch, nova.FLAVOR_SIZE_MISMATCH_SQL),
     ("nova_limit_metrics", q.nova_limit_metrics, nova.LIMIT_METRICS_SQL),
     ("ip_allocation_conflicts", q.ip_allocation_conflicts, neutron.IP_ALLOCATION_CONFLICTS_SQL),
     ("neutron_resource_counts", q.neutron_resource_counts, neutron.NETWORK_RESOURCE_COUNTS_SQL),

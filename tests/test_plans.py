@@ -22,7 +22,7 @@ PLANNED = [
     "flavor_usage_by_project", "instances_on_unknown_hosts", "quota_row_conflicts",
     "nova_live_instances", "nova_live_compute_nodes", "cinder_quota_limits", "ip_range_sizes",
     "subnet_cidr_check", "volume_capacity_by_type", "subnet_ip_utilization",
-    "hypervisor_overcommit", "stale_quota_rows", "storage_quota_headroom",
+    "hypervisor_overcommit", "stale_quota_rows", "storage_quota_headroom", "flavor_size_mismatch",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
