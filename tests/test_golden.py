@@ -413,3 +413,24 @@ def test_entry_points_over_written_dumps(spark):
     ups = {r["service"]: r["up"] for r in q.service_up(spark, folder).collect()}
     assert ups == {"glance": 1, "heat": 1, "ironic": 1, "loadbalancer": 1, "placement": 1,
                    "neutron": 0}
+
+
+def test_port_fixed_ips_and_bindings(spark):
+    cat = _catalog(spark, {
+        "neutron_ports": [
+            {"id": "p1", "network_id": "n", "mac_address": "m1", "admin_state_up": True,
+             "status": "ACTIVE", "device_owner": "compute:nova"},
+            {"id": "p2", "network_id": "n", "mac_address": "m2", "admin_state_up": False,
+             "status": "DOWN", "device_owner": ""}],
+        "neutron_ipallocations": [
+            {"port_id": "p1", "ip_address": "10.0.0.2", "subnet_id": "s", "network_id": "n"},
+            {"port_id": "p1", "ip_address": "10.0.0.10", "subnet_id": "s", "network_id": "n"},
+            {"port_id": None, "ip_address": "10.0.0.1", "subnet_id": "s", "network_id": "n"}],
+        "neutron_ml2_port_bindings": [
+            {"port_id": "p1", "host": "h1", "vif_type": "ovs"},
+            {"port_id": "p1", "host": "h2", "vif_type": "ovs"},
+            {"port_id": "p2", "host": "h1", "vif_type": "unbound"}]})
+    rows = {r["uuid"]: (r["binding_vif_type"], r["fixed_ips"], r["admin_state_up"])
+            for r in neutron.port_metrics(cat).wide().collect()}
+    assert rows == {"p1": ("ovs", "10.0.0.10,10.0.0.10,10.0.0.2,10.0.0.2", "true"),
+                    "p2": ("unbound", "", "false")}
