@@ -114,6 +114,10 @@ _SPECS = [
               ("ip_address", "subnet_id", "network_id")),
     TableSpec("neutron_networks", "neutron",
               "id string, name string, project_id string, status string, standard_attr_id bigint"),
+    TableSpec("neutron_networksegments", "neutron",
+              "id string, network_id string, network_type string, physical_network string, "
+              "segmentation_id int"),
+    TableSpec("neutron_externalnetworks", "neutron", "network_id string", ("network_id",)),
     TableSpec("neutron_routers", "neutron",
               "id string, name string, project_id string, status string, admin_state_up boolean, "
               "gw_port_id string"),

@@ -434,3 +434,61 @@ def test_port_fixed_ips_and_bindings(spark):
             for r in neutron.port_metrics(cat).wide().collect()}
     assert rows == {"p1": ("ovs", "10.0.0.10,10.0.0.10,10.0.0.2,10.0.0.2", "true"),
                     "p2": ("unbound", "", "false")}
+
+
+def test_network_info_samples(spark):
+    cat = _catalog(spark, {
+        "neutron_networks": [
+            {"id": "n1", "name": "public", "project_id": "admin", "status": "ACTIVE",
+             "standard_attr_id": 1},
+            {"id": "n2", "name": "private", "project_id": "p", "status": "ACTIVE",
+             "standard_attr_id": 2}],
+        "neutron_networksegments": [
+            {"id": "g1", "network_id": "n1", "network_type": "flat", "physical_network": "ext"},
+            {"id": "g2", "network_id": "n2", "network_type": "vxlan", "segmentation_id": 1001},
+            {"id": "g3", "network_id": "n2", "network_type": "vxlan", "segmentation_id": 1002}],
+        "neutron_externalnetworks": [{"network_id": "n1"}],
+        "neutron_networkrbacs": [
+            {"id": "r1", "object_id": "n1", "target_project": "*", "action": "access_as_shared"},
+            {"id": "r2", "object_id": "n2", "target_project": "p2", "action": "access_as_shared"}],
+        "neutron_tags": [{"standard_attr_id": 2, "tag": "b"}, {"standard_attr_id": 2, "tag": "a"}],
+        "neutron_subnets": [
+            {"id": "s2", "network_id": "n1", "ip_version": 4, "cidr": "192.0.2.0/24",
+             "standard_attr_id": 10},
+            {"id": "s1", "network_id": "n1", "ip_version": 4, "cidr": "198.51.100.0/24",
+             "standard_attr_id": 11}]})
+    rows = [r for r in neutron.network_metrics(cat).wide().collect()]
+    info = sorted((r["id"], r["is_external"], r["is_shared"], r["provider_network_type"],
+                   r["provider_segmentation_id"], r["subnets"], r["tags"], r["value"])
+                  for r in rows if r["metric"] == "network")
+    # A network with two distinct segments is reported once per segment.
+    assert info == [("n1", "true", "true", "flat", "", "s1,s2", "", 0.0),
+                    ("n2", "false", "false", "vxlan", "1001", "", "a,b", 0.0),
+                    ("n2", "false", "false", "vxlan", "1002", "", "a,b", 0.0)]
+    assert [r["value"] for r in rows if r["metric"] == "networks"] == [3]
+
+
+def test_compute_agents_and_lists(spark):
+    seen = dt.datetime(2026, 12, 31, 23, 0, 0)
+    cat = _catalog(spark, {
+        "nova_services": [
+            {"id": 1, "uuid": "a", "host": "c1", "binary": "nova-compute", "topic": "compute",
+             "report_count": 1, "disabled": False, "last_seen_up": seen, "deleted": 0},
+            {"id": 2, "uuid": "b", "host": "c2", "binary": "nova-compute", "topic": "compute",
+             "report_count": 1, "disabled": True, "disabled_reason": "maintenance",
+             "last_seen_up": seen, "deleted": 0},
+            {"id": 3, "uuid": "c", "host": "ctl", "binary": "nova-scheduler", "topic": "scheduler",
+             "report_count": 1, "disabled": False, "last_seen_up": seen, "deleted": 0},
+            {"id": 4, "uuid": "d", "host": "old", "binary": "nova-compute", "topic": "compute",
+             "report_count": 1, "disabled": False, "last_seen_up": seen, "deleted": 4}],
+        "nova_aggregates": [{"id": 1, "uuid": "ag", "name": "fast", "created_at": seen}],
+        "nova_quota_usages": [{"id": 1, "project_id": "p", "resource": "cores", "in_use": 4,
+                               "reserved": 0}]})
+    agents = {r["id"]: (r["adminState"], r["disabledReason"], r["zone"], r["value"])
+              for r in nova.agent_metrics(cat).wide().collect()}
+    assert agents == {"a": ("enabled", "", "nova", 1.0),
+                      "b": ("disabled", "maintenance", "nova", 0.0),
+                      "c": ("enabled", "", "internal", 1.0)}
+    assert [r["name"] for r in nova.aggregate_list(cat).collect()] == ["fast"]
+    assert [(r["resource"], r["in_use"]) for r in nova.quota_usage_list(cat).collect()] == \
+        [("cores", 4)]
