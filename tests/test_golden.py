@@ -492,3 +492,33 @@ def test_compute_agents_and_lists(spark):
     assert [r["name"] for r in nova.aggregate_list(cat).collect()] == ["fast"]
     assert [(r["resource"], r["in_use"]) for r in nova.quota_usage_list(cat).collect()] == \
         [("cores", 4)]
+
+
+def test_volume_with_two_attachments_counts_twice(spark):
+    cat = _catalog(spark, {
+        "cinder_volumes": [{"id": "v1", "deleted": False, "size": 10, "status": "in-use",
+                            "volume_type_id": "t"}],
+        "cinder_volume_types": [{"id": "t", "deleted": True, "name": "old-type"}],
+        "cinder_volume_attachment": [
+            {"id": "a1", "deleted": False, "volume_id": "v1", "instance_uuid": "s1"},
+            {"id": "a2", "deleted": False, "volume_id": "v1", "instance_uuid": "s2"},
+            {"id": "a3", "deleted": True, "volume_id": "v1", "instance_uuid": "s3"}]})
+    gb = sorted((r["server_id"], r["volume_type"]) for r in cinder.volume_gb_metrics(cat).wide().collect())
+    # Deleted types still name the volume; deleted attachments do not count.
+    assert gb == [("s1", "old-type"), ("s2", "old-type")]
+    assert cinder.volume_count_metrics(cat).wide().first()["value"] == 2
+
+
+def test_subnet_info_lists(spark):
+    cat = _catalog(spark, {
+        "neutron_subnets": [{"id": "s1", "name": None, "network_id": "n", "ip_version": 4,
+                             "cidr": "10.0.0.0/24", "gateway_ip": None, "enable_dhcp": True,
+                             "standard_attr_id": 5}],
+        "neutron_dnsnameservers": [{"address": "9.9.9.9", "subnet_id": "s1"},
+                                   {"address": "1.1.1.1", "subnet_id": "s1"}],
+        "neutron_tags": [{"standard_attr_id": 5, "tag": "prod"}, {"standard_attr_id": 5, "tag": "edge"}]})
+    rows = neutron.subnet_metrics(cat).wide().collect()
+    info = [(r["dns_nameservers"], r["tags"], r["name"], r["gateway_ip"], r["enable_dhcp"])
+            for r in rows if r["metric"] == "subnet"]
+    assert info == [("1.1.1.1,9.9.9.9", "edge,prod", "", "", "true")]
+    assert [r["value"] for r in rows if r["metric"] == "subnets"] == [1]
