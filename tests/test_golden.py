@@ -522,3 +522,22 @@ def test_subnet_info_lists(spark):
             for r in rows if r["metric"] == "subnet"]
     assert info == [("1.1.1.1,9.9.9.9", "edge,prod", "", "", "true")]
     assert [r["value"] for r in rows if r["metric"] == "subnets"] == [1]
+
+
+def test_cluster_codes_and_bare_metal_defaults(spark):
+    cat = _catalog(spark, {
+        "magnum_cluster": [{"id": 1, "uuid": "c1", "status": "UPDATE_FAILED"},
+                           {"id": 2, "uuid": "c2", "status": "weird"}],
+        "magnum_nodegroup": [],
+        "ironic_nodes": [
+            {"id": 1, "uuid": "n1", "name": "bm", "power_state": None, "provision_state": None,
+             "maintenance": True, "retired": None},
+            {"id": 2, "uuid": "n2", "name": "gone", "provision_state": "deleted"}]})
+    codes = {r["uuid"]: (r["value"], r["node_count"], r["master_count"])
+             for r in services.magnum_cluster_metrics(cat).wide().collect()
+             if r["metric"] == "cluster_status"}
+    assert codes == {"c1": (4.0, "0", "0"), "c2": (-1.0, "0", "0")}
+    nodes = [(r["id"], r["power_state"], r["provision_state"], r["resource_class"],
+              r["maintenance"], r["retired"])
+             for r in services.ironic_node_metrics(cat).wide().collect()]
+    assert nodes == [("n1", "unknown", "unknown", "unknown", "true", "false")]
