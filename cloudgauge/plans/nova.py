@@ -289,7 +289,14 @@ def placement_usage(catalog: Catalog) -> DataFrame | None:
 
 
 def quota_grid(catalog: Catalog) -> DataFrame:
-    """Per known project: tenant, domain, effective limit and usage of every resource."""
+    """Per known project: tenant, domain, effective limit and usage of every resource.
+
+    Built once per catalog: the limit and the quota families share it.
+    """
+    return catalog.view("nova_quota_grid", _build_quota_grid)
+
+
+def _build_quota_grid(catalog: Catalog) -> DataFrame:
     dim = keystone.dimension(catalog)
     if dim is None:
         raise MissingTable("keystone_project")
