@@ -22,6 +22,7 @@ def label_value(c: Column, data_type: DataType | None = None) -> Column:
 
 
 def escape(c: Column) -> Column:
+    """Escape backslash, double quote and newline with a backslash, as label values require."""
     c = F.replace(c, F.lit("\\"), F.lit("\\\\"))
     c = F.replace(c, F.lit('"'), F.lit('\\"'))
     return F.replace(c, F.lit("\n"), F.lit("\\n"))

@@ -22,6 +22,7 @@ def live_text(df: DataFrame, column: str = "deleted") -> DataFrame:
 
 
 def live_not_deleted_at(df: DataFrame, column: str = "deleted_at") -> DataFrame:
+    """Rows without a deletion time."""
     return df.filter(F.col(column).isNull())
 
 

@@ -120,6 +120,7 @@ class MetricSet:
 
 
 def metric_name(prefix: str, subsystem: str, family: str) -> str:
+    """``<prefix>_<subsystem>_<family>``, leaving out empty parts."""
     return "_".join(p for p in (prefix, subsystem, family) if p)
 
 
@@ -131,6 +132,7 @@ def _as_text(frame: DataFrame, c: str) -> Column:
 
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Union by column name of one or more frames."""
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

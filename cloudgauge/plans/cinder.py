@@ -55,6 +55,7 @@ def all_quotas(catalog: Catalog) -> DataFrame:
 
 
 def is_gigabyte_resource(resource: Column) -> Column:
+    """Total, backup or per-type gigabyte quota resource, compared ignoring case."""
     low = F.lower(resource)
     return low.isin("gigabytes", "backup_gigabytes") | low.startswith("gigabytes_")
 
@@ -233,6 +234,7 @@ def volume_status_count_metrics(catalog: Catalog) -> MetricSet:
 
 
 def snapshot_count(catalog: Catalog) -> DataFrame:
+    """One row: the number of live snapshots."""
     return live_flag(catalog["cinder_snapshots"]).agg(F.count(F.lit(1)).alias("count"))
 
 

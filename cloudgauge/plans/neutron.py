@@ -334,6 +334,7 @@ def orphan_compute_ports(catalog: Catalog) -> DataFrame:
 # ---------------------------------------------------------------- routers, floating IPs
 
 def router_inventory(catalog: Catalog) -> DataFrame:
+    """Routers with the network of their gateway port (empty without one)."""
     routers = catalog["neutron_routers"]
     # A repeated port id keeps its smallest network id, so the result is deterministic.
     ports = catalog["neutron_ports"].groupBy("id").agg(F.min("network_id").alias("__gwnet"))
@@ -372,12 +373,14 @@ def floating_ip_metrics(catalog: Catalog) -> MetricSet:
 
 
 def security_group_metrics(catalog: Catalog) -> MetricSet:
+    """``security_groups``: the number of security groups."""
     return MetricSet(SUBSYSTEM).add("security_groups", count_family(catalog["neutron_securitygroups"]))
 
 
 # ---------------------------------------------------------------- agents
 
 def agents(catalog: Catalog, as_of: Column) -> DataFrame:
+    """Network agents with admin state and liveness (heartbeat at most 75 s before ``as_of``)."""
     a = catalog["neutron_agents"]
     age = F.timestamp_diff("SECOND", F.col("heartbeat_timestamp"), as_of)
     return a.select(
@@ -433,6 +436,7 @@ def resource_counts(catalog: Catalog) -> DataFrame:
 
 
 def quota_overrides(catalog: Catalog) -> DataFrame | None:
+    """Network quota override rows with a project, or None without the table."""
     quotas = catalog.get("neutron_quotas")
     if quotas is None:
         return None

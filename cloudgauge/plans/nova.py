@@ -87,6 +87,7 @@ def server_status(vm_state: Column, task_state: Column) -> Column:
 
 
 def flavor_ids(catalog: Catalog) -> DataFrame | None:
+    """Flavor id to public flavor id, or None without the flavor table."""
     flavors = catalog.get("nova_flavors")
     if flavors is None:
         return None
@@ -453,15 +454,18 @@ def zone_capacity(catalog: Catalog) -> DataFrame:
 
 
 def aggregate_list(catalog: Catalog) -> DataFrame:
+    """Host aggregates with identifiers and timestamps."""
     return catalog["nova_aggregates"].select("id", "uuid", "name", "created_at", "updated_at")
 
 
 def quota_usage_list(catalog: Catalog) -> DataFrame:
+    """Compute quota usage records as stored."""
     return catalog["nova_quota_usages"].select(
         "id", "project_id", "resource", "in_use", "reserved", "until_refresh", "user_id")
 
 
 def flavor_list(catalog: Catalog) -> DataFrame:
+    """Every flavor with its sizes and flags, disabled ones included."""
     return catalog["nova_flavors"].select(
         "id", "flavorid", "name", "vcpus", "memory_mb", "root_gb", "ephemeral_gb", "swap",
         "rxtx_factor", "disabled", "is_public")

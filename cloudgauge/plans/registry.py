@@ -154,10 +154,12 @@ def service_up(catalog: Catalog, configured: set[str] | None = None) -> DataFram
 
 
 def runnable_jobs(catalog: Catalog, subsystem: str | None = None) -> list[MetricJob]:
+    """The metric jobs (of one subsystem, or all) whose tables all loaded."""
     return [j for j in JOBS if (subsystem is None or j.subsystem == subsystem)
             and catalog.has(*j.needs)]
 
 
 def up_metric(catalog: Catalog, subsystem: str, up: int) -> MetricSet:
+    """The ``up`` family of a subsystem with the given value."""
     frame = catalog.spark.range(1).select(F.lit(float(up)).alias("value"))
     return MetricSet(subsystem).add("up", frame, help=HELP_OVERRIDES.get((subsystem, "up")))

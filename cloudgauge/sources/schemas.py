@@ -206,4 +206,5 @@ SUBSYSTEMS = ("cinder", "glance", "heat", "ironic", "identity", "container_infra
 
 
 def tables_of(subsystem: str) -> list[str]:
+    """Declared tables of one subsystem, in declaration order."""
     return [spec.name for spec in _SPECS if spec.subsystem == subsystem]
