@@ -30,14 +30,33 @@ def _catalog(spark: SparkSession, dump_dir: str) -> Catalog:
     return load_dumps(spark, dump_dir)
 
 
+def _code_fingerprint() -> str:
+    """Digest of this library's source files, so outputs of another version never mix in."""
+    global _FINGERPRINT
+    if _FINGERPRINT is None:
+        root = os.path.dirname(os.path.abspath(__file__))
+        digest = hashlib.sha1()
+        for folder, _, files in sorted(os.walk(root)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    with open(os.path.join(folder, name), "rb") as fh:
+                        digest.update(name.encode() + fh.read())
+        _FINGERPRINT = digest.hexdigest()[:12]
+    return _FINGERPRINT
+
+
+_FINGERPRINT: str | None = None
+
+
 def _run_folder(spark: SparkSession, kind: str, dump_dir: str) -> str:
     """Default output folder of a job over ``dump_dir``, below the shared checkpoint folder.
 
-    The folder name carries a digest of the dump folder, so runs over different dumps
-    never mistake each other's output for their own.
+    The folder name carries a digest of the dump folder and of the library's code, so
+    runs over different dumps, or by another version of the jobs, never mistake each
+    other's output for their own.
     """
     digest = hashlib.sha1(os.path.abspath(dump_dir).encode()).hexdigest()[:16]
-    return work_path(spark, kind, digest)
+    return work_path(spark, kind, f"{digest}-{_code_fingerprint()}")
 
 
 def _clock(as_of: str = DEFAULT_AS_OF):
