@@ -333,6 +333,23 @@ def storage_quota_headroom(catalog: Catalog) -> DataFrame:
         ((limit != -1) & (actual > limit)).alias("over"))
 
 
+def volume_state_mismatch(catalog: Catalog) -> DataFrame:
+    """Live volumes whose status contradicts their attachment, for operators to repair.
+
+    ``in_use_unattached``: the status is in-use (ignoring case) but no server is named;
+    ``available_attached``: the status is available but a server is named. A NULL
+    or empty server id means no server. One pass over the volumes, no shuffle.
+    """
+    vols = live_flag(catalog["cinder_volumes"])
+    status = F.lower(F.coalesce("status", F.lit("")))
+    attached = F.coalesce(F.col("instance_uuid"), F.lit("")) != ""
+    reason = (F.when((status == "in-use") & ~attached, F.lit("in_use_unattached"))
+              .when((status == "available") & attached, F.lit("available_attached")))
+    return (vols.select(F.col("id").alias("volume_id"), "project_id", "status", "instance_uuid",
+                        "size", reason.alias("reason"))
+            .filter(F.col("reason").isNotNull()))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Plain SQL statements of what the block storage reports return, over the dump
 # tables registered as views under their own names. Tests run them in DuckDB.
@@ -453,3 +470,13 @@ SELECT project_id, tenant, quota_limit, recorded_in_use, actual_gb, volumes,
        quota_limit <> -1 AND actual_gb > quota_limit AS over
 FROM g
 """
+
+VOLUME_STATE_MISMATCH_SQL = """
+SELECT id AS volume_id, project_id, status, instance_uuid, size,
+       CASE WHEN lower(coalesce(status, '')) = 'in-use' THEN 'in_use_unattached'
+            ELSE 'available_attached' END AS reason
+FROM cinder_volumes
+WHERE deleted = false
+  AND ((lower(coalesce(status, '')) = 'in-use' AND coalesce(instance_uuid, '') = '')
+       OR (lower(coalesce(status, '')) = 'available' AND coalesce(instance_uuid, '') <> ''))
+"""

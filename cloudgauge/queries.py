@@ -294,6 +294,11 @@ def storage_quota_headroom(spark, dump_dir):
     return cinder.storage_quota_headroom(_catalog(spark, dump_dir))
 
 
+def volume_state_mismatch(spark, dump_dir):
+    """Live volumes whose status contradicts their attachment (stuck in-use or available)."""
+    return cinder.volume_state_mismatch(_catalog(spark, dump_dir))
+
+
 def volume_capacity_by_type(spark, dump_dir):
     """Per volume type and zone: live volumes, provisioned GB, attached and bootable."""
     return cinder.volume_capacity_by_type(_catalog(spark, dump_dir))

@@ -27,6 +27,7 @@ CASES = [
     ("orphan_volume_attachments", q.orphan_volume_attachments, cinder.ORPHAN_VOLUME_ATTACHMENTS_SQL),
     ("cinder_limit_metrics", q.cinder_limit_metrics, cinder.LIMIT_METRICS_SQL),
     ("storage_quota_headroom", q.storage_quota_headroom, cinder.STORAGE_QUOTA_HEADROOM_SQL),
+    ("volume_state_mismatch", q.volume_state_mismatch, cinder.VOLUME_STATE_MISMATCH_SQL),
     ("nova_live_instances", q.nova_live_instances, nova.LIVE_INSTANCES_SQL),
     ("nova_live_compute_nodes", q.nova_live_compute_nodes, nova.LIVE_COMPUTE_NODES_SQL),
     ("nova_server_local_gb", q.nova_server_local_gb, nova.SERVER_LOCAL_GB_SQL),

@@ -23,6 +23,7 @@ PLANNED = [
     "nova_live_instances", "nova_live_compute_nodes", "cinder_quota_limits", "ip_range_sizes",
     "subnet_cidr_check", "volume_capacity_by_type", "subnet_ip_utilization",
     "hypervisor_overcommit", "stale_quota_rows", "storage_quota_headroom", "flavor_size_mismatch",
+    "volume_state_mismatch",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
