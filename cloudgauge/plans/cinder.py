@@ -89,7 +89,9 @@ def limit_metrics(catalog: Catalog) -> MetricSet:
         F.max(F.when((F.col("resource") == "backup_gigabytes") & F.col("w.has_usage"),
                      F.col("w.used"))).alias("bak_used"))
     dim = keystone.dimension(catalog)
-    tenants = rows.select("tenant_id")
+    # Tenants come from the quota rows alone; joining usages would only repeat them.
+    tenants = (live_flag(catalog["cinder_quotas"]).filter(is_gigabyte_resource(F.col("resource")))
+               .select(F.coalesce("project_id", F.lit("")).alias("tenant_id")))
     if dim is not None:
         tenants = tenants.unionByName(dim.select(F.col("id").alias("tenant_id")))
     tenants = tenants.distinct()
@@ -138,8 +140,10 @@ def volume_type_quota_metrics(catalog: Catalog) -> MetricSet:
     array by a scalar subquery and exploded per tenant, so no join without keys is
     planned. For a repeated (project, type) quota row the smallest id wins.
     """
-    rows = quota_usage_rows(catalog).filter(is_gigabyte_resource(F.col("resource")))
-    rows = rows.withColumn("tenant_id", F.coalesce("project_id", F.lit("")))
+    # Usage rows play no part here: limits and tenants come from the quota rows alone.
+    rows = (live_flag(catalog["cinder_quotas"]).filter(is_gigabyte_resource(F.col("resource")))
+            .select(F.col("id").alias("quota_id"), "resource", "hard_limit",
+                    F.coalesce("project_id", F.lit("")).alias("tenant_id")))
     first = (rows.filter(F.col("resource").startswith("gigabytes_"))
              .groupBy("tenant_id", "resource")
              .agg(F.min_by(F.coalesce("hard_limit", F.lit(0)), F.col("quota_id")).alias("limit")))
