@@ -140,12 +140,16 @@ def server_local_gb_metrics(catalog: Catalog) -> MetricSet:
 def server_totals_metrics(catalog: Catalog) -> MetricSet:
     """``total_vms`` and ``availability_zones`` (distinct non-empty zones, exact text)."""
     inst = live_instances(catalog)
-    zones = inst.agg(F.count_distinct(
-        F.when(F.col("availability_zone") != "", F.col("availability_zone"))
-    ).cast("double").alias("value"))
-    return (MetricSet(SUBSYSTEM)
-            .add("total_vms", count_family(inst))
-            .add("availability_zones", zones))
+    # One aggregate over one scan gives both numbers; the distinct count runs as a
+    # two-level aggregate, so a zone holding most servers is no hot spot.
+    totals = inst.agg(
+        F.count(F.lit(1)).cast("double").alias("vms"),
+        F.count_distinct(F.when(F.col("availability_zone") != "", F.col("availability_zone")))
+        .cast("double").alias("zones"))
+    long = totals.select(F.inline(F.array(
+        F.struct(F.lit("total_vms").alias("family"), F.col("vms").alias("value")),
+        F.struct(F.lit("availability_zones").alias("family"), F.col("zones").alias("value")))))
+    return MetricSet(SUBSYSTEM).add_many(long, "family", (), ("total_vms", "availability_zones"))
 
 
 def aggregate_names_by_host(catalog: Catalog) -> DataFrame | None:
