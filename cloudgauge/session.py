@@ -48,8 +48,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the cluster.
 
     The folder comes from ``spark.checkpoint.dir`` (or one already set on the
-    context). Only when neither is set, as in a local test session, a fresh
-    folder is created so that ``DataFrame.checkpoint`` works.
+    context). Only when neither is set and Spark runs in local mode (a test
+    session), a fresh folder is created so that ``DataFrame.checkpoint`` works; on a
+    cluster a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +59,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            # A machine-local folder would not survive the loss of an executor.
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="cloudgauge-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
