@@ -186,3 +186,32 @@ def test_epoch_seconds_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [created.replace(tzinfo=dt.timezone.utc).timestamp()]
+
+
+def test_storage_usage_needs_its_quota_row(spark):
+    cat = _catalog(spark, {
+        "cinder_quotas": [{"id": 1, "deleted": False, "project_id": "p", "resource": "gigabytes",
+                           "hard_limit": 100}],
+        "cinder_quota_usages": [
+            {"id": 1, "deleted": False, "project_id": "p", "resource": "gigabytes", "in_use": 40},
+            {"id": 2, "deleted": False, "project_id": "q", "resource": "gigabytes", "in_use": 70},
+            {"id": 3, "deleted": False, "project_id": "p", "resource": "backup_gigabytes",
+             "in_use": 9}]})
+    got = {(r["metric"], r["tenant_id"]): r["value"] for r in cinder.limit_metrics(cat).wide().collect()}
+    # Usage alone adds no tenant and, without a quota row, reports 0.
+    assert {t for _, t in got} == {"p"}
+    assert got[("limits_volume_used_gb", "p")] == 40
+    assert got[("limits_backup_used_gb", "p")] == 0
+    assert got[("limits_backup_max_gb", "p")] == 1000
+
+
+def test_compute_quotas_need_identity(spark):
+    from cloudgauge.plans.snapshot import subsystem_samples
+
+    cat = _catalog(spark, {"nova_quotas": [{"id": 1, "project_id": "p", "resource": "cores",
+                                            "hard_limit": 4}],
+                           "nova_flavors": []})
+    samples, _ = subsystem_samples(cat, "nova", _clock(), "openstack", 0)
+    metrics = {r["metric"] for r in samples.collect()}
+    assert not any(m.startswith(("openstack_nova_limits_", "openstack_nova_quota_")) for m in metrics)
+    assert "openstack_nova_up" in metrics
