@@ -13,6 +13,7 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,6 +171,9 @@ def read_table(spark: SparkSession, dump_dir: str, spec: TableSpec) -> DataFrame
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise FileNotFoundError(path) from None
         raise ValueError(f"{spec.name}: unreadable dump: {exc}") from None
+    except Py4JJavaError as exc:
+        # The footer could not be read (a damaged or foreign file): refuse the table.
+        raise ValueError(f"{spec.name}: unreadable dump: {str(exc)[:200]}") from None
     problem = schema_mismatch(spec.schema, frame.schema)
     if problem:
         raise ValueError(f"{spec.name}: {problem}")
