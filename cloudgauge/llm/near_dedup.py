@@ -7,8 +7,9 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import blocks, saved
@@ -23,6 +24,12 @@ RARE_SHARE = 0.01
 # Texts are shingled in blocks whose arrays fit a processor's cache.
 SHINGLE_BYTES = 1 << 18
 
+# Texts of a bucket are dealt into blocks of this many.
+BLOCK_ROWS = 1000
+
+# Rounds of comparing each bucket's texts with a few of its own, before blocks are compared.
+LEADING_ROUNDS = 2
+
 
 def _gamma(bits: int) -> np.ndarray:
     """Equally likely values of a Gamma(2, 1) variate, one for each number of ``bits`` bits."""
@@ -114,9 +121,9 @@ class Sampler:
             chosen[better] = picked[better]
         return chosen
 
-    def keys(self, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def keys(self, samples: np.ndarray) -> np.ndarray:
         """One key for each band of samples."""
-        lanes = self.samples(hashes, weights).reshape(self.bands, self.rows)
+        lanes = samples.reshape(self.bands, self.rows)
         key = np.arange(self.bands, dtype=np.uint64)
         for row in range(self.rows):
             key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + lanes[:, row])
@@ -131,34 +138,39 @@ def _features(block: pa.RecordBatch, size: int) -> Iterator[tuple[np.ndarray, np
 
 
 def _signatures(docs: DataFrame, weights: Weights, bands: int, rows: int) -> DataFrame:
-    """``id``, a digest of the shingles, and the band keys of every text."""
+    """``id``, a digest of the shingles, band keys and samples (16 bits each) of every text."""
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler, table = Sampler(bands, rows), weights.table()
         for block in blocks(batches, "text", SHINGLE_BYTES):
-            digests, keys = [], []
+            digests, keys, samples = [], [], []
             for hashes, counts in _features(block, weights.size):
                 digests.append(hashlib.blake2b(hashes.tobytes() + counts.tobytes(), digest_size=16).digest())
-                keys.append(sampler.keys(hashes, counts * table[_term(hashes)]) if len(hashes) else [])
+                lanes = sampler.samples(hashes, counts * table[_term(hashes)])
+                keys.append(sampler.keys(lanes) if len(hashes) else [])
+                samples.append(lanes.astype(np.uint16).tobytes())
             yield pa.RecordBatch.from_pydict({
                 "id": block["id"], "digest": pa.array(digests, pa.binary()),
-                "keys": pa.array(keys, pa.list_(pa.int64()))})
+                "keys": pa.array(keys, pa.list_(pa.int64())), "samples": samples})
+
+    return docs.mapInArrow(sign, "id long, digest binary, keys array<long>, samples binary")
 
-    return docs.mapInArrow(sign, "id long, digest binary, keys array<long>")
+
+def _similarity(a: np.ndarray, a_counts: np.ndarray, b: np.ndarray, b_counts: np.ndarray, table: np.ndarray) -> float:
+    """Weighted Jaccard similarity of two texts' shingles."""
+    _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    shared = np.minimum(a_counts[in_a], b_counts[in_b]) @ table[_term(a[in_a])]
+    return shared / (a_counts @ table[_term(a)] + b_counts @ table[_term(b)] - shared)
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, weights: Weights, similarity: float) -> DataFrame:
-    """The rows of ``pairs`` (``a, b``) whose texts have that weighted Jaccard similarity."""
+    """The rows of ``pairs`` (``a, b``) whose texts are that similar."""
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = weights.table()
         for batch in batches:
             same = []
             for columns in zip(*(batch[name] for name in ("a_hashes", "a_counts", "b_hashes", "b_counts"))):
-                a, a_counts, b, b_counts = (
-                    np.frombuffer(c.as_buffer(), kind) for c, kind in zip(columns, (np.uint64, np.int32) * 2))
-                _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-                shared = np.minimum(a_counts[in_a], b_counts[in_b]) @ table[_term(a[in_a])]
-                union = a_counts @ table[_term(a)] + b_counts @ table[_term(b)] - shared
-                same.append(bool(shared >= similarity * union))
+                features = (np.frombuffer(c.as_buffer(), kind) for c, kind in zip(columns, (np.uint64, np.int32) * 2))
+                same.append(_similarity(*features, table) >= similarity)
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(same, pa.bool_()))
 
     one, other = (texts.select(F.col("id").alias(side), F.col("hashes").alias(f"{side}_hashes"),
@@ -166,6 +178,39 @@ def _alike(pairs: DataFrame, texts: DataFrame, weights: Weights, similarity: flo
     return pairs.join(one, "a").join(other, "b").mapInArrow(compare, "a long, b long")
 
 
+def _links_in_blocks(members: DataFrame, texts: DataFrame, samples: DataFrame, weights: Weights,
+                     similarity: float) -> DataFrame:
+    """Links between different parts of the same bucket (``key, id, part``), enough to join them.
+
+    Buckets are dealt into blocks, and every two blocks of a bucket meet in one group of at
+    most about ``2 * BLOCK_ROWS`` rows. Texts are compared if their samples agree so often
+    that a link is possible (four standard deviations below ``similarity``) and nothing found
+    in the group joins them yet.
+    """
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        table, found = weights.table(), []
+        lanes = np.stack([np.frombuffer(s, np.uint16) for s in rows["samples"]])
+        least = similarity - 4 * np.sqrt(similarity * (1 - similarity) / lanes.shape[1])
+        part = pd.factorize(rows["part"])[0]
+        ids = rows["id"].to_numpy()
+        features = [(np.frombuffer(h, np.uint64), np.frombuffer(c, np.int32))
+                    for h, c in zip(rows["hashes"], rows["counts"])]
+        for n in range(1, len(rows)):
+            agree = (lanes[:n] == lanes[n]).mean(axis=1)
+            for other in np.flatnonzero((agree >= least) & (part[:n] != part[n])):
+                if part[other] != part[n] and _similarity(*features[n], *features[other], table) >= similarity:
+                    found.append((ids[n], ids[other]))
+                    part[part == part[other]] = part[n]
+        return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
+
+    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    dealt = (members.join(sizes, "key").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return (dealt.join(texts, "id").join(samples, "id")
+            .groupBy("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+            .applyInPandas(link, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8,
                     bands: int = 16, rows: int = 4) -> DataFrame:
     """One row per document of ``docs`` (``doc_id, text``) with its class of near duplicates.
@@ -175,10 +220,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8,
     frequency. Classes are the connected components. A pair just at 0.8 is missed with a
     chance of about 1 in 5,000 at 16 bands of 4 samples.
 
-    Texts with equal shingles are one node from the start. Texts that share a band are not
-    compared pair by pair: some lead, and every text of another component is compared with
-    them. That is repeated until the texts that never led are all in one component, so each
-    pair is either linked, joined through others, or was compared.
+    Texts with equal shingles are one node from the start. Texts that share a band are first
+    compared with a few leaders of their bucket, which joins large groups without looking at
+    their pairs. Buckets are done once the texts that never led are all in one component.
+    What is left, mostly texts that share little more than a frequent passage, is compared in
+    blocks by the samples and, where those allow a link, by the shingles.
 
     Returns ``doc_id, class_id`` (smallest ``doc_id`` of the class) and ``class_size``. Texts
     without words (null, empty) are equal to one another. Rows without an id form no class
@@ -187,8 +233,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8,
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     weights = corpus_weights(docs, size)
     signed = saved(_signatures(docs, weights, bands, rows))
-    nodes = saved(signed.groupBy("digest").agg(F.min(F.when(F.col("id").isNotNull(), F.struct("id", "keys"))).alias("n"))
-                  .select("digest", F.col("n.id").alias("node"), F.col("n.keys").alias("keys")))
+    nodes = saved(signed.groupBy("digest").agg(
+        F.min(F.when(F.col("id").isNotNull(), F.struct("id", "keys", "samples"))).alias("n"))
+        .select("digest", F.col("n.id").alias("node"), "n.keys", "n.samples"))
     in_bands = nodes.where("node is not null").select(F.explode("keys").alias("key"), F.col("node").alias("id"))
     shared = in_bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = saved(in_bands.join(shared, "key").withColumn("led", F.lit(False)))
@@ -196,38 +243,48 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8,
                   .dropDuplicates(["id"]).mapInArrow(_shingled(size), "id long, hashes binary, counts binary"))
 
     links, parts = None, None
-    first = [F.min("id")]
-    later = [F.min("id"), F.max("id"), F.min_by("id", F.xxhash64("id")), F.max_by("id", F.xxhash64("id"))]
-    while True:
-        state = members.withColumn("part", F.col("id")) if parts is None else (
-            members.join(parts.withColumnRenamed("node", "id"), "id", "left")
-            .withColumn("part", F.coalesce("component", "id")).drop("component"))
-        leaders = (state.where("not led").groupBy("key")
-                   .agg(F.min("part").alias("low"), F.max("part").alias("high"),
-                        F.array_distinct(F.array(*(first if parts is None else later))).alias("leaders"))
-                   .where("low < high"))
-        state = saved(state.join(leaders.select("key", "leaders"), "key"))
-        if state.isEmpty():
-            break
-        chosen = state.where(F.array_contains("leaders", F.col("id"))).select(
-            "key", F.col("id").alias("leader"), F.col("part").alias("leader_part"))
-        pairs = (state.where("not led").join(chosen, "key").where("part <> leader_part")
-                 .select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct())
-        found = saved(_alike(pairs, texts, weights, similarity))
-        links = found if links is None else links.union(found)
+    leaders = [F.min("id")]
+    for turn in range(LEADING_ROUNDS + 1):
+        open_members = saved(_open_buckets(members, parts, leaders))
+        if turn == LEADING_ROUNDS:
+            samples = nodes.select(F.col("node").alias("id"), "samples")
+            found = saved(_links_in_blocks(open_members.select("key", "id", "part"), texts, samples, weights, similarity))
+        else:
+            chosen = open_members.where(F.array_contains("leaders", F.col("id"))).select(
+                "key", F.col("id").alias("leader"), F.col("part").alias("leader_part"))
+            pairs = (open_members.where("not led").join(chosen, "key").where("part <> leader_part")
+                     .select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct())
+            found = saved(_alike(pairs, texts, weights, similarity))
+        links = found if parts is None else found.union(parts.toDF("a", "b"))
         parts = saved(connected_components(links))
-        members = state.select("key", "id", (F.col("led") | F.array_contains("leaders", F.col("id"))).alias("led"))
+        members = open_members.select("key", "id", (F.col("led") | F.array_contains("leaders", F.col("id"))).alias("led"))
+        leaders = [F.min("id"), F.max("id"), F.min_by("id", F.xxhash64("id")), F.max_by("id", F.xxhash64("id"))]
 
-    classes = nodes.select("digest", F.col("node").alias("class_id"))
-    if parts is not None:
-        classes = (nodes.join(parts, "node", "left")
-                   .select("digest", F.coalesce("component", "node").alias("class_id")))
+    classes = (nodes.join(parts, "node", "left")
+               .select("digest", F.coalesce("component", "node").alias("class_id")))
     labelled = saved(signed.select("id", "digest").join(classes, "digest"))
     sizes = labelled.groupBy(F.col("class_id").alias("of")).agg(F.count("*").alias("class_size"))
     return (labelled.join(sizes, F.col("class_id").eqNullSafe(F.col("of")))
             .select(F.col("id").alias("doc_id"), "class_id", "class_size"))
 
 
+def _open_buckets(members: DataFrame, parts: DataFrame | None, leaders: list[Column]) -> DataFrame:
+    """Rows of ``members`` (``key, id, led``) in buckets where a pair may be neither joined nor compared.
+
+    Adds each row's component and the next ``leaders`` of its bucket.
+    """
+    if parts is None:
+        state = members.withColumn("part", F.col("id"))
+    else:
+        state = (members.join(parts.withColumnRenamed("node", "id"), "id", "left")
+                 .withColumn("part", F.coalesce("component", "id")).drop("component"))
+    still_open = (state.where("not led").groupBy("key")
+                  .agg(F.min("part").alias("low"), F.max("part").alias("high"),
+                       F.array_distinct(F.array(*leaders)).alias("leaders"))
+                  .where("low < high").select("key", "leaders"))
+    return state.join(still_open, "key")
+
+
 def _shingled(size: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text", SHINGLE_BYTES):

@@ -143,9 +143,11 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, curves: in
 
     asked = asked.toDF(*(f"q_{name}" for name in asked.columns))
     best = (asked.groupBy("q_curve", "q_cell", "q_block").cogroup(offered.groupBy("curve", "cell", "block"))
-            .applyInPandas(compare, "query_id long, vec_ids array<long>, scores array<double>")
-            .select("query_id", F.explode(F.arrays_zip("vec_ids", "scores")).alias("hit"))
-            .groupBy("query_id", F.col("hit.vec_ids").alias("vec_id")).agg(F.max("hit.scores").alias("score")))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (best.withColumn("rank", rank).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+            .applyInPandas(compare, "query_id long, vec_ids array<long>, scores array<double>"))
+    # Merged as arrays: one query's best of every cell are few, but there are many queries.
+    hits = F.transform(F.arrays_zip("vec_ids", "scores"),
+                       lambda hit: F.struct((-hit["scores"]).alias("far"), hit["vec_ids"].alias("vec_id")))
+    merged = best.groupBy("query_id").agg(F.flatten(F.collect_list(hits)).alias("hits"))
+    nearest = F.slice(F.array_sort(F.array_distinct("hits")), 1, k)
+    return merged.select("query_id", F.posexplode(nearest).alias("rank", "hit")).select(
+        "query_id", (F.col("rank") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.far")).alias("score"))
