@@ -24,7 +24,7 @@ def canonical_lines(text: Column) -> Column:
     words = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), r"[^\p{L}\p{N}\n]+", " ")
     for spelling, usual in EQUIVALENT_SPELLINGS:
         words = F.replace(words, F.lit(spelling), F.lit(usual))
-    return F.transform(F.split(words, "\n"), F.trim)
+    return F.transform(F.split(words, "\n"), lambda line: F.trim(line))
 
 
 def digest(lines: Column) -> Column:

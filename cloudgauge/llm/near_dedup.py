@@ -27,7 +27,7 @@ SHINGLE_BYTES = 1 << 18
 # Texts of a bucket are dealt into blocks of this many.
 BLOCK_ROWS = 1000
 
-# Rounds of comparing each bucket's texts with a few of its own, before blocks are compared.
+# Rounds of comparing each bucket's texts with one of its own, before blocks are compared.
 LEADING_ROUNDS = 2
 
 
@@ -221,7 +221,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8,
     chance of about 1 in 5,000 at 16 bands of 4 samples.
 
     Texts with equal shingles are one node from the start. Texts that share a band are first
-    compared with a few leaders of their bucket, which joins large groups without looking at
+    compared with one leader of their bucket at a time, which joins large groups without looking at
     their pairs. Buckets are done once the texts that never led are all in one component.
     What is left, mostly texts that share little more than a frequent passage, is compared in
     blocks by the samples and, where those allow a link, by the shingles.
@@ -258,7 +258,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8,
         links = found if parts is None else found.union(parts.toDF("a", "b"))
         parts = saved(connected_components(links))
         members = open_members.select("key", "id", (F.col("led") | F.array_contains("leaders", F.col("id"))).alias("led"))
-        leaders = [F.min("id"), F.max("id"), F.min_by("id", F.xxhash64("id")), F.max_by("id", F.xxhash64("id"))]
+        leaders = [F.max("id")]  # mostly the same text in all bands of a large group
 
     classes = (nodes.join(parts, "node", "left")
                .select("digest", F.coalesce("component", "node").alias("class_id")))

@@ -17,6 +17,7 @@ from __future__ import annotations
 import functools
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -84,27 +85,29 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.slots: dict[str, int] = {}
-        self.ids, self.ends = np.empty(1 << 20, np.uint32), [0]
+        self.ids, self.ends = array("I"), array("q", [0])
 
-    def _store(self, piece: str, ids: list[int]) -> None:
-        start, end = self.ends[-1], self.ends[-1] + len(ids)
-        if end > len(self.ids):
-            self.ids = np.append(self.ids, np.empty(len(self.ids) + len(ids), np.uint32))
-        self.ids[start:end] = ids
+    def _store(self, piece: str, *parts: array) -> None:
+        for part in parts:
+            self.ids.extend(part)
         self.slots[piece] = len(self.ends) - 1
-        self.ends.append(end)
+        self.ends.append(len(self.ids))
+
+    def _kept(self, piece: str) -> array:
+        slot = self.slots[piece]
+        return self.ids[self.ends[slot]:self.ends[slot + 1]]
 
     def _slots_of(self, pieces: list[str]) -> np.ndarray:
         """Where the ids of each piece are kept, after encoding the new ones."""
+        new = [p for p in pieces if p not in self.slots]
         # A full stop or comma after a letter is a token of its own, so the word before it is shared.
-        stems = {p: p[:-1] for p in pieces if p not in self.slots and p[-1:] in (".", ",") and p[-2:-1].isalpha()}
-        new = {stems.get(p, p) for p in pieces} | ({".", ","} if stems else set())
-        new = [p for p in new if p not in self.slots]
-        for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._store(piece, encoded.ids)
+        stems = {p: p[:-1] for p in new if p[-1:] in (".", ",") and p[-2:-1].isalpha()}
+        whole = {stems.get(p, p) for p in new} | ({".", ","} if stems else set())
+        whole = [p for p in whole if p not in self.slots]
+        for piece, encoded in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
+            self._store(piece, array("I", encoded.ids))
         for piece, stem in stems.items():
-            self._store(piece, [i for slot in (self.slots[stem], self.slots[piece[-1]])
-                                for i in self.ids[self.ends[slot]:self.ends[slot + 1]].tolist()])
+            self._store(piece, self._kept(stem), self._kept(piece[-1]))
         return np.fromiter(map(self.slots.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -122,11 +125,11 @@ class WordEncoder:
         slots = self._slots_of([f" {w}" for w in words.dictionary.to_pylist()])[words.indices.to_numpy()]
         leading = split.flatten().take(pa.array(first)).to_pylist()  # the first word has no space before it
         slots[first] = self._slots_of(leading)
-        ends = np.array(self.ends)
+        ends = np.array(self.ends, copy=True)
         lengths = ends[slots + 1] - ends[slots]
         total = np.concatenate([[0], np.cumsum(lengths)])
         at = np.arange(total[-1]) + np.repeat(ends[slots] - total[:-1], lengths)
-        return self.ids[at], np.diff(total[np.append(first, first[-1] + counts[-1])])
+        return np.frombuffer(self.ids, np.uint32)[at], np.diff(total[np.append(first, first[-1] + counts[-1])])
 
 
 @functools.lru_cache(maxsize=1)
