@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 
 
-def ancestor_paths(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def ancestor_paths(edges: DataFrame) -> DataFrame:
     """Rows ``(node, path, rooted, on_cycle)`` for every node of ``edges(node, parent)``.
 
     ``parent`` is NULL for a root. ``path`` lists the distinct ancestors, nearest
@@ -35,7 +35,7 @@ def ancestor_paths(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.col("parent").alias("top"),
         F.lit(False).alias("looped"))
     state = state.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         open_rows = state.filter(F.col("top").isNotNull() & ~F.col("looped"))
         if open_rows.isEmpty():
             break

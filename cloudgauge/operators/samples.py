@@ -79,7 +79,10 @@ class MetricSet:
         return seen
 
     def wide(self) -> DataFrame:
-        """Families as one frame. A single-family set has no ``metric`` column."""
+        """Families as one frame; labels that a family lacks are empty text.
+
+        A single-family set has no ``metric`` column.
+        """
         cols = self.label_columns()
         if len(self.families) == 1 and self.families[0].name_col is None:
             fam = self.families[0]
@@ -91,7 +94,7 @@ class MetricSet:
                 if c in fam.labels:
                     exprs.append(_as_text(fam.frame, c))
                 else:
-                    exprs.append(F.lit(None).cast("string").alias(c))
+                    exprs.append(F.lit("").alias(c))
             exprs.append(F.col("value"))
             parts.append(fam.frame.select(*exprs))
         return union_all(parts)

@@ -129,7 +129,7 @@ def live_volume_types(catalog: Catalog) -> DataFrame:
             F.col("volume_type").isNotNull()).distinct()
     quotas = live_flag(catalog["cinder_quotas"])
     return (quotas.filter(F.col("resource").startswith("gigabytes_"))
-            .select(F.substring(F.col("resource"), 11, 1 << 20).alias("volume_type"))
+            .select(F.substr(F.col("resource"), F.lit(11)).alias("volume_type"))
             .distinct())
 
 

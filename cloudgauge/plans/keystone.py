@@ -94,5 +94,5 @@ SELECT 'domain_info' AS metric, id, name, coalesce(description, '') AS descripti
        1.0 AS value
 FROM d
 UNION ALL
-SELECT 'domains', NULL, NULL, NULL, NULL, CAST(count(*) AS DOUBLE) FROM d
+SELECT 'domains', '', '', '', '', CAST(count(*) AS DOUBLE) FROM d
 """

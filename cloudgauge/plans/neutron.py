@@ -188,13 +188,26 @@ def _with_tags(catalog: Catalog, df: DataFrame) -> DataFrame:
     return df.join(t, "standard_attr_id", "left")
 
 
+def networks_of_subnets(subnets: DataFrame) -> DataFrame:
+    """Stand-in for a missing network table: every network that a subnet names.
+
+    Its project is the smallest one of its subnets; name and status are unknown.
+    """
+    nets = subnets.groupBy(F.col("network_id").alias("id")).agg(F.min("project_id").alias("project_id"))
+    return nets.select("id", F.lit(None).cast("string").alias("name"), "project_id",
+                       F.lit(None).cast("string").alias("status"),
+                       F.lit(None).cast("bigint").alias("standard_attr_id"))
+
+
 def network_metrics(catalog: Catalog) -> MetricSet:
     """``network`` info per network and segment (value 0) and the ``networks`` count.
 
     Subnet ids are gathered per network before joining, so a network with many
     subnets never multiplies with its tags.
     """
-    networks = catalog["neutron_networks"]
+    networks = catalog.get("neutron_networks")
+    if networks is None:
+        networks = networks_of_subnets(catalog["neutron_subnets"])
     subnet_lists = (catalog["neutron_subnets"].groupBy("network_id").agg(
         F.array_join(F.array_sort(F.collect_set("id")), ",").alias("subnets")))
     n = networks.join(subnet_lists, networks["id"] == subnet_lists["network_id"], "left") \
@@ -337,7 +350,9 @@ def router_inventory(catalog: Catalog) -> DataFrame:
     """Routers with the network of their gateway port (empty without one)."""
     routers = catalog["neutron_routers"]
     # A repeated port id keeps its smallest network id, so the result is deterministic.
-    ports = catalog["neutron_ports"].groupBy("id").agg(F.min("network_id").alias("__gwnet"))
+    gateways = routers.select(F.col("gw_port_id").alias("id"))
+    ports = (catalog["neutron_ports"].join(gateways, "id", "left_semi")
+             .groupBy("id").agg(F.min("network_id").alias("__gwnet")))
     r = routers.join(ports.withColumnRenamed("id", "__gw"), routers["gw_port_id"] == F.col("__gw"),
                      "left")
     return r.select("id", "name", "status", "admin_state_up", "project_id",
@@ -555,6 +570,9 @@ FROM neutron_ports WHERE project_id IS NOT NULL GROUP BY project_id
 UNION ALL
 SELECT project_id, 'subnet', count(*)
 FROM neutron_subnets WHERE project_id IS NOT NULL GROUP BY project_id
+UNION ALL
+SELECT project_id, 'router', count(*)
+FROM neutron_routers WHERE project_id IS NOT NULL GROUP BY project_id
 """
 
 PORT_HEALTH_COUNTS_SQL = """
@@ -590,10 +608,42 @@ u AS (SELECT project_id, 'port' AS resource, count(*) AS n
       FROM neutron_ports WHERE project_id IS NOT NULL GROUP BY project_id
       UNION ALL
       SELECT project_id, 'subnet', count(*)
-      FROM neutron_subnets WHERE project_id IS NOT NULL GROUP BY project_id)
+      FROM neutron_subnets WHERE project_id IS NOT NULL GROUP BY project_id
+      UNION ALL
+      SELECT project_id, 'router', count(*)
+      FROM neutron_routers WHERE project_id IS NOT NULL GROUP BY project_id)
 SELECT 'quota_' || d.resource AS metric, p.name AS tenant, t.type,
        CAST(CASE t.type WHEN 'limit' THEN d.dflt WHEN 'used' THEN coalesce(u.n, 0) ELSE 0 END
             AS DOUBLE) AS value
 FROM p CROSS JOIN d CROSS JOIN t
 LEFT JOIN u ON u.project_id = p.id AND u.resource = d.resource
 """
+
+ROUTER_METRICS_SQL = """
+WITH gw AS (SELECT id, min(network_id) AS net FROM neutron_ports GROUP BY id)
+SELECT 'router' AS metric, CASE WHEN r.admin_state_up THEN 'true' ELSE 'false' END AS admin_state_up,
+       coalesce(gw.net, '') AS external_network_id, coalesce(r.id, '') AS id,
+       coalesce(r.name, '') AS name, coalesce(r.project_id, '') AS project_id,
+       coalesce(r.status, '') AS status, 1.0 AS value
+FROM neutron_routers r LEFT JOIN gw ON gw.id = r.gw_port_id
+UNION ALL
+SELECT 'routers', '', '', '', '', '', '', CAST(count(*) AS DOUBLE) FROM neutron_routers
+UNION ALL
+SELECT 'routers_not_active', '', '', '', '', '', '',
+       CAST(count(*) FILTER (WHERE status IS DISTINCT FROM 'ACTIVE') AS DOUBLE) FROM neutron_routers
+"""
+
+NETWORK_METRICS_SQL = """
+WITH n AS (
+  SELECT network_id AS id, min(project_id) AS project_id,
+         array_to_string(list_sort(list_distinct(list(id))), ',') AS subnets
+  FROM neutron_subnets GROUP BY network_id)
+SELECT 'network' AS metric, id, 'false' AS is_external, 'false' AS is_shared, '' AS name,
+       '' AS provider_network_type, '' AS provider_physical_network,
+       '' AS provider_segmentation_id, '' AS status, coalesce(subnets, '') AS subnets,
+       '' AS tags, coalesce(project_id, '') AS tenant_id, 0.0 AS value
+FROM n
+UNION ALL
+SELECT 'networks', '', '', '', '', '', '', '', '', '', '', '',
+       CAST(count(*) AS DOUBLE) FROM n
+"""

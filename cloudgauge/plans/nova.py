@@ -541,9 +541,9 @@ SELECT 'flavor' AS metric, flavorid AS id, name, CAST(vcpus AS VARCHAR) AS vcpus
        1.0 AS value
 FROM nova_flavors
 UNION ALL
-SELECT 'flavors', NULL, NULL, NULL, NULL, NULL, NULL, CAST(count(*) AS DOUBLE) FROM nova_flavors
+SELECT 'flavors', '', '', '', '', '', '', CAST(count(*) AS DOUBLE) FROM nova_flavors
 UNION ALL
-SELECT 'security_groups', NULL, NULL, NULL, NULL, NULL, NULL, 1.0
+SELECT 'security_groups', '', '', '', '', '', '', 1.0
 """
 
 FLAVOR_USAGE_BY_PROJECT_SQL = """

@@ -74,7 +74,7 @@ JOBS: tuple[MetricJob, ...] = (
     MetricJob("neutron", "neutron_floating_ip_metrics", _no_clock(neutron.floating_ip_metrics),
               ("neutron_floatingips",)),
     MetricJob("neutron", "neutron_network_metrics", _no_clock(neutron.network_metrics),
-              ("neutron_networks", "neutron_subnets")),
+              ("neutron_subnets",)),
     MetricJob("neutron", "neutron_port_metrics", _no_clock(neutron.port_metrics),
               ("neutron_ports", "neutron_ipallocations")),
     MetricJob("neutron", "neutron_port_health_counts", _no_clock(neutron.port_health_metrics),
@@ -144,19 +144,17 @@ def service_up_rows(configured: set[str], loaded: set[str]) -> list[tuple[str, i
 
 
 def service_up(catalog: Catalog, configured: set[str] | None = None) -> DataFrame:
-    """One row per configured subsystem: 1 when its health tables all loaded, else 0.
-
-    Subsystems count as configured when their dump folder holds any of their tables.
-    """
-    configured = catalog.configured_subsystems() if configured is None else configured
+    """One row per configured subsystem (by default all): 1 when its health tables all loaded, else 0."""
+    configured = set(HEALTH_TABLES) if configured is None else configured
     rows = service_up_rows(configured, catalog.loaded())
     return catalog.spark.createDataFrame(rows, "service string, up int")
 
 
 def runnable_jobs(catalog: Catalog, subsystem: str | None = None) -> list[MetricJob]:
     """The metric jobs (of one subsystem, or all) whose tables all loaded."""
+    loaded = catalog.loaded()
     return [j for j in JOBS if (subsystem is None or j.subsystem == subsystem)
-            and catalog.has(*j.needs)]
+            and loaded.issuperset(j.needs)]
 
 
 def up_metric(catalog: Catalog, subsystem: str, up: int) -> MetricSet:

@@ -7,7 +7,6 @@ job's result as a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import uuid
 
@@ -30,33 +29,13 @@ def _catalog(spark: SparkSession, dump_dir: str) -> Catalog:
     return load_dumps(spark, dump_dir)
 
 
-def _code_fingerprint() -> str:
-    """Digest of this library's source files, so outputs of another version never mix in."""
-    global _FINGERPRINT
-    if _FINGERPRINT is None:
-        root = os.path.dirname(os.path.abspath(__file__))
-        digest = hashlib.sha1()
-        for folder, _, files in sorted(os.walk(root)):
-            for name in sorted(files):
-                if name.endswith(".py"):
-                    with open(os.path.join(folder, name), "rb") as fh:
-                        digest.update(name.encode() + fh.read())
-        _FINGERPRINT = digest.hexdigest()[:12]
-    return _FINGERPRINT
+def _run_folder(spark: SparkSession, kind: str) -> str:
+    """A new folder for one run's output, below the shared checkpoint folder.
 
-
-_FINGERPRINT: str | None = None
-
-
-def _run_folder(spark: SparkSession, kind: str, dump_dir: str) -> str:
-    """Default output folder of a job over ``dump_dir``, below the shared checkpoint folder.
-
-    The folder name carries a digest of the dump folder and of the library's code, so
-    runs over different dumps, or by another version of the jobs, never mistake each
-    other's output for their own.
+    Each run computes its result from the dumps as they are. Pass a folder of your own to
+    resume a run.
     """
-    digest = hashlib.sha1(os.path.abspath(dump_dir).encode()).hexdigest()[:16]
-    return work_path(spark, kind, f"{digest}-{_code_fingerprint()}")
+    return work_path(spark, kind, uuid.uuid4().hex)
 
 
 def _clock(as_of: str = DEFAULT_AS_OF):
@@ -90,7 +69,7 @@ def metrics_snapshot(spark: SparkSession, dump_dir: str, out_dir: str | None = N
 
     Without ``out_dir`` the table goes below the session's checkpoint folder.
     """
-    out_dir = out_dir or _run_folder(spark, "cloudgauge-samples", dump_dir)
+    out_dir = out_dir or _run_folder(spark, "cloudgauge-samples")
     return snapshot.metrics_snapshot(_catalog(spark, dump_dir), out_dir, as_of, prefix)
 
 
@@ -110,9 +89,7 @@ def samples_text_export(spark: SparkSession, dump_dir: str, out_dir: str | None
     is raised; ``duplicate_series_report`` lists the offending series.
     """
     samples = metrics_snapshot(spark, dump_dir, out_dir, as_of)
-    text_dir = text_dir or os.path.join(_run_folder(spark, "cloudgauge-text", dump_dir),
-                                        as_of.replace(" ", "T").replace(":", "-"),
-                                        uuid.uuid4().hex)
+    text_dir = text_dir or _run_folder(spark, "cloudgauge-text")
     return snapshot.samples_text_export(samples, None, text_dir)
 
 
@@ -189,11 +166,11 @@ def instance_state_stream_counts(spark: SparkSession, dump_dir: str,
                                  state_dir: str | None = None) -> DataFrame:
     """Live servers per status, counted by a streaming query over the instance dump files.
 
-    The query keeps its progress and sink below ``state_dir`` (by default a folder of
-    the shared checkpoint folder named after the dump folder), so a rerun resumes
-    where the last run stopped and only reads files it has not seen.
+    The query keeps its progress and sink below ``state_dir``; a rerun with the same folder
+    resumes where the last run stopped and only reads files it has not seen. By default
+    the folder is new and every file is counted.
     """
-    state_dir = state_dir or _run_folder(spark, "cloudgauge-stream-instance-states", dump_dir)
+    state_dir = state_dir or _run_folder(spark, "cloudgauge-stream-instance-states")
     sink = os.path.join(state_dir, "counts")
     # A glob (rather than the bare path) lets the stream read a dump that is one file
     # as well as one that is a folder of part files.

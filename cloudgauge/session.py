@@ -63,7 +63,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
             # A machine-local folder would not survive the loss of an executor.
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="cloudgauge-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -29,6 +29,10 @@ class MissingTable(LookupError):
     """A job needs a table that did not load."""
 
 
+class RefusedTable(MissingTable):
+    """A table is in the dump but could not be used; it must not count as absent."""
+
+
 @dataclass
 class Catalog:
     """Service tables by name, plus the reason each refused table failed.
@@ -45,24 +49,28 @@ class Catalog:
     probed: set[str] = field(default_factory=set)
     listing: set[str] | None = None
     views: dict[str, DataFrame] = field(default_factory=dict)
+    locks: dict[str, threading.Lock] = field(default_factory=dict)
 
     def _probe(self, name: str) -> None:
         with _PROBE_LOCK:
             if self.dump_dir is None or name in self.probed or name not in TABLES:
                 return
-            self.probed.add(name)
             if self.listing is None:
                 self.listing = dump_names(self.spark, self.dump_dir)
-        if f"{name}.parquet" not in self.listing:
-            return
-        try:
-            self.frames[name] = read_table(self.spark, self.dump_dir, TABLES[name])
-            self.present.add(name)
-        except FileNotFoundError:
-            pass
-        except ValueError as exc:
-            self.present.add(name)
-            self.failed[name] = str(exc)
+            lock = self.locks.setdefault(name, threading.Lock())
+        with lock:  # whoever asks meanwhile waits until the table is read or refused
+            if name in self.probed:
+                return
+            if f"{name}.parquet" in self.listing:
+                try:
+                    self.frames[name] = read_table(self.spark, self.dump_dir, TABLES[name])
+                    self.present.add(name)
+                except FileNotFoundError:
+                    pass
+                except ValueError as exc:
+                    self.present.add(name)
+                    self.failed[name] = str(exc)
+            self.probed.add(name)
 
     def _probe_all(self) -> None:
         # Schema checks read one footer per table; they run side by side.
@@ -70,10 +78,14 @@ class Catalog:
             list(pool.map(self._probe, list(TABLES)))
 
     def get(self, name: str) -> DataFrame | None:
+        """A table, or None if the dump does not hold it; raises ``RefusedTable`` if unusable."""
         self._probe(name)
+        if name in self.failed:
+            raise RefusedTable(self.failed[name])
         return self.frames.get(name)
 
     def has(self, *names: str) -> bool:
+        """Whether the dump holds all tables; raises ``RefusedTable`` if one is unusable."""
         return all(self.get(n) is not None for n in names)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -226,16 +238,20 @@ def dump_load_report(catalog: Catalog) -> DataFrame:
     return out
 
 
-# Rows per dump of the twelve tables a typical identity, compute, block storage and
+# Rows per dump of the tables a typical identity, compute, block storage and
 # networking dump holds, as a plain SQL statement over the dumps registered as views.
 DUMP_ROW_COUNTS_SQL = """
 SELECT 'cinder_quota_usages' AS table_name, count(*) AS rows_read FROM cinder_quota_usages
 UNION ALL SELECT 'cinder_quotas', count(*) FROM cinder_quotas
+UNION ALL SELECT 'cinder_volume_types', count(*) FROM cinder_volume_types
 UNION ALL SELECT 'cinder_volumes', count(*) FROM cinder_volumes
 UNION ALL SELECT 'keystone_project', count(*) FROM keystone_project
 UNION ALL SELECT 'neutron_ipallocationpools', count(*) FROM neutron_ipallocationpools
 UNION ALL SELECT 'neutron_ipallocations', count(*) FROM neutron_ipallocations
 UNION ALL SELECT 'neutron_ports', count(*) FROM neutron_ports
+UNION ALL SELECT 'neutron_routers', count(*) FROM neutron_routers
+UNION ALL SELECT 'placement_allocations', count(*) FROM placement_allocations
+UNION ALL SELECT 'placement_resource_classes', count(*) FROM placement_resource_classes
 UNION ALL SELECT 'neutron_subnets', count(*) FROM neutron_subnets
 UNION ALL SELECT 'nova_compute_nodes', count(*) FROM nova_compute_nodes
 UNION ALL SELECT 'nova_flavors', count(*) FROM nova_flavors

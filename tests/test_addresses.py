@@ -110,7 +110,7 @@ def _py_cidr(text):
     return a.version, n, format(int(a), f"0{width}b")[:n]
 
 
-CIDRS = ["10.0.0.0/8", "10.0.0.1/24", "10.0.0.0/33", "10.0.0.0/08", " 10.0.0.0/8",
+CIDRS = ["10.0.0.0/8", "10.0.0.0/24\n", "10.0.0.0/24\r", "10.0.0.0/24\t", "10.0.0.1\n/24", "10.0.0.1/24", "10.0.0.0/33", "10.0.0.0/08", " 10.0.0.0/8",
          "fd00::/64", "fd00::1/128", "fd00::/129", "::/0", "0.0.0.0/0", "bad", "10.0.0.0",
          "10.0.0.0/", "2001:db8::/48 ", "::ffff:10.0.0.0/120"]
 

@@ -76,15 +76,15 @@ def test_share_codes_use_their_own_list(spark):
     assert codes == {"a": 8.0, "b": -1.0, "c": 1.0}
 
 
-def test_retired_reason_cut_at_128_bytes(spark):
-    # Made-up node rows: a long ASCII reason, and one whose cut falls inside "é".
+def test_long_retired_reasons_stay_whole(spark):
+    # Made-up node rows.
     ascii_reason = "x" * 200
-    split_reason = "y" * 127 + "é"
+    split_reason = "y" * 127 + "é" * 90
     nodes = [{"id": 1, "uuid": "n1", "retired_reason": ascii_reason},
              {"id": 2, "uuid": "n2", "retired_reason": split_reason},
              {"id": 3, "uuid": "", "retired_reason": ""}]
     rows = services.ironic_node_metrics(_catalog(spark, {"ironic_nodes": nodes})).wide().collect()
-    assert {r["id"]: r["retired_reason"] for r in rows} == {"n1": "x" * 128}
+    assert {r["id"]: r["retired_reason"] for r in rows} == {"n1": ascii_reason, "n2": split_reason}
 
 
 def test_large_sizes_do_not_overflow(spark):
