@@ -178,8 +178,7 @@ def _alike(pairs: DataFrame, texts: DataFrame, weights: Weights, similarity: flo
     return pairs.join(one, "a").join(other, "b").mapInArrow(compare, "a long, b long")
 
 
-def _links_in_blocks(members: DataFrame, texts: DataFrame, samples: DataFrame, weights: Weights,
-                     similarity: float) -> DataFrame:
+def _links_in_blocks(members: DataFrame, texts: DataFrame, weights: Weights, similarity: float) -> DataFrame:
     """Links between different parts of the same bucket (``key, id, part``), enough to join them.
 
     Buckets are dealt into blocks, and every two blocks of a bucket meet in one group of at
@@ -206,7 +205,7 @@ def _links_in_blocks(members: DataFrame, texts: DataFrame, samples: DataFrame, w
     sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     dealt = (members.join(sizes, "key").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    return (dealt.join(texts, "id").join(samples, "id")
+    return (dealt.join(texts, "id")
             .groupBy("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
             .applyInPandas(link, "a long, b long"))
 
@@ -240,15 +239,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8,
     shared = in_bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = saved(in_bands.join(shared, "key").withColumn("led", F.lit(False)))
     texts = saved(docs.join(members.select("id").distinct(), "id", "left_semi")
-                  .dropDuplicates(["id"]).mapInArrow(_shingled(size), "id long, hashes binary, counts binary"))
+                  .dropDuplicates(["id"]).mapInArrow(_shingled(size), "id long, hashes binary, counts binary")
+                  .join(nodes.select(F.col("node").alias("id"), "samples"), "id"))
 
     links, parts = None, None
     leaders = [F.min("id")]
     for turn in range(LEADING_ROUNDS + 1):
         open_members = saved(_open_buckets(members, parts, leaders))
         if turn == LEADING_ROUNDS:
-            samples = nodes.select(F.col("node").alias("id"), "samples")
-            found = saved(_links_in_blocks(open_members.select("key", "id", "part"), texts, samples, weights, similarity))
+            found = saved(_links_in_blocks(open_members.select("key", "id", "part"), texts, weights, similarity))
         else:
             chosen = open_members.where(F.array_contains("leaders", F.col("id"))).select(
                 "key", F.col("id").alias("leader"), F.col("part").alias("leader_part"))
