@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import blocks, saved
@@ -27,9 +27,6 @@ SHINGLE_BYTES = 1 << 18
 # Texts of a bucket are dealt into blocks of this many.
 BLOCK_ROWS = 1000
 
-# Rounds of comparing each bucket's texts with one of its own, before blocks are compared.
-LEADING_ROUNDS = 2
-
 
 def _gamma(bits: int) -> np.ndarray:
     """Equally likely values of a Gamma(2, 1) variate, one for each number of ``bits`` bits."""
@@ -182,21 +179,24 @@ def _links_in_blocks(members: DataFrame, texts: DataFrame, weights: Weights, sim
     """Links between different parts of the same bucket (``key, id, part``), enough to join them.
 
     Buckets are dealt into blocks, and every two blocks of a bucket meet in one group of at
-    most about ``2 * BLOCK_ROWS`` rows. Texts are compared if their samples agree so often
-    that a link is possible (four standard deviations below ``similarity``) and nothing found
-    in the group joins them yet.
+    most about ``2 * BLOCK_ROWS`` rows. Texts are compared in the first bucket they share, if
+    their samples agree so often that a link is possible (four standard deviations below
+    ``similarity``) and nothing found in the group joins them yet.
     """
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         table, found = weights.table(), []
         lanes = np.stack([np.frombuffer(s, np.uint16) for s in rows["samples"]])
         least = similarity - 4 * np.sqrt(similarity * (1 - similarity) / lanes.shape[1])
+        keys, bucket = np.stack(rows["keys"]), rows["key"].iloc[0]
         part = pd.factorize(rows["part"])[0]
         ids = rows["id"].to_numpy()
         features = [(np.frombuffer(h, np.uint64), np.frombuffer(c, np.int32))
                     for h, c in zip(rows["hashes"], rows["counts"])]
         for n in range(1, len(rows)):
-            agree = (lanes[:n] == lanes[n]).mean(axis=1)
-            for other in np.flatnonzero((agree >= least) & (part[:n] != part[n])):
+            apart = np.flatnonzero(part[:n] != part[n])
+            first = (keys[apart] == keys[n]).argmax(axis=1)
+            apart = apart[keys[n, first] == bucket]
+            for other in apart[(lanes[apart] == lanes[n]).mean(axis=1) >= least]:
                 if part[other] != part[n] and _similarity(*features[n], *features[other], table) >= similarity:
                     found.append((ids[n], ids[other]))
                     part[part == part[other]] = part[n]
@@ -220,10 +220,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8,
     chance of about 1 in 5,000 at 16 bands of 4 samples.
 
     Texts with equal shingles are one node from the start. Texts that share a band are first
-    compared with one leader of their bucket at a time, which joins large groups without looking at
-    their pairs. Buckets are done once the texts that never led are all in one component.
-    What is left, mostly texts that share little more than a frequent passage, is compared in
-    blocks by the samples and, where those allow a link, by the shingles.
+    compared with the leader of their bucket, which joins large groups without looking at their
+    pairs. A bucket is done if its other texts are then all in one component. What is left,
+    mostly texts that share little more than a frequent passage, is compared in blocks by the
+    samples and, where those allow a link, by the shingles.
 
     Returns ``doc_id, class_id`` (smallest ``doc_id`` of the class) and ``class_size``. Texts
     without words (null, empty) are equal to one another. Rows without an id form no class
@@ -236,28 +236,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8,
         F.min(F.when(F.col("id").isNotNull(), F.struct("id", "keys", "samples"))).alias("n"))
         .select("digest", F.col("n.id").alias("node"), "n.keys", "n.samples"))
     in_bands = nodes.where("node is not null").select(F.explode("keys").alias("key"), F.col("node").alias("id"))
-    shared = in_bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = saved(in_bands.join(shared, "key").withColumn("led", F.lit(False)))
+    shared = in_bands.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("leader")).where("n > 1")
+    members = saved(in_bands.join(shared, "key").select("key", "id", "leader"))
     texts = saved(docs.join(members.select("id").distinct(), "id", "left_semi")
                   .dropDuplicates(["id"]).mapInArrow(_shingled(size), "id long, hashes binary, counts binary")
-                  .join(nodes.select(F.col("node").alias("id"), "samples"), "id"))
-
-    links, parts = None, None
-    leaders = [F.min("id")]
-    for turn in range(LEADING_ROUNDS + 1):
-        open_members = saved(_open_buckets(members, parts, leaders))
-        if turn == LEADING_ROUNDS:
-            found = saved(_links_in_blocks(open_members.select("key", "id", "part"), texts, weights, similarity))
-        else:
-            chosen = open_members.where(F.array_contains("leaders", F.col("id"))).select(
-                "key", F.col("id").alias("leader"), F.col("part").alias("leader_part"))
-            pairs = (open_members.where("not led").join(chosen, "key").where("part <> leader_part")
-                     .select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct())
-            found = saved(_alike(pairs, texts, weights, similarity))
-        links = found if parts is None else found.union(parts.toDF("a", "b"))
-        parts = saved(connected_components(links))
-        members = open_members.select("key", "id", (F.col("led") | F.array_contains("leaders", F.col("id"))).alias("led"))
-        leaders = [F.max("id")]  # mostly the same text in all bands of a large group
+                  .join(nodes.select(F.col("node").alias("id"), "keys", "samples"), "id"))
+
+    followers = members.where("id <> leader")
+    led = _alike(followers.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(),
+                 texts, weights, similarity)
+    parts = saved(connected_components(led))
+    left = saved(_open_buckets(followers.select("key", "id"), parts))
+    links = _links_in_blocks(left, texts, weights, similarity)
+    parts = saved(connected_components(links.union(parts)))
 
     classes = (nodes.join(parts, "node", "left")
                .select("digest", F.coalesce("component", "node").alias("class_id")))
@@ -267,21 +258,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8,
             .select(F.col("id").alias("doc_id"), "class_id", "class_size"))
 
 
-def _open_buckets(members: DataFrame, parts: DataFrame | None, leaders: list[Column]) -> DataFrame:
-    """Rows of ``members`` (``key, id, led``) in buckets where a pair may be neither joined nor compared.
-
-    Adds each row's component and the next ``leaders`` of its bucket.
-    """
-    if parts is None:
-        state = members.withColumn("part", F.col("id"))
-    else:
-        state = (members.join(parts.withColumnRenamed("node", "id"), "id", "left")
-                 .withColumn("part", F.coalesce("component", "id")).drop("component"))
-    still_open = (state.where("not led").groupBy("key")
-                  .agg(F.min("part").alias("low"), F.max("part").alias("high"),
-                       F.array_distinct(F.array(*leaders)).alias("leaders"))
-                  .where("low < high").select("key", "leaders"))
-    return state.join(still_open, "key")
+def _open_buckets(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Rows of ``members`` (``key, id``) in buckets that hold several components, with each row's ``part``."""
+    state = (members.join(parts.withColumnRenamed("node", "id"), "id", "left")
+             .select("key", "id", F.coalesce("component", "id").alias("part")))
+    still_open = state.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return state.join(still_open.select("key"), "key")
 
 
 def _shingled(size: int):

@@ -41,13 +41,13 @@ def test_finds_edited_copies_and_leaves_others(spark):
 
 
 def test_left_over_buckets_are_compared_in_blocks(spark, monkeypatch):
-    """Without leading rounds every link comes from the blocks."""
-    monkeypatch.setattr(near_dedup, "LEADING_ROUNDS", 0)
+    """Where no leader is like the texts of its bucket, every link comes from the blocks."""
+    monkeypatch.setattr(near_dedup, "_alike", lambda pairs, *_: pairs.where("false"))
     monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 3)
     words = [f"w{n}" for n in range(300)]
     rows = [(n, " ".join(words[:n * 7] + [f"edit{n}"] + words[n * 7 + 1:]), "") for n in range(20)]
     found = near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
-    assert {(r.class_id, r.class_size) for r in found} == {(0, 20)}
+    assert {(r.class_id, r.class_size) for r in found} == {(0, 1), (1, 19)}
 
 
 @pytest.mark.parametrize("rows, classes", [
