@@ -34,6 +34,10 @@ BLOCK_TEXT_BYTES = 4 << 20
 # Words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
 
+# New words that go through the tokenizer as one text.
+JOINED_WORDS = 2000
+
+_SPACED_WORD = re.compile(r" \S+")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _WIDE_SPACE = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]{2}"
 
@@ -81,33 +85,38 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.starts_word[[n for token, n in vocabulary.items() if token[0] == "\u0120"]] = True  # a space
         self._forget()
 
     def _forget(self) -> None:
         self.slots: dict[str, int] = {}
         self.ids, self.ends = array("I"), array("q", [0])
 
-    def _store(self, piece: str, *parts: array) -> None:
-        for part in parts:
-            self.ids.extend(part)
-        self.slots[piece] = len(self.ends) - 1
-        self.ends.append(len(self.ids))
-
-    def _kept(self, piece: str) -> array:
-        slot = self.slots[piece]
-        return self.ids[self.ends[slot]:self.ends[slot + 1]]
+    def _store(self, pieces: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        """Keep the ids of new ``pieces``, given one after the other with where each piece ends."""
+        self.slots.update(zip(pieces, range(len(self.ends) - 1, len(self.ends) - 1 + len(pieces))))
+        self.ends.frombytes((ends + len(self.ids)).astype(np.int64).tobytes())
+        self.ids.frombytes(ids.astype(np.uint32).tobytes())
 
     def _slots_of(self, pieces: list[str]) -> np.ndarray:
-        """Where the ids of each piece are kept, after encoding the new ones."""
-        new = [p for p in pieces if p not in self.slots]
-        # A full stop or comma after a letter is a token of its own, so the word before it is shared.
-        stems = {p: p[:-1] for p in new if p[-1:] in (".", ",") and p[-2:-1].isalpha()}
-        whole = {stems.get(p, p) for p in new} | ({".", ","} if stems else set())
-        whole = [p for p in whole if p not in self.slots]
-        for piece, encoded in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
-            self._store(piece, array("I", encoded.ids))
-        for piece, stem in stems.items():
-            self._store(piece, self._kept(stem), self._kept(piece[-1]))
+        """Where the ids of each piece are kept, after encoding the new ones.
+
+        New words with a space before them are encoded many at a time: only the first token of
+        each starts with a space, which tells them apart.
+        """
+        new = list(dict.fromkeys(p for p in pieces if p not in self.slots))
+        words = [p for p in new if _SPACED_WORD.fullmatch(p)]
+        joined = ["".join(words[n:n + JOINED_WORDS]) for n in range(0, len(words), JOINED_WORDS)]
+        if words:
+            ids = np.concatenate([e.ids for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+            begins = np.flatnonzero(self.starts_word[ids])
+            if len(begins) == len(words):  # else the vocabulary joins words, and each is encoded alone
+                self._store(words, ids, np.append(begins[1:], len(ids)))
+        if others := [p for p in new if p not in self.slots]:
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+            self._store(others, np.array([n for ids in encoded for n in ids]), np.cumsum([len(ids) for ids in encoded]))
         return np.fromiter(map(self.slots.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
