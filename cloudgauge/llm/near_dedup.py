@@ -135,16 +135,23 @@ def _features(block: pa.RecordBatch, size: int) -> Iterator[tuple[np.ndarray, np
 
 
 def _signatures(docs: DataFrame, weights: Weights, bands: int, rows: int) -> DataFrame:
-    """``id``, a digest of the shingles, band keys and samples (16 bits each) of every text."""
+    """``id``, a digest of the shingles, band keys and samples (16 bits each) of every text.
+
+    Keys and samples by weight come first. Those of the plain set of shingles follow if any
+    shingle has a weight other than 1; else they are the same.
+    """
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler, table = Sampler(bands, rows), weights.table()
         for block in blocks(batches, "text", SHINGLE_BYTES):
             digests, keys, samples = [], [], []
             for hashes, counts in _features(block, weights.size):
                 digests.append(hashlib.blake2b(hashes.tobytes() + counts.tobytes(), digest_size=16).digest())
-                lanes = sampler.samples(hashes, counts * table[_term(hashes)])
-                keys.append(sampler.keys(lanes) if len(hashes) else [])
-                samples.append(lanes.astype(np.uint16).tobytes())
+                weight = counts * table[_term(hashes)]
+                drawn = [sampler.samples(hashes, weight)]
+                if (weight != 1).any():
+                    drawn.append(sampler.samples(hashes, np.ones_like(weight)))
+                keys.append(np.concatenate([sampler.keys(lanes) for lanes in drawn]) if len(hashes) else [])
+                samples.append(np.concatenate(drawn).astype(np.uint16).tobytes())
             yield pa.RecordBatch.from_pydict({
                 "id": block["id"], "digest": pa.array(digests, pa.binary()),
                 "keys": pa.array(keys, pa.list_(pa.int64())), "samples": samples})
@@ -152,11 +159,21 @@ def _signatures(docs: DataFrame, weights: Weights, bands: int, rows: int) -> Dat
     return docs.mapInArrow(sign, "id long, digest binary, keys array<long>, samples binary")
 
 
+def _both(values: Iterable[np.ndarray], size: int) -> np.ndarray:
+    """Keys or samples as rows of ``2 * size``: by weight, then plain."""
+    return np.stack([v if len(v) == 2 * size else np.tile(v, 2) for v in values])
+
+
 def _similarity(a: np.ndarray, a_counts: np.ndarray, b: np.ndarray, b_counts: np.ndarray, table: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two texts' shingles."""
+    """Jaccard similarity of two texts' shingles, weighted or plain, whichever is larger.
+
+    In a large group the shared shingles are frequent and weigh little, while each copy's own
+    edits keep their full weight. The plain similarity does not depend on the group's size.
+    """
     _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     shared = np.minimum(a_counts[in_a], b_counts[in_b]) @ table[_term(a[in_a])]
-    return shared / (a_counts @ table[_term(a)] + b_counts @ table[_term(b)] - shared)
+    weighted = shared / (a_counts @ table[_term(a)] + b_counts @ table[_term(b)] - shared)
+    return max(weighted, len(in_a) / (len(a) + len(b) - len(in_a)))
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, weights: Weights, similarity: float) -> DataFrame:
@@ -175,19 +192,21 @@ def _alike(pairs: DataFrame, texts: DataFrame, weights: Weights, similarity: flo
     return pairs.join(one, "a").join(other, "b").mapInArrow(compare, "a long, b long")
 
 
-def _links_in_blocks(members: DataFrame, texts: DataFrame, weights: Weights, similarity: float) -> DataFrame:
+def _links_in_blocks(members: DataFrame, texts: DataFrame, weights: Weights, similarity: float,
+                     bands: int, rows_per_band: int) -> DataFrame:
     """Links between different parts of the same bucket (``key, id, part``), enough to join them.
 
     Buckets are dealt into blocks, and every two blocks of a bucket meet in one group of at
     most about ``2 * BLOCK_ROWS`` rows. Texts are compared in the first bucket they share, if
-    their samples agree so often that a link is possible (four standard deviations below
-    ``similarity``) and nothing found in the group joins them yet.
+    their samples, by weight or plain, agree so often that a link is possible (four standard
+    deviations below ``similarity``) and nothing found in the group joins them yet.
     """
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         table, found = weights.table(), []
-        lanes = np.stack([np.frombuffer(s, np.uint16) for s in rows["samples"]])
-        least = similarity - 4 * np.sqrt(similarity * (1 - similarity) / lanes.shape[1])
-        keys, bucket = np.stack(rows["keys"]), rows["key"].iloc[0]
+        size = bands * rows_per_band
+        lanes = _both((np.frombuffer(s, np.uint16) for s in rows["samples"]), size).reshape(-1, 2, size)
+        least = similarity - 4 * np.sqrt(similarity * (1 - similarity) / size)
+        keys, bucket = _both(rows["keys"], bands), rows["key"].iloc[0]
         part = pd.factorize(rows["part"])[0]
         ids = rows["id"].to_numpy()
         features = [(np.frombuffer(h, np.uint64), np.frombuffer(c, np.int32))
@@ -196,7 +215,7 @@ def _links_in_blocks(members: DataFrame, texts: DataFrame, weights: Weights, sim
             apart = np.flatnonzero(part[:n] != part[n])
             first = (keys[apart] == keys[n]).argmax(axis=1)
             apart = apart[keys[n, first] == bucket]
-            for other in apart[(lanes[apart] == lanes[n]).mean(axis=1) >= least]:
+            for other in apart[(lanes[apart] == lanes[n]).mean(axis=2).max(axis=1) >= least]:
                 if part[other] != part[n] and _similarity(*features[n], *features[other], table) >= similarity:
                     found.append((ids[n], ids[other]))
                     part[part == part[other]] = part[n]
@@ -214,9 +233,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8,
                     bands: int = 16, rows: int = 4) -> DataFrame:
     """One row per document of ``docs`` (``doc_id, text``) with its class of near duplicates.
 
-    Two texts are linked if the weighted Jaccard similarity of their shingles of ``size``
-    words is at least ``similarity``; a shingle weighs its count times its inverse document
-    frequency. Classes are the connected components. A pair just at 0.8 is missed with a
+    Two texts are linked if the Jaccard similarity of their shingles of ``size`` words is at
+    least ``similarity``, either plain or weighted; a shingle weighs its count times its
+    inverse document frequency. Classes are the connected components. A pair just at 0.8 is missed with a
     chance of about 1 in 5,000 at 16 bands of 4 samples.
 
     Texts with equal shingles are one node from the start. Texts that share a band are first
@@ -235,7 +254,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8,
     nodes = saved(signed.groupBy("digest").agg(
         F.min(F.when(F.col("id").isNotNull(), F.struct("id", "keys", "samples"))).alias("n"))
         .select("digest", F.col("n.id").alias("node"), "n.keys", "n.samples"))
-    in_bands = nodes.where("node is not null").select(F.explode("keys").alias("key"), F.col("node").alias("id"))
+    in_bands = nodes.where("node is not null").select(F.explode(F.array_distinct("keys")).alias("key"), F.col("node").alias("id"))
     shared = in_bands.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("leader")).where("n > 1")
     members = saved(in_bands.join(shared, "key").select("key", "id", "leader"))
     texts = saved(docs.join(members.select("id").distinct(), "id", "left_semi")
@@ -247,7 +266,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8,
                  texts, weights, similarity)
     parts = saved(connected_components(led))
     left = saved(_open_buckets(followers.select("key", "id"), parts))
-    links = _links_in_blocks(left, texts, weights, similarity)
+    links = _links_in_blocks(left, texts, weights, similarity, bands, rows)
     parts = saved(connected_components(links.union(parts)))
 
     classes = (nodes.join(parts, "node", "left")

@@ -40,6 +40,21 @@ def test_finds_edited_copies_and_leaves_others(spark):
     assert found == {n: first[group] for n, (group, _) in enumerate(texts)}
 
 
+def test_copies_are_found_in_groups_of_any_size(spark):
+    """Edited copies that make up a third of the rows, so their shared shingles are frequent."""
+    rng = random.Random(8)
+    words = [f"w{n}" for n in range(200)]
+    texts = [" ".join(words)]
+    for copy in range(99):
+        edited = list(words)
+        for at in (30, 90, 150):
+            edited[at + copy % 20] = f"edit{copy}at{at}"
+        texts.append(" ".join(edited))
+    texts += [" ".join(f"u{rng.random()}" for _ in range(200)) for _ in range(200)]
+    found = near_duplicates(spark.createDataFrame([(n, t, "") for n, t in enumerate(texts)], DOCS)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {n: 0 if n < 100 else n for n in range(300)}
+
+
 def test_left_over_buckets_are_compared_in_blocks(spark, monkeypatch):
     """Where no leader is like the texts of its bucket, every link comes from the blocks."""
     monkeypatch.setattr(near_dedup, "_alike", lambda pairs, *_: pairs.where("false"))
