@@ -22,6 +22,30 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+# Column with a number of its own for each row, by which decisions about rows are joined.
+ROW = "_row"
+
+
+def placed(docs: DataFrame) -> DataFrame:
+    """Rows of ``docs``, as read from Parquet files, with their place in the files as ``ROW``.
+
+    Ids may be null or repeated; places are neither, and are the same in every scan. Only the
+    names of the files come to the driver.
+    """
+    path = F.col("_metadata.file_path")
+    names = sorted(r[0] for r in docs.select(path.alias("_file")).distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(names)), "_number long, _file string")
+    return (docs.withColumn("_file", path).withColumn("_index", F.col("_metadata.row_index"))
+            .join(F.broadcast(files), "_file")  # one row per file
+            .withColumn(ROW, F.shiftleft("_number", 40) + F.col("_index"))
+            .select(*docs.columns, ROW))
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``ROW``; without that column, rows are numbered and saved."""
+    return docs if ROW in docs.columns else saved(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the byte position where each row starts.
 

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import saved, utf8
+from .common import ROW, numbered, saved, utf8
 
 # Splitters hold the start of a text and its hash, so their size does not follow the texts'.
 SPLITTER_CHARS = 48
@@ -99,6 +99,12 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (unique ``doc_id``) that stay, with their columns unchanged."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The rows of ``docs`` that stay: of each group of equal texts one with the largest ``doc_id``.
+
+    Ids may be null or repeated. Columns are unchanged, except that ``ROW`` is left out.
+    """
+    rows = numbered(docs)
+    groups = exact_duplicates(rows, ROW).select(F.col("doc_id").alias(ROW), "keep_id")
+    kept = (groups.join(rows.select(ROW, "doc_id"), ROW)
+            .groupBy("keep_id").agg(F.max(F.struct("doc_id", ROW))[ROW].alias(ROW)))
+    return rows.join(kept.select(ROW), ROW, "left_semi").drop(ROW)

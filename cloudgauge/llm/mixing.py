@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import running_total, saved
+from .common import ROW, running_total, saved
 
 SPACES = " \t\n\v\f\r"
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -72,20 +72,22 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, sh
 
     Returns ``doc_id, source, size, source_size, target, taken, copies``, one row per
     document. Null texts have size 0 and take nothing; null sources form one source.
-    Repeated rows count each. Reruns give the same rows.
+    Repeated rows count each. Reruns give the same rows. A column ``ROW`` of ``docs`` is
+    returned too.
     """
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) * 2.0 ** -53
     size = word_count(F.col("text"))
     weight = prose_weight(F.col("text"), size) if quality is None else quality
-    sized = saved(docs.select("doc_id", "source", size.alias("size"), (-F.log(draw) / weight).alias("key")))
+    row = [ROW] if ROW in docs.columns else []
+    sized = saved(docs.select("doc_id", *row, "source", size.alias("size"), (-F.log(draw) / weight).alias("key")))
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, share, epochs).withColumnRenamed("source", "_source")
-    placed = running_total(sized, [F.col("source").asc_nulls_last(), F.col("key"), F.col("doc_id")],
+    placed = running_total(sized, [F.col("source").asc_nulls_last(), F.col("key"), F.col("doc_id"), *map(F.col, row)],
                            "size", "before")
     mixed = placed.join(sources, F.col("source").eqNullSafe(F.col("_source")))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.col("target") - whole * F.col("source_size")
     fits = F.col("before") - F.col("source_start") + F.col("size") / 2 <= rest
     copies = (whole + F.when(fits & (F.col("size") > 0), 1).otherwise(0)).cast("long")
-    return mixed.select("doc_id", "source", "size", "source_size", "target",
+    return mixed.select("doc_id", *row, "source", "size", "source_size", "target",
                         (copies * F.col("size")).alias("taken"), copies.alias("copies"))

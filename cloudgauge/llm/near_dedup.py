@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import blocks, saved
+from .common import ROW, blocks, numbered, saved
 from .components import connected_components
 from .shingles import mixed, shingles
 
@@ -297,6 +297,13 @@ def _shingled(size: int):
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (unique ``doc_id``) with the smallest id of their class."""
-    kept = near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of ``docs`` for each class of near duplicates: one with the smallest ``doc_id``.
+
+    Ids may be null (which counts as largest) or repeated. Columns are unchanged, except that
+    ``ROW`` is left out.
+    """
+    rows = numbered(docs)
+    classes = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    kept = (classes.select(F.col("doc_id").alias(ROW), "class_id").join(rows.select(ROW, "doc_id"), ROW)
+            .groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias(ROW)))
+    return rows.join(kept.select(ROW), ROW, "left_semi").drop(ROW)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import blocks, saved, utf8
+from .common import ROW, blocks, numbered, saved, utf8
 
 # Shares of these byte classes describe a text.
 _CLASSES = {
@@ -39,9 +39,8 @@ def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out["words"][row] = np.log1p(len(words))
             out["variety"][row] = np.log1p(len(set(words))) / max(out["words"][row], np.log(2))
             out["word_length"][row] = np.log1p(size[row] / max(1, len(words)))
-        yield pa.RecordBatch.from_arrays(
-            [*(block[name] for name in ("doc_id", "source", "lang")), *out.values()],
-            ["doc_id", "source", "lang", *out])
+        others = [name for name in block.schema.names if name != "text"]
+        yield pa.RecordBatch.from_arrays([*(block[name] for name in others), *out.values()], [*others, *out])
 
 
 def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -147,15 +146,18 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000,
 
     Returns ``doc_id, quality`` (probability) and ``kept``, true from ``keep_from`` on; one row
     per row of ``docs``. Null texts count as empty, null sources and languages as groups of
-    their own. Without labels of both classes every document gets null and is kept.
+    their own. Without labels of both classes every document gets null and is kept. A column
+    ``ROW`` of ``docs`` is returned too.
     """
     def group(name: str) -> Column:
         return F.pmod(F.xxhash64(name), F.lit(GROUPS)).cast("int").alias(f"{name}_group")
 
     fields = ", ".join(f"{name} double" for name in TEXT_FEATURES)
-    measured = saved(docs.select("doc_id", "source", "lang", "text")
-                     .mapInArrow(_measure, f"doc_id long, source string, lang string, {fields}")
-                     .select("doc_id", group("source"), group("lang"), *TEXT_FEATURES))
+    row = [ROW] if ROW in docs.columns else []
+    measured = saved(docs.select("doc_id", "source", "lang", *row, "text")
+                     .mapInArrow(_measure, ", ".join(["doc_id long, source string, lang string",
+                                                      *(f"{name} long" for name in row), fields]))
+                     .select("doc_id", *row, group("source"), group("lang"), *TEXT_FEATURES))
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("good"))
     rows = measured.join(known, "doc_id", "left")
     pick = [F.xxhash64("doc_id"), F.col("doc_id")]
@@ -163,10 +165,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000,
     unlabelled = rows.where("good is null").orderBy(*pick).limit(sample).toPandas()
     model = co_train(labelled, unlabelled)
     quality = F.lit(None).cast("double") if model is None else 1 / (1 + F.exp(-_score(model)))
-    return (measured.select("doc_id", quality.alias("quality"))
+    return (measured.select("doc_id", *row, quality.alias("quality"))
             .withColumn("kept", F.coalesce(F.col("quality") >= keep_from, F.lit(True))))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (unique ``doc_id``) that the classifier keeps."""
-    return docs.join(score_quality(docs, labels).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    """The rows of ``docs`` that the classifier keeps, without ``ROW``; ids may be null or repeated."""
+    rows = numbered(docs)
+    return rows.join(score_quality(rows, labels).where("not kept").select(ROW), ROW, "left_anti").drop(ROW)

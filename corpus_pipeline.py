@@ -2,8 +2,9 @@
 
     python corpus_pipeline.py DATA_FOLDER
 
-A stage takes the documents that its predecessor kept. All but the last return the columns of
-``documents``.
+A stage takes the documents that its predecessor kept, as read from Parquet files. All but the
+last return the columns of ``documents``. Rows are told apart by their place in the files, so
+ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloudgauge.llm.common import ROW, placed
 from cloudgauge.llm.exact_dedup import drop_exact_duplicates
 from cloudgauge.llm.mixing import mix_sources
 from cloudgauge.llm.near_dedup import drop_near_duplicates
@@ -25,23 +27,24 @@ from cloudgauge.session import build_session, work_path
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return drop_low_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return drop_low_quality(placed(docs), spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return drop_exact_duplicates(docs)
+    return drop_exact_duplicates(placed(docs))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(placed(docs))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents so that sources have their weights in the mix."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.expr("explode(sequence(1, copies))").alias("copy"))
-    return docs.join(copies, "doc_id").select(*docs.columns)
+    rows = placed(docs)
+    copies = mix_sources(rows).where("copies > 0").select(ROW, F.expr("explode(sequence(1, copies))").alias("copy"))
+    return rows.join(copies, ROW).select(*docs.columns)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
