@@ -1,8 +1,12 @@
 """Texts of common software and content licences, by their SPDX identifier.
 
-Holders and years are left out: lines that start with "Copyright" do not count in comparisons.
+Holders and years are left out: copyright notices do not count in comparisons.
 """
 
+from __future__ import annotations
+
+import re
+
 _PERMISSION = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
 in the Software without restriction, including without limitation the rights
@@ -106,3 +110,21 @@ LICENCE_STATEMENTS = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
 ]
+
+# Titles that published files put above a text.
+LICENCE_TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"),
+    "MIT-0": ("MIT No Attribution", "MIT No Attribution License", "MIT-0 License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The 2-Clause BSD License", "The BSD 2-Clause License",
+                     'BSD 2-Clause "Simplified" License', "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The 3-Clause BSD License", "The BSD 3-Clause License",
+                     'BSD 3-Clause "New" or "Revised" License', "New BSD License", "Modified BSD License"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD", "Zero Clause BSD License", "BSD Zero Clause License (0BSD)"),
+}
+
+
+def published_forms(licence_id: str, text: str) -> list[str]:
+    """``text`` alone and under each of its titles, as it is and with every paragraph on one line."""
+    titled = [text, *(f"{title}\n\n{text}" for title in LICENCE_TITLES.get(licence_id, ()))]
+    return titled + [re.sub(r"(?<=\S)[ \t]*\n[ \t]*(?=\S)", " ", form) for form in titled]

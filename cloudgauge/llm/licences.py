@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .licence_texts import LICENCE_STATEMENTS, LICENCE_TEXTS
+from .licence_texts import LICENCE_STATEMENTS, LICENCE_TEXTS, published_forms
 
 # Spellings that licence guidelines treat as equal; the left one becomes the right one.
 EQUIVALENT_SPELLINGS = [
@@ -13,7 +13,13 @@ EQUIVALENT_SPELLINGS = [
     ("non commercial", "noncommercial"), ("https", "http"),
 ]
 
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n©]*(copyright\b|©|\(c\)|all rights reserved).*$"
+# A notice names a year, a sign, a placeholder or a holder. Sentences about copyright, which may
+# start a line wherever a text is wrapped, are not notices.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n©(]*(?:©|(?i:\(c\)[ \t]*(?:copyright\b|\d{4}))"
+    r"|(?i:copyright)[ \t:,]*(?:(?i:\(c\))|©|[<\[{]|\d{4})"
+    r"|Copyright[ \t]+(?:by[ \t]+)?(?!(?i:holder|notice|owner|law|act\b|licen[sc]e|statement|treaty|interest))\p{Lu}"
+    r"|(?i:all rights reserved)[^\p{L}\p{N}\n]*$).*$")
 
 
 def canonical_lines(text: Column) -> Column:
@@ -33,8 +39,13 @@ def digest(lines: Column) -> Column:
 
 
 def licence_digests(spark, licences: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Digest and identifier of each known licence text (``licences``: identifier and text)."""
-    known = LICENCE_TEXTS + LICENCE_STATEMENTS if licences is None else licences
+    """Digest and identifier of each known licence text (``licences``: identifier and text).
+
+    The built-in texts are known in each form that they are published in.
+    """
+    known = licences
+    if known is None:
+        known = [(name, form) for name, text in LICENCE_TEXTS for form in published_forms(name, text)] + LICENCE_STATEMENTS
     texts = spark.createDataFrame(known, "license_id string, text string")
     return (texts.select(digest(canonical_lines(F.col("text"))).alias("digest"), "license_id")
             .groupBy("digest").agg(F.min("license_id").alias("license_id")))
