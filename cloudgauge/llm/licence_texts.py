@@ -6,6 +6,13 @@ Holders and years are left out: copyright notices do not count in comparisons.
 from __future__ import annotations
 
 import re
+from pathlib import Path
+
+# Whole texts of longer licences, in files named by their identifier.
+LICENCE_FILES = Path(__file__).with_name("licence_files")
+
+# Many copies of a licence stop here, without the advice on how to apply it.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 _PERMISSION = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
@@ -88,6 +95,7 @@ copyright notice and this permission notice appear in all copies.
 {_ISC_END}"""),
     ("0BSD", f"{_ISC_GRANT}.\n\n{_ISC_END}"),
     ("Apache-2.0", _APACHE_NOTICE),
+    *((path.stem, path.read_text("utf-8")) for path in sorted(LICENCE_FILES.glob("*.txt"))),
 ]
 
 # One-line statements that put a text under a licence.
@@ -125,6 +133,12 @@ LICENCE_TITLES = {
 
 
 def published_forms(licence_id: str, text: str) -> list[str]:
-    """``text`` alone and under each of its titles, as it is and with every paragraph on one line."""
+    """``text`` alone and under each of its titles, as it is and with every paragraph on one line.
+
+    A text that goes on after its terms is also known without that part.
+    """
     titled = [text, *(f"{title}\n\n{text}" for title in LICENCE_TITLES.get(licence_id, ()))]
+    terms, end, _ = text.partition(END_OF_TERMS)
+    if end:
+        titled.append(terms + end)
     return titled + [re.sub(r"(?<=\S)[ \t]*\n[ \t]*(?=\S)", " ", form) for form in titled]
