@@ -77,14 +77,16 @@ class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word only once.
 
     Such a tokenizer never joins text across a single space between two words. Texts are cut
-    there, and the pieces go through the tokenizers library.
+    there, and the pieces go through the tokenizers library. Added tokens that a text names,
+    such as ``<|endoftext|>``, get their own ids; they must not hold spaces or take in those
+    around them.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.starts_word[[n for token, n in vocabulary.items() if token[0] == "\u0120"]] = True  # a space
@@ -104,10 +106,14 @@ class WordEncoder:
         """Where the ids of each piece are kept, after encoding the new ones.
 
         New words with a space before them are encoded many at a time: only the first token of
-        each starts with a space, which tells them apart.
+        each starts with a space, which tells them apart. Words that hold an added token are
+        encoded alone.
         """
         new = list(dict.fromkeys(p for p in pieces if p not in self.slots))
         words = [p for p in new if _SPACED_WORD.fullmatch(p)]
+        everything = "".join(words)
+        if named := [token for token in self.added if token in everything]:
+            words = [w for w in words if not any(token in w for token in named)]
         joined = ["".join(words[n:n + JOINED_WORDS]) for n in range(0, len(words), JOINED_WORDS)]
         if words:
             ids = np.concatenate([e.ids for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])

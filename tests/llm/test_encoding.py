@@ -20,7 +20,7 @@ from cloudgauge.llm.token_files import pack, token_index, unpack, write_tokens
 DOCS = "doc_id long, text string, ids string"
 TEXTS = [
     None, "", " ", "one", "Two words. Two, words; it's", "  lead  and\n\nlines\t\ttabs \n x ", "x " * 40,
-    "<|endoftext|> is text", "ÀÉ 日本語 text ▁ odd  space ", "a" * 700, ("lorem ipsum dolor " * 60) + "end.",
+    "<|endoftext|> is text", "foo <|endoftext|> bar", "a<|endoftext|>b  <|endoftext|>  c <|endoftext|>", "ÀÉ 日本語 text ▁ odd  space ", "a" * 700, ("lorem ipsum dolor " * 60) + "end.",
     "é" * 90 + " 1234 !!! ",
 ]
 
@@ -42,7 +42,6 @@ def test_token_files_hold_the_library_s_ids(spark, tmp_path, rows):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path(BYTE_BPE))
-    tokenizer.encode_special_tokens = True
     path = os.path.join(tmp_path, uuid.uuid4().hex)
     write_tokens(spark.createDataFrame(rows, DOCS), path, tokenizer_path(BYTE_BPE), 2)
     found = token_index(spark.read.parquet(path)).collect()
