@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,19 +17,39 @@ from .permutations import LETTERS, SYLLABLES, Permutation
 GIVEN_NAMES = {
     "latin f": ("Alice", "Amelia", "Anna", "Barbara", "Camille", "Carmen", "Charlotte", "Clara", "Elena",
                 "Emily", "Emma", "Eva", "Hannah", "Isabel", "Jane", "Julia", "Laura", "Lucia", "Marie",
-                "Mary", "Monika", "Olivia", "Sarah", "Sofia", "Susan"),
+                "Mary", "Monika", "Olivia", "Sarah", "Sofia", "Susan",
+                "Agnes", "Alexandra", "Angela", "Anne", "Beatrice", "Brigitte", "Caroline", "Catherine",
+                "Christina", "Christine", "Claudia", "Deborah", "Diana", "Dorothy", "Eleanor", "Elisabeth",
+                "Elizabeth", "Esther", "Fatima", "Francesca", "Gabriela", "Giulia", "Helen", "Helena", "Ingrid",
+                "Irene", "Jennifer", "Jessica", "Johanna", "Judith", "Karen", "Katharina", "Katherine", "Kathleen",
+                "Linda", "Lisa", "Louise", "Lucy", "Margaret", "Maria", "Martha", "Martina", "Megan", "Michelle",
+                "Nancy", "Natalie", "Nicole", "Patricia", "Petra", "Rachel", "Rebecca", "Renate", "Rosa", "Ruth",
+                "Sabine", "Sandra", "Sara", "Silvia", "Sophie", "Stephanie", "Susanne", "Teresa", "Theresa",
+                "Ursula", "Valentina", "Vanessa", "Yasmin"),
     "latin m": ("Alexander", "Antonio", "Carlos", "Charles", "Daniel", "David", "Felix", "George", "Hans",
                 "Henri", "Jack", "James", "Jean", "John", "Juan", "Klaus", "Louis", "Lucas", "Michael",
-                "Paul", "Peter", "Pierre", "Robert", "Thomas", "William"),
+                "Paul", "Peter", "Pierre", "Robert", "Thomas", "William",
+                "Adam", "Ahmed", "Alan", "Albert", "Alessandro", "Alexandre", "Andreas", "Andrew", "Anthony",
+                "Arthur", "Benjamin", "Bernard", "Brian", "Bruno", "Christopher", "Diego", "Donald", "Edward",
+                "Emil", "Eric", "Fernando", "Francisco", "François", "Friedrich", "Gary", "Giovanni", "Giuseppe",
+                "Günter", "Heinrich", "Henry", "Jacob", "Jason", "Javier", "Jeffrey", "Joseph", "Joshua", "José",
+                "Jürgen", "Karl", "Kenneth", "Kevin", "Lorenzo", "Luis", "Manuel", "Marco", "Markus", "Martin",
+                "Matthew", "Miguel", "Mohammed", "Nicholas", "Oliver", "Oscar", "Otto", "Pablo", "Patrick", "Pedro",
+                "Philip", "Rafael", "Richard", "Ronald", "Samuel", "Sebastian", "Simon", "Stefan", "Stephen",
+                "Steven", "Timothy", "Walter", "Wolfgang"),
     "cyrillic f": ("Анна", "Екатерина", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"),
     "cyrillic m": ("Александр", "Алексей", "Андрей", "Владимир", "Дмитрий", "Иван", "Михаил", "Николай", "Сергей"),
 }
 _LIST_OF = {name: names for names in GIVEN_NAMES.values() for name in names}
 
-# A title in front of one to three capitalised words marks a person.
-_PERSON = re.compile(
-    r"\b(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)\b\.?[ ]"
-    r"([^\W\d_a-z][^\W\d_]+(?:[ -][^\W\d_a-z][^\W\d_]+){0,2})")
+# A title in front of one to three capitalised words marks a person, and so does a listed given
+# name in front of a surname.
+_TITLES = ("Mr|Mrs|Ms|Miss|Mx|Dr|Prof|Professor|Doctor|Sir|Dame|Lady|Lord|Herr|Herrn|Frau|Monsieur|Madame|"
+           "Mademoiselle|Mme|Mlle|Señor|Señora|Señorita|Sr|Sra|Don|Doña|Signor|Signora|Dott|Господин|Госпожа|"
+           "Доктор|Профессор")
+_WORD = r"[^\W\d_a-z][^\W\d_]+"
+_PERSON = re.compile(rf"\b(?:{_TITLES})\b\.?[ ](?:(?:{_TITLES})\b\.?[ ])*({_WORD}(?:[ -]{_WORD}){{0,2}})")
+_GIVEN = re.compile(rf"\b({'|'.join(_LIST_OF)})(?:[ ][^\W\d_a-z]\.)*((?:[ -]{_WORD}){{1,2}})")
 _LOCAL = re.compile(r"[\w.%+-]")
 _DOMAIN = re.compile(r"(?:[^\W_](?:[\w-]*[^\W_])?\.)+[^\W\d_]{2,}")
 _NUMBER_START = re.compile(r"(?<![\w.+(])[+(]{0,2}\d")
@@ -46,6 +67,18 @@ def _check_digit(digits: str) -> int:
     return -sum(d - 9 if d > 9 else d for d in doubled) % 10
 
 
+def _people(text: str) -> set[str]:
+    """Given names and surnames of the people that ``text`` names in full or with a title."""
+    people = set()
+    for m in _PERSON.finditer(text):
+        people.update(takewhile(lambda word: word[0].isupper(), re.split("[ -]", m[1])))
+    for m in _GIVEN.finditer(text):
+        surnames = list(takewhile(lambda word: word[0].isupper(), re.split("[ -]", m[2])[1:]))
+        if surnames:
+            people.update([m[1], *surnames])
+    return people
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of the personal data in ``text``, from the left without overlaps."""
     found = []
@@ -68,8 +101,8 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
                 found.append((m.start(), hit.end(), kind))
                 end = hit.end()
                 break
-    people = {word for m in _PERSON.finditer(text) for word in re.split("[ -]", m[1])}
-    if people:  # later mentions without a title are the same people
+    people = _people(text)
+    if people:  # other mentions of a part of the name are the same people
         words = "|".join(sorted(map(re.escape, people), key=len, reverse=True))
         found += [(m.start(), m.end(), "name") for m in re.finditer(rf"\b(?:{words})\b", text)]
     found.sort(key=lambda e: (e[0], -e[1]))
@@ -121,7 +154,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in every text of ``docs`` (``doc_id, text``).
 
     Found are e-mail addresses, phone, card and IP addresses' numbers, and people named with
-    a title, along with later mentions of their names. Surrogates come from permutations
+    a title or by a listed given name and a surname, along with other mentions of their names. Surrogates come from permutations
     under ``key``: the same value gets the same surrogate in every document and run, two
     values never get the same one, and no table of values is kept. Whoever holds the key can
     undo it.
