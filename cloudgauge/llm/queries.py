@@ -18,6 +18,7 @@ from .secret_scan import find_secrets
 from .sentencepiece_codec import decode_ids, encode_texts
 from .surrogates import replace_personal_data
 from .token_files import token_index, write_tokens
+from .vector_codes import compress_vectors
 from .vector_search import nearest_vectors
 
 # Tokenizer files in the folder that TOKENIZER_DIR names.
@@ -91,3 +92,8 @@ def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFra
     """Every document with its personal data replaced by surrogates."""
     key = spark.conf.get(SURROGATE_KEY, "set a secret of your own")
     return replace_personal_data(_table(spark, folder, "documents"), key)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector as eight 4-bit codes, with the error they leave."""
+    return compress_vectors(_table(spark, folder, "embeddings"))
