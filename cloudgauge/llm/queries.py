@@ -14,6 +14,7 @@ from .licences import find_licences
 from .mixing import mix_sources
 from .near_dedup import near_duplicates
 from .quality import score_quality
+from .repeated_text import remove_repeated_text
 from .secret_scan import find_secrets
 from .sentencepiece_codec import decode_ids, encode_texts
 from .surrogates import replace_personal_data
@@ -97,3 +98,9 @@ def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFra
 def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable vector as eight 4-bit codes, with the error they leave."""
     return compress_vectors(_table(spark, folder, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document an earlier one already holds, and a digest of the rest."""
+    rest = remove_repeated_text(_table(spark, folder, "documents"))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
