@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,21 +24,25 @@ def saved(df: DataFrame) -> DataFrame:
 
 
 # Column with a number of its own for each row, by which decisions about rows are joined.
-ROW = "_row"
+ROW = "__cloudgauge_row"
 
 
 def placed(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs``, as read from Parquet files, with their place in the files as ``ROW``.
+    """Rows of ``docs`` with their place in the Parquet files they are read from as ``ROW``.
 
     Ids may be null or repeated; places are neither, and are the same in every scan. Only the
-    names of the files come to the driver.
+    names of the files come to the driver. Rows that do not come straight from files are
+    numbered and saved instead.
     """
-    path = F.col("_metadata.file_path")
-    names = sorted(r[0] for r in docs.select(path.alias("_file")).distinct().collect())
-    files = docs.sparkSession.createDataFrame(list(enumerate(names)), "_number long, _file string")
-    return (docs.withColumn("_file", path).withColumn("_index", F.col("_metadata.row_index"))
-            .join(F.broadcast(files), "_file")  # one row per file
-            .withColumn(ROW, F.shiftleft("_number", 40) + F.col("_index"))
+    path, index = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    try:
+        found = docs.select("*", path.alias(f"{ROW}_file"), index.alias(f"{ROW}_index"))
+    except AnalysisException:
+        return numbered(docs)
+    names = sorted(r[0] for r in docs.select(path).distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(names)), f"{ROW}_number long, {ROW}_file string")
+    return (found.join(F.broadcast(files), f"{ROW}_file")  # one row per file
+            .withColumn(ROW, F.shiftleft(f"{ROW}_number", 40) + F.col(f"{ROW}_index"))
             .select(*docs.columns, ROW))
 
 

@@ -9,6 +9,7 @@ import corpus_pipeline
 from cloudgauge.llm.mixing import mix_sources
 
 DOCS = "doc_id long, source string, lang string, text string"
+CLASHING = ("copy", "_file", "id", "key", "size")
 
 
 def prose(seed: int) -> str:
@@ -38,3 +39,23 @@ def test_null_and_repeated_ids(spark, tmp_path):
     mixed = corpus_pipeline.mixed_documents(spark, docs, str(tmp_path))
     assert mixed.count() == copies
     assert corpus_pipeline.encoded_documents(spark, mixed, str(tmp_path)).count() == copies
+
+
+def test_columns_that_stages_use_themselves_survive(spark, tmp_path):
+    rows = [(n, "a", "en", prose(n % 30), *(f"{name}{n}" for name in CLASHING)) for n in range(40)]
+    docs = spark.createDataFrame(rows, DOCS + "".join(f", {name} string" for name in CLASHING))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs.write.parquet(f"{tmp_path}/docs")
+    for source in (docs, spark.read.parquet(f"{tmp_path}/docs")):  # in memory, and read from files
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            found = stage(spark, source, str(tmp_path))
+            assert found.columns == docs.columns
+            assert {tuple(r) for r in found.collect()} <= set(rows)
+        assert corpus_pipeline.encoded_documents(spark, source, str(tmp_path)).count() == 40
+
+
+def test_stages_over_no_documents(spark, tmp_path):
+    docs = spark.createDataFrame([], DOCS)
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, str(tmp_path)).count() == 0
