@@ -10,7 +10,7 @@ from ..operators.common import bool_text, int_text, latest_per_key, live_int, te
 from ..operators.projects import resolve_tenants
 from ..operators.samples import MetricSet, constant_family, count_family
 from ..sources.catalog import Catalog, MissingTable
-from . import keystone
+from . import keystone, placement
 
 SUBSYSTEM = "nova"
 
@@ -217,7 +217,7 @@ def hypervisor_metrics(catalog: Catalog) -> MetricSet:
 
 def flavor_metrics(catalog: Catalog) -> MetricSet:
     """``flavor`` info per flavor, the ``flavors`` count and ``security_groups`` = 1."""
-    flavors = catalog["nova_flavors"]
+    flavors = flavor_list(catalog)
     info = flavors.select(
         F.col("flavorid").alias("id"), text("name").alias("name"),
         int_text("vcpus").alias("vcpus"), int_text("memory_mb").alias("ram"),
@@ -278,17 +278,18 @@ def class_default(catalog: Catalog, resource: str) -> Column:
 
 
 def placement_usage(catalog: Catalog) -> DataFrame | None:
-    """Per project external id: allocated VCPU, MEMORY_MB and distinct consumers."""
-    needed = ("placement_projects", "placement_consumers", "placement_allocations",
-              "placement_resource_classes")
-    if not catalog.has(*needed):
+    """Per project external id: allocated VCPU, MEMORY_MB and distinct consumers.
+
+    None without allocations, or where nothing tells whose they are.
+    """
+    if not catalog.has(*placement.ALLOCATION_TABLES) or not (
+            catalog.has(*placement.CONSUMER_TABLES) or catalog.has("nova_instances")):
         return None
-    from . import services
-    usage = services.project_usage(catalog)
+    usage = placement.project_usage(catalog)
     per = usage.groupBy("project_id").agg(
         F.sum(F.when(F.col("resource_type") == "VCPU", F.col("used"))).alias("u_vcpus"),
         F.sum(F.when(F.col("resource_type") == "MEMORY_MB", F.col("used"))).alias("u_memory"))
-    consumers = services.project_consumers(catalog)
+    consumers = placement.project_consumers(catalog)
     return per.join(consumers, "project_id", "full").select(
         "project_id", "u_vcpus", "u_memory", F.col("instance_count").alias("u_instances"))
 
@@ -649,11 +650,18 @@ d(resource, dflt) AS (VALUES ('cores', 20), ('fixed_ips', -1), ('floating_ips',
 t(type) AS (VALUES ('limit'), ('in_use'), ('reserved')),
 q AS (SELECT project_id, resource, coalesce(hard_limit, 0) AS lim FROM (
         SELECT *, row_number() OVER (PARTITION BY project_id, resource ORDER BY id DESC) AS rn
-        FROM nova_quotas) WHERE rn = 1)
+        FROM nova_quotas) WHERE rn = 1),
+u AS (SELECT i.project_id, count(DISTINCT i.uuid) AS instances,
+             coalesce(sum(used) FILTER (c.name = 'VCPU'), 0) AS cores, coalesce(sum(used) FILTER (c.name = 'MEMORY_MB'), 0) AS ram
+      FROM placement_allocations a JOIN placement_resource_classes c ON c.id = a.resource_class_id
+      JOIN (SELECT DISTINCT uuid, project_id FROM nova_instances WHERE deleted = 0) i ON i.uuid = a.consumer_id
+      GROUP BY i.project_id)
 SELECT 'quota_' || d.resource AS metric, p.domain_id, p.name AS tenant, t.type,
-       CAST(CASE WHEN t.type = 'limit' THEN coalesce(q.lim, d.dflt) ELSE 0 END AS DOUBLE) AS value
+       CAST(CASE WHEN t.type = 'limit' THEN coalesce(q.lim, d.dflt) WHEN t.type = 'reserved' THEN 0
+                 ELSE coalesce(CASE d.resource WHEN 'instances' THEN instances WHEN 'cores' THEN cores
+                                               WHEN 'ram' THEN ram END, 0) END AS DOUBLE) AS value
 FROM p CROSS JOIN d CROSS JOIN t
-LEFT JOIN q ON q.project_id = p.id AND q.resource = d.resource
+LEFT JOIN q ON q.project_id = p.id AND q.resource = d.resource LEFT JOIN u ON u.project_id = p.id
 """
 
 LIMIT_METRICS_SQL = """
@@ -664,11 +672,18 @@ f(metric, resource, dflt, is_max) AS (VALUES
   ('limits_vcpus_max', 'cores', 20, true), ('limits_vcpus_used', 'cores', 0, false)),
 q AS (SELECT project_id, resource, coalesce(hard_limit, 0) AS lim FROM (
         SELECT *, row_number() OVER (PARTITION BY project_id, resource ORDER BY id DESC) AS rn
-        FROM nova_quotas) WHERE rn = 1)
+        FROM nova_quotas) WHERE rn = 1),
+u AS (SELECT i.project_id, count(DISTINCT i.uuid) AS instances,
+             coalesce(sum(used) FILTER (c.name = 'VCPU'), 0) AS cores, coalesce(sum(used) FILTER (c.name = 'MEMORY_MB'), 0) AS ram
+      FROM placement_allocations a JOIN placement_resource_classes c ON c.id = a.resource_class_id
+      JOIN (SELECT DISTINCT uuid, project_id FROM nova_instances WHERE deleted = 0) i ON i.uuid = a.consumer_id
+      GROUP BY i.project_id)
 SELECT f.metric, p.domain_id, p.name AS tenant, p.id AS tenant_id,
-       CAST(CASE WHEN f.is_max THEN coalesce(q.lim, f.dflt) ELSE 0 END AS DOUBLE) AS value
+       CAST(CASE WHEN f.is_max THEN coalesce(q.lim, f.dflt)
+                 ELSE coalesce(CASE f.resource WHEN 'instances' THEN instances WHEN 'cores' THEN cores
+                                               ELSE ram END, 0) END AS DOUBLE) AS value
 FROM p CROSS JOIN f
-LEFT JOIN q ON q.project_id = p.id AND q.resource = f.resource
+LEFT JOIN q ON q.project_id = p.id AND q.resource = f.resource LEFT JOIN u ON u.project_id = p.id
 """
 
 FLAVOR_SIZE_MISMATCH_SQL = """

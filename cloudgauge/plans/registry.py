@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.samples import HELP_OVERRIDES, MetricSet
 from ..sources.catalog import Catalog
-from . import cinder, keystone, neutron, nova, services
+from . import cinder, keystone, neutron, nova, placement, services
 
 
 @dataclass(frozen=True)
@@ -112,9 +112,7 @@ JOBS: tuple[MetricJob, ...] = (
     MetricJob("loadbalancer", "octavia_pool_metrics", _no_clock(services.octavia_pool_metrics),
               ("octavia_pool",)),
     MetricJob("placement", "placement_resource_metrics",
-              _no_clock(services.placement_resource_metrics),
-              ("placement_resource_providers", "placement_inventories",
-               "placement_resource_classes", "placement_allocations")),
+              _no_clock(placement.placement_resource_metrics), placement.ALLOCATION_TABLES),
 )
 
 # Tables whose loading decides each subsystem's ``up``.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .operators.projects import project_dimension as _project_dimension
 from .operators.samples import duplicate_series
-from .plans import cinder, keystone, neutron, nova, reports, services
+from .plans import cinder, keystone, neutron, nova, placement, reports, services
 from .plans import registry, snapshot
 from . import streaming
 from .session import work_path
@@ -433,27 +433,32 @@ def octavia_pool_metrics(spark, dump_dir):
 
 def placement_resource_metrics(spark, dump_dir):
     """Per resource provider and class: inventory, allocation ratio, reserved, usage."""
-    return services.placement_resource_metrics(_catalog(spark, dump_dir)).wide()
+    return placement.placement_resource_metrics(_catalog(spark, dump_dir)).wide()
 
 
 def placement_project_usage(spark, dump_dir):
     """Resources allocated per project and resource class."""
-    return services.project_usage(_catalog(spark, dump_dir))
+    return placement.project_usage(_catalog(spark, dump_dir))
 
 
 def placement_project_consumers(spark, dump_dir):
     """Distinct consumers per project."""
-    return services.project_consumers(_catalog(spark, dump_dir))
+    return placement.project_consumers(_catalog(spark, dump_dir))
 
 
 def placement_consumer_list(spark, dump_dir):
     """Every consumer with its project and user, newest first."""
-    return services.consumer_list(_catalog(spark, dump_dir))
+    return placement.consumer_list(_catalog(spark, dump_dir))
 
 
 def placement_class_list(spark, dump_dir):
     """Placement resource classes."""
-    return services.class_list(_catalog(spark, dump_dir))
+    return placement.class_list(_catalog(spark, dump_dir))
+
+
+def placement_allocation_drift(spark, dump_dir):
+    """Allocations of each server against its flavor: leaked, missing or of another size."""
+    return placement.allocation_drift(_catalog(spark, dump_dir))
 
 
 # ---------------------------------------------------------------- reports

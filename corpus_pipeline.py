@@ -43,7 +43,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents so that sources have their weights in the mix."""
     rows = placed(docs)
-    copies = mix_sources(rows).where("copies > 0").select(ROW, F.expr("explode(sequence(1, copies))").alias("copy"))
+    copies = mix_sources(rows).where("copies > 0").select(ROW, F.explode(F.sequence(F.lit(1), "copies"))).select(ROW)
     return rows.join(copies, ROW).select(*docs.columns)
 
 

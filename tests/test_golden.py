@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cloudgauge.plans import cinder, keystone, neutron, nova, services
+from cloudgauge.plans import cinder, keystone, neutron, nova, placement, services
 from cloudgauge.plans.snapshot import subsystem_samples
 from cloudgauge.sources.catalog import Catalog
 from cloudgauge.sources.schemas import TABLES
@@ -146,7 +146,7 @@ def test_placement_usage(spark):
              "used": 16384}]})
     samples, _ = subsystem_samples(cat, "placement", _clock(), "openstack", 1)
     assert samples.count() == 21
-    usage = sorted(r["value"] for r in services.placement_resource_metrics(cat).wide().collect()
+    usage = sorted(r["value"] for r in placement.placement_resource_metrics(cat).wide().collect()
                    if r["metric"] == "resource_usage")
     assert usage == sorted([6.0, 8192.0, 40.0, 8.0, 16384.0])
 
@@ -411,8 +411,8 @@ def test_entry_points_over_written_dumps(spark):
     assert [r["value"] for r in fips["floating_ips_associated_not_active"]] == [1]
     assert [r["value"] for r in q.neutron_security_group_count(spark, folder).collect()] == [2]
     ups = {r["service"]: r["up"] for r in q.service_up(spark, folder).collect()}
-    assert ups == {"glance": 1, "heat": 1, "ironic": 1, "loadbalancer": 1, "placement": 1,
-                   "neutron": 0}
+    assert len(ups) == 11
+    assert {name for name, up in ups.items() if up} == {"glance", "heat", "ironic", "loadbalancer", "placement"}
 
 
 def test_port_fixed_ips_and_bindings(spark):

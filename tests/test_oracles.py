@@ -13,7 +13,7 @@ import os
 import pytest
 
 from cloudgauge import queries as q
-from cloudgauge.plans import cinder, keystone, neutron, nova, reports
+from cloudgauge.plans import cinder, keystone, neutron, nova, placement, reports
 from cloudgauge.sources import catalog
 
 from oracle import assert_same_rows
@@ -40,6 +40,9 @@ CASES = [
     ("nova_quota_metrics", q.nova_quota_metrics, nova.QUOTA_METRICS_SQL),
     ("flavor_size_mismatch", q.flavor_size_mismatch, nova.FLAVOR_SIZE_MISMATCH_SQL),
     ("nova_limit_metrics", q.nova_limit_metrics, nova.LIMIT_METRICS_SQL),
+    ("placement_project_usage", q.placement_project_usage, placement.PROJECT_USAGE_SQL),
+    ("placement_project_consumers", q.placement_project_consumers, placement.PROJECT_CONSUMERS_SQL),
+    ("placement_allocation_drift", q.placement_allocation_drift, placement.ALLOCATION_DRIFT_SQL),
     ("ip_allocation_conflicts", q.ip_allocation_conflicts, neutron.IP_ALLOCATION_CONFLICTS_SQL),
     ("neutron_resource_counts", q.neutron_resource_counts, neutron.NETWORK_RESOURCE_COUNTS_SQL),
     ("neutron_port_health_counts", q.neutron_port_health_counts, neutron.PORT_HEALTH_COUNTS_SQL),
