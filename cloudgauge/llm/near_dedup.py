@@ -164,15 +164,29 @@ def _both(values: Iterable[np.ndarray], size: int) -> np.ndarray:
     return np.stack([v if len(v) == 2 * size else np.tile(v, 2) for v in values])
 
 
+def _packed(hashes: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    """The upper halves of a text's distinct hashes, and their counts unless all are 1."""
+    halves = (hashes >> np.uint64(32)).astype(np.uint32)
+    first = np.flatnonzero(np.append(True, halves[1:] != halves[:-1])[:len(halves)])
+    counts = np.add.reduceat(counts, first) if len(first) else counts
+    return halves[first].tobytes(), b"" if (counts == 1).all() else counts.astype(np.int32).tobytes()
+
+
+def _unpacked(hashes: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    halves = np.frombuffer(hashes, np.uint32)
+    return halves, np.frombuffer(counts, np.int32) if len(counts) else np.ones(len(halves), np.int32)
+
+
 def _similarity(a: np.ndarray, a_counts: np.ndarray, b: np.ndarray, b_counts: np.ndarray, table: np.ndarray) -> float:
     """Jaccard similarity of two texts' shingles, weighted or plain, whichever is larger.
 
     In a large group the shared shingles are frequent and weigh little, while each copy's own
     edits keep their full weight. The plain similarity does not depend on the group's size.
     """
+    shift = np.uint32(32 - TERM_BITS)
     _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    shared = np.minimum(a_counts[in_a], b_counts[in_b]) @ table[_term(a[in_a])]
-    weighted = shared / (a_counts @ table[_term(a)] + b_counts @ table[_term(b)] - shared)
+    shared = np.minimum(a_counts[in_a], b_counts[in_b]) @ table[a[in_a] >> shift]
+    weighted = shared / (a_counts @ table[a >> shift] + b_counts @ table[b >> shift] - shared)
     return max(weighted, len(in_a) / (len(a) + len(b) - len(in_a)))
 
 
@@ -183,8 +197,8 @@ def _alike(pairs: DataFrame, texts: DataFrame, weights: Weights, similarity: flo
         for batch in batches:
             same = []
             for columns in zip(*(batch[name] for name in ("a_hashes", "a_counts", "b_hashes", "b_counts"))):
-                features = (np.frombuffer(c.as_buffer(), kind) for c, kind in zip(columns, (np.uint64, np.int32) * 2))
-                same.append(_similarity(*features, table) >= similarity)
+                a, a_counts, b, b_counts = (c.as_buffer() for c in columns)
+                same.append(_similarity(*_unpacked(a, a_counts), *_unpacked(b, b_counts), table) >= similarity)
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(same, pa.bool_()))
 
     one, other = (texts.select(F.col("id").alias(side), F.col("hashes").alias(f"{side}_hashes"),
@@ -209,10 +223,11 @@ def _links_in_blocks(members: DataFrame, texts: DataFrame, weights: Weights, sim
         keys, bucket = _both(rows["keys"], bands), rows["key"].iloc[0]
         part = pd.factorize(rows["part"])[0]
         ids = rows["id"].to_numpy()
-        features = [(np.frombuffer(h, np.uint64), np.frombuffer(c, np.int32))
-                    for h, c in zip(rows["hashes"], rows["counts"])]
+        features = [_unpacked(h, c) for h, c in zip(rows["hashes"], rows["counts"])]
+        own = rows["own"].to_numpy()
+        alone = own.min() == own.max()  # pairs within a block meet where that is the only block
         for n in range(1, len(rows)):
-            apart = np.flatnonzero(part[:n] != part[n])
+            apart = np.flatnonzero((part[:n] != part[n]) & (alone | (own[:n] != own[n])))
             first = (keys[apart] == keys[n]).argmax(axis=1)
             apart = apart[keys[n, first] == bucket]
             for other in apart[(lanes[apart] == lanes[n]).mean(axis=2).max(axis=1) >= least]:
@@ -262,9 +277,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8,
                   .join(nodes.select(F.col("node").alias("id"), "keys", "samples"), "id"))
 
     followers = members.where("id <> leader")
-    led = _alike(followers.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(),
-                 texts, weights, similarity)
-    parts = saved(connected_components(led))
+    parts = _led(followers, texts, weights, similarity)
     left = saved(_open_buckets(followers.select("key", "id"), parts))
     links = _links_in_blocks(left, texts, weights, similarity, bands, rows)
     parts = saved(connected_components(links.union(parts)))
@@ -277,6 +290,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8,
             .select(F.col("id").alias("doc_id"), "class_id", "class_size"))
 
 
+def _led(followers: DataFrame, texts: DataFrame, weights: Weights, similarity: float) -> DataFrame:
+    """Components after comparing ``followers`` (``key, id, leader``) with the leaders of their buckets.
+
+    Each text first meets the leader it shares most buckets with. Most others of its leaders are
+    then in the same component; only those that are not are compared as well.
+    """
+    shared = saved(followers.groupBy("id", "leader").agg(F.count("*").alias("n")))
+    closest = shared.groupBy("id").agg(F.min(F.struct(F.negative("n"), "leader"))["leader"].alias("leader"))
+    links = saved(_alike(closest.toDF("a", "b"), texts, weights, similarity))
+    parts = saved(connected_components(links))
+    own, other = (parts.select(F.col("node").alias(name), F.col("component").alias(f"{name}_part")) for name in ("id", "leader"))
+    apart = (shared.join(closest, ["id", "leader"], "left_anti").join(own, "id", "left").join(other, "leader", "left")
+             .where(F.coalesce("id_part", "id") != F.coalesce("leader_part", "leader")))
+    more = _alike(apart.select(F.col("id").alias("a"), F.col("leader").alias("b")), texts, weights, similarity)
+    return saved(connected_components(links.union(more)))
+
+
 def _open_buckets(members: DataFrame, parts: DataFrame) -> DataFrame:
     """Rows of ``members`` (``key, id``) in buckets that hold several components, with each row's ``part``."""
     state = (members.join(parts.withColumnRenamed("node", "id"), "id", "left")
@@ -288,7 +318,7 @@ def _open_buckets(members: DataFrame, parts: DataFrame) -> DataFrame:
 def _shingled(size: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text", SHINGLE_BYTES):
-            pairs = [(h.tobytes(), c.astype(np.int32).tobytes()) for h, c in _features(block, size)]
+            pairs = [_packed(h, c) for h, c in _features(block, size)]
             yield pa.RecordBatch.from_pydict({
                 "id": block["id"], "hashes": pa.array([h for h, _ in pairs], pa.binary()),
                 "counts": pa.array([c for _, c in pairs], pa.binary())})
