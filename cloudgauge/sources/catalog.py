@@ -8,13 +8,14 @@ other tables still load. Extra columns in a file are ignored.
 
 from __future__ import annotations
 
+import json
 import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,6 +23,9 @@ from pyspark.sql.types import StructType
 from .schemas import TABLES, TableSpec
 
 
+# Part files whose footers one task reads.
+FOOTERS_PER_TASK = 200
+
 _PROBE_LOCK = threading.Lock()
 
 
@@ -144,15 +148,25 @@ def schema_mismatch(declared: StructType, found: StructType) -> str | None:
     return None
 
 
-def _listing(spark: SparkSession, dump_dir: str) -> list[tuple[str, int, int]]:
-    """``(name, length, modification time)`` of each entry of a folder; empty when absent."""
+def _listing(spark: SparkSession, dump_dir: str, parts: bool = False) -> list[tuple[str, int, int]]:
+    """``(name, length, modification time)`` of each entry of a folder; empty when absent.
+
+    With ``parts``, the files inside its subfolders are listed too: on object stores a folder
+    itself has no size or time that would change with them.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(dump_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    return sorted((st.getPath().getName(), st.getLen(), st.getModificationTime())
-                  for st in fs.listStatus(path))
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        found.append((name, status.getLen(), status.getModificationTime()))
+        if parts and status.isDirectory():
+            found += [(f"{name}/{part.getPath().getName()}", part.getLen(), part.getModificationTime())
+                      for part in fs.listStatus(status.getPath())]
+    return sorted(found)
 
 
 def dump_names(spark: SparkSession, dump_dir: str) -> set[str]:
@@ -168,11 +182,39 @@ def _dump_path(dump_dir: str, name: str) -> str:
     return os.path.join(dump_dir, f"{name}.parquet")
 
 
+def part_schemas(spark: SparkSession, files: list[str]) -> list[StructType] | None:
+    """The distinct schemas of Parquet files, read from their footers by Spark tasks.
+
+    None if the tasks cannot open the files, as on file systems that only Spark has access to.
+    """
+    def read(batches):
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        from pyarrow.fs import FileSystem
+        from pyspark.sql.pandas.types import from_arrow_schema
+
+        for batch in batches:
+            found = set()
+            for uri in batch["file"].to_pylist():
+                try:
+                    system, path = FileSystem.from_uri(uri)
+                except (pa.ArrowInvalid, OSError):
+                    found.add("")
+                    continue
+                with system.open_input_file(path) as file:
+                    found.add(from_arrow_schema(pq.read_schema(file), prefer_timestamp_ntz=True).json())
+            yield pa.RecordBatch.from_pydict({"schema": sorted(found)})
+
+    listed = spark.createDataFrame([(name,) for name in files], "file string").repartition(1 + len(files) // FOOTERS_PER_TASK)
+    found = [row["schema"] for row in listed.mapInArrow(read, "schema string").distinct().collect()]
+    return None if "" in found else [StructType.fromJson(json.loads(schema)) for schema in found]
+
+
 def read_table(spark: SparkSession, dump_dir: str, spec: TableSpec) -> DataFrame:
     """Read one dump with its declared schema after checking the file's own schema.
 
-    Raises ``FileNotFoundError`` when the dump is absent and ``ValueError`` when its
-    columns or types differ from the declaration. When they match, the declared
+    Raises ``FileNotFoundError`` when the dump is absent and ``ValueError`` when the
+    columns or types of any of its part files differ from the declaration. When they match, the declared
     columns are selected in declared order from the same read, so the files are
     listed once; extra columns are pruned before the scan.
     """
@@ -186,9 +228,16 @@ def read_table(spark: SparkSession, dump_dir: str, spec: TableSpec) -> DataFrame
     except Py4JJavaError as exc:
         # The footer could not be read (a damaged or foreign file): refuse the table.
         raise ValueError(f"{spec.name}: unreadable dump: {str(exc)[:200]}") from None
-    problem = schema_mismatch(spec.schema, frame.schema)
-    if problem:
-        raise ValueError(f"{spec.name}: {problem}")
+    # Spark shows the schema of one part only, and would read a column that others lack as NULL.
+    parts = frame.inputFiles()
+    try:
+        found = part_schemas(spark, parts) if len(parts) > 1 else None
+    except PySparkException as exc:
+        raise ValueError(f"{spec.name}: unreadable dump: {str(exc)[:200]}") from None
+    for schema in found or [frame.schema]:
+        problem = schema_mismatch(spec.schema, schema)
+        if problem:
+            raise ValueError(f"{spec.name}: {problem}")
     return frame.select(*[F.col(f.name) for f in spec.schema.fields])
 
 
@@ -208,7 +257,7 @@ def load_dumps(spark: SparkSession, dump_dir: str, reuse: bool = True) -> Catalo
         return Catalog(spark, dump_dir=dump_dir)
     key = (spark.sparkContext.applicationId, spark._jsparkSession.hashCode(),
            os.path.abspath(dump_dir))
-    listing = _listing(spark, dump_dir)
+    listing = _listing(spark, dump_dir, parts=True)
     with _PROBE_LOCK:
         cached = _CATALOGS.get(key)
         if cached is not None and cached[0] == listing:

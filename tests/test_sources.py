@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cloudgauge.sources.catalog import read_table, schema_mismatch
+from cloudgauge.sources.catalog import load_dumps, read_table, schema_mismatch
 from cloudgauge.sources.schemas import TABLES
 
 
@@ -52,3 +52,26 @@ def test_damaged_dump_is_refused_and_the_rest_load(spark, data_dir):
         fh.write("not parquet")
     got = {r["table_name"] for r in q.service_dump_load(spark, folder).collect()}
     assert got == {"nova_quotas"}
+
+
+def test_every_part_file_is_checked(spark, tmp_path):
+    """One part without a column, or with another type, refuses the table; its rows are not read."""
+    flavors = spark.createDataFrame([(n, f"f{n}", "small", 2, 4, 1, 0, 0, None, False, True) for n in range(6)],
+                                    TABLES["nova_flavors"].schema)
+    bad = {"lacking": flavors.drop("vcpus"), "wider": flavors.withColumn("vcpus", F.col("vcpus").cast("long")),
+           "fine": flavors.withColumn("extra", F.lit(1))}
+    for name, part in bad.items():
+        folder = tmp_path / name / "nova_flavors.parquet"
+        flavors.repartition(3).write.parquet(str(folder))
+        part.coalesce(1).write.mode("append").parquet(str(folder))
+        catalog = load_dumps(spark, str(tmp_path / name))
+        assert ("nova_flavors" in catalog.loaded()) == (name == "fine")
+        assert name == "fine" or "vcpus" in catalog.failed["nova_flavors"]
+
+
+def test_a_refreshed_folder_is_read_anew(spark, tmp_path):
+    rows = [(1, "VCPU"), (2, "MEMORY_MB")]
+    classes = spark.createDataFrame(rows, TABLES["placement_resource_classes"].schema)
+    for size in (1, 2):
+        classes.limit(size).coalesce(1).write.mode("overwrite").parquet(str(tmp_path / "placement_resource_classes.parquet"))
+        assert load_dumps(spark, str(tmp_path))["placement_resource_classes"].count() == size
