@@ -32,15 +32,14 @@ RESOURCE_TABLES = {
 # Heartbeat ages (seconds): agents count as alive at most 75 s, L3 agents under 75 s.
 AGENT_ALIVE_SECONDS = 75
 LB_OWNER = "neutron:LOADBALANCERV2"
+FLOATING_OWNER = "network:floatingip"
 
 
 # ---------------------------------------------------------------- addresses
 
 def _build_distinct_allocations(catalog: Catalog) -> DataFrame:
     """Allocations with exported copies removed: one row per (ip, subnet, network)."""
-    alloc = catalog["neutron_ipallocations"]
-    return (alloc.groupBy("ip_address", "subnet_id", "network_id")
-            .agg(F.max("port_id").alias("port_id")))
+    return catalog["neutron_ipallocations"].select("ip_address", "subnet_id", "network_id", "port_id").distinct()
 
 
 def distinct_allocations(catalog: Catalog) -> DataFrame:
@@ -260,12 +259,14 @@ def _build_port_inventory(catalog: Catalog) -> DataFrame:
 
     Allocations are listed per port before the join (the NULL port of reserved
     addresses is left out there). A port with two bindings of one type lists each
-    address twice, as a join of the three tables would.
+    address twice, as a join of the three tables would. Both tables are partitioned by port
+    once, which serves removing copies, grouping and joining.
     """
     ports = catalog["neutron_ports"].select(
         "id", "mac_address", "device_owner", "status", "network_id", "admin_state_up",
-        "ip_allocation").distinct()
-    ips = (distinct_allocations(catalog).filter(F.col("port_id").isNotNull())
+        "ip_allocation").repartition("id").distinct()
+    ips = (catalog["neutron_ipallocations"].filter(F.col("port_id").isNotNull())
+           .select("port_id", "ip_address", "subnet_id", "network_id").repartition("port_id").distinct()
            .groupBy("port_id").agg(F.collect_list("ip_address").alias("ips")))
     bindings = catalog.get("neutron_ml2_port_bindings")
     if bindings is not None:
@@ -304,15 +305,27 @@ def port_metrics(catalog: Catalog) -> MetricSet:
 
 
 def port_health_metrics(catalog: Catalog) -> MetricSet:
-    """``ports``, ``ports_lb_not_active`` and ``ports_no_ips`` over the port inventory."""
-    inv = port_inventory(catalog)
-    counts = inv.agg(
-        F.count(F.lit(1)).cast("double").alias("ports"),
-        F.count_if((F.col("device_owner") == LB_OWNER)
-                   & (F.coalesce("status", F.lit("")) != "ACTIVE")).cast("double").alias("lb"),
-        F.count_if((F.col("fixed_ips") == "")
-                   & (F.coalesce("ip_allocation", F.lit("")) != "none")).cast("double")
-        .alias("noip"))
+    """``ports``, ``ports_lb_not_active`` and ``ports_no_ips`` over the port inventory.
+
+    Without binding rows, which repeat ports, only what decides the counts is shuffled: the id,
+    two flags and a 16-byte digest that tells the rows of one id apart.
+    """
+    late = (F.col("device_owner") == LB_OWNER) & (F.coalesce("status", F.lit("")) != "ACTIVE")
+    needs_ip = F.coalesce("ip_allocation", F.lit("")) != "none"
+    if catalog.has("neutron_ml2_port_bindings"):
+        rows = port_inventory(catalog).select(late.alias("late"), (needs_ip & (F.col("fixed_ips") == "")).alias("bare"))
+    else:
+        columns = ["mac_address", "device_owner", "status", "network_id", "admin_state_up", "ip_allocation"]
+        # NULLs do not enter a hash, so their places do.
+        nulls = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in columns))
+        ports = catalog["neutron_ports"].select(
+            "id", late.alias("late"), needs_ip.alias("needs_ip"), F.xxhash64(*columns, nulls).alias("a"),
+            F.xxhash64(nulls, *reversed(columns)).alias("b")).repartition("id").distinct()
+        holders = catalog["neutron_ipallocations"].select(F.col("port_id").alias("id"), F.lit(True).alias("held"))
+        rows = (ports.join(holders.where("id is not null").repartition("id").distinct(), "id", "left")
+                .select("late", (F.col("needs_ip") & F.col("held").isNull()).alias("bare")))
+    counts = rows.agg(F.count(F.lit(1)).cast("double").alias("ports"), F.count_if("late").cast("double").alias("lb"),
+                      F.count_if("bare").cast("double").alias("noip"))
     long = counts.select(F.inline(F.array(
         F.struct(F.lit("ports").alias("family"), F.col("ports").alias("value")),
         F.struct(F.lit("ports_lb_not_active").alias("family"), F.col("lb").alias("value")),
@@ -373,9 +386,28 @@ def router_metrics(catalog: Catalog) -> MetricSet:
             .add("routers", count_family(inv)).add("routers_not_active", not_active))
 
 
+def floating_ips(catalog: Catalog) -> DataFrame:
+    """Floating IPs; without their table, rebuilt from the ports that hold their addresses.
+
+    Such a port stands for one floating IP: its id, project, network and lowest address (as text)
+    are known. Router and status are not and stay NULL.
+    """
+    stored = catalog.get("neutron_floatingips")
+    if stored is not None:
+        return stored
+    ports = (catalog["neutron_ports"].where(F.col("device_owner") == FLOATING_OWNER)
+             .select("id", "project_id", "network_id").distinct())
+    held = catalog["neutron_ipallocations"].select(F.col("port_id").alias("id"), "ip_address")
+    addresses = held.join(ports, "id", "left_semi").groupBy("id").agg(F.array_min(F.collect_set("ip_address")).alias("ip"))
+    none = F.lit(None).cast("string")
+    return ports.join(addresses, "id", "left").select(
+        "id", "project_id", F.col("ip").alias("floating_ip_address"), F.col("network_id").alias("floating_network_id"),
+        none.alias("router_id"), none.alias("status"))
+
+
 def floating_ip_metrics(catalog: Catalog) -> MetricSet:
     """``floating_ip`` info, the count, and those with a router but not active."""
-    fips = catalog["neutron_floatingips"]
+    fips = floating_ips(catalog)
     labels = ("floating_ip_address", "floating_network_id", "id", "project_id", "router_id",
               "status")
     info = fips.select(*[text(c).alias(c) for c in labels], F.lit(1.0).alias("value"))
@@ -647,3 +679,10 @@ UNION ALL
 SELECT 'networks', '', '', '', '', '', '', '', '', '', '', '',
        CAST(count(*) AS DOUBLE) FROM n
 """
+
+FLOATING_IPS_SQL = """
+SELECT p.id, p.project_id, min(a.ip_address) AS floating_ip_address, p.network_id AS floating_network_id,
+       CAST(NULL AS VARCHAR) AS router_id, CAST(NULL AS VARCHAR) AS status
+FROM (SELECT DISTINCT id, project_id, network_id FROM neutron_ports WHERE device_owner = 'network:floatingip') p
+LEFT JOIN neutron_ipallocations a ON a.port_id = p.id GROUP BY ALL
+"""

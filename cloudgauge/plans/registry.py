@@ -71,8 +71,7 @@ JOBS: tuple[MetricJob, ...] = (
               ("neutron_ha_router_agent_port_bindings", "neutron_agents")),
     MetricJob("neutron", "neutron_router_metrics", _no_clock(neutron.router_metrics),
               ("neutron_routers", "neutron_ports")),
-    MetricJob("neutron", "neutron_floating_ip_metrics", _no_clock(neutron.floating_ip_metrics),
-              ("neutron_floatingips",)),
+    MetricJob("neutron", "neutron_floating_ip_metrics", _no_clock(neutron.floating_ip_metrics), ()),
     MetricJob("neutron", "neutron_network_metrics", _no_clock(neutron.network_metrics),
               ("neutron_subnets",)),
     MetricJob("neutron", "neutron_port_metrics", _no_clock(neutron.port_metrics),

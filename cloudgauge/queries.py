@@ -7,6 +7,8 @@ job's result as a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 import uuid
 
@@ -17,9 +19,9 @@ from .operators.projects import project_dimension as _project_dimension
 from .operators.samples import duplicate_series
 from .plans import cinder, keystone, neutron, nova, placement, reports, services
 from .plans import registry, snapshot
-from . import streaming
+from . import __version__, streaming
 from .session import work_path
-from .sources.catalog import Catalog, dump_load_report, load_dumps
+from .sources.catalog import Catalog, dump_files, dump_load_report, load_dumps
 
 # Clock of the registered snapshot jobs: reruns on the same dumps give the same rows.
 DEFAULT_AS_OF = "2027-01-01 00:00:00"
@@ -38,6 +40,15 @@ def _run_folder(spark: SparkSession, kind: str) -> str:
     return work_path(spark, kind, uuid.uuid4().hex)
 
 
+def _shared_folder(spark: SparkSession, kind: str, dump_dir: str, *settings: str) -> str:
+    """A folder for what the files of ``dump_dir`` give under ``settings``, shared by later runs.
+
+    Its name is a digest of every file's name, size and time, so a changed dump gets a new one.
+    """
+    manifest = json.dumps([__version__, dump_dir, settings, dump_files(spark, dump_dir)])
+    return work_path(spark, kind, hashlib.sha256(manifest.encode()).hexdigest())
+
+
 def _clock(as_of: str = DEFAULT_AS_OF):
     return F.lit(as_of).cast("timestamp_ntz")
 
@@ -67,9 +78,10 @@ def metrics_snapshot(spark: SparkSession, dump_dir: str, out_dir: str | None = N
                      as_of: str = DEFAULT_AS_OF, prefix: str = snapshot.DEFAULT_PREFIX) -> DataFrame:
     """Write the samples table of every configured service and return it.
 
-    Without ``out_dir`` the table goes below the session's checkpoint folder.
+    Without ``out_dir`` the table goes below the session's checkpoint folder, where it serves
+    later calls as long as the files of the dump stay as they are.
     """
-    out_dir = out_dir or _run_folder(spark, "cloudgauge-samples")
+    out_dir = out_dir or _shared_folder(spark, "cloudgauge-samples", dump_dir, as_of, prefix)
     return snapshot.metrics_snapshot(_catalog(spark, dump_dir), out_dir, as_of, prefix)
 
 

@@ -178,6 +178,11 @@ def dump_names(spark: SparkSession, dump_dir: str) -> set[str]:
     return {name for name, _, _ in _listing(spark, dump_dir)}
 
 
+def dump_files(spark: SparkSession, dump_dir: str) -> list[tuple[str, int, int]]:
+    """``(name, length, modification time)`` of every file of a dump folder, part files included."""
+    return _listing(spark, dump_dir, parts=True)
+
+
 def _dump_path(dump_dir: str, name: str) -> str:
     return os.path.join(dump_dir, f"{name}.parquet")
 

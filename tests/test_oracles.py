@@ -70,3 +70,9 @@ def test_orphan_compute_ports(spark, data_dir, scale):
     dump_dir = os.path.join(data_dir, scale)
     got = q.orphan_compute_ports(spark, dump_dir).select("port_id", "ips")
     assert_same_rows(got, dump_dir, neutron.ORPHAN_COMPUTE_PORTS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_floating_ips_from_ports(spark, data_dir, scale):
+    dump_dir = os.path.join(data_dir, scale)
+    assert assert_same_rows(neutron.floating_ips(catalog.load_dumps(spark, dump_dir)), dump_dir, neutron.FLOATING_IPS_SQL) > 0

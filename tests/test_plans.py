@@ -17,7 +17,7 @@ PLANNED = [
     "cinder_volume_status_counts", "cinder_limit_metrics", "cinder_volume_type_quotas",
     "cinder_all_quotas", "orphan_volume_attachments", "identity_domain_metrics",
     "identity_project_metrics", "neutron_port_metrics", "neutron_port_health_counts",
-    "neutron_subnet_metrics", "neutron_ip_used", "neutron_ip_total", "neutron_quota_metrics",
+    "neutron_floating_ip_metrics", "neutron_subnet_metrics", "neutron_ip_used", "neutron_ip_total", "neutron_quota_metrics",
     "neutron_resource_counts", "orphan_compute_ports", "ip_allocation_conflicts",
     "flavor_usage_by_project", "instances_on_unknown_hosts", "quota_row_conflicts",
     "nova_live_instances", "nova_live_compute_nodes", "cinder_quota_limits", "ip_range_sizes",
@@ -39,6 +39,12 @@ def test_plan_is_jvm_side_and_keyed(spark, data_dir, name):
     assert "FileScan parquet" in plan
 
 
+@pytest.mark.parametrize("name", ["neutron_port_metrics", "neutron_port_health_counts", "neutron_ip_used"])
+def test_ports_and_addresses_are_grouped_by_hash(spark, data_dir, name):
+    df = getattr(q, name)(spark, os.path.join(data_dir, "sf0.01"))
+    assert "SortAggregate" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_live_filter_reaches_scan(spark, data_dir):
     df = q.nova_live_instances(spark, os.path.join(data_dir, "sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
