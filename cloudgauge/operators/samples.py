@@ -35,6 +35,10 @@ class Family:
     help: str | None = None
     # When set, the frame holds several families and this column names each row's.
     name_col: str | None = None
+    # Families with one row per row of the same source are computed in one pass over it.
+    source: DataFrame | None = None
+    texts: dict[str, Column] = field(default_factory=dict)
+    value: Column | None = None
 
     @property
     def help_text(self) -> str:
@@ -58,6 +62,13 @@ class MetricSet:
                                     labels, help))
         return self
 
+    def add_rows(self, name: str, source: DataFrame, labels: dict[str, Column], value: Column) -> "MetricSet":
+        """Add a family with one sample per row of ``source``; ``labels`` are text columns over it."""
+        value = value.cast("double")
+        frame = source.select(*[label.alias(key) for key, label in labels.items()], value.alias("value"))
+        self.families.append(Family(name, frame, tuple(labels), source=source, texts=labels, value=value))
+        return self
+
     def add_many(self, frame: DataFrame, family_col: str, labels: tuple[str, ...] = (),
                  names: tuple[str, ...] = ()) -> "MetricSet":
         """Add several families held in one frame; ``family_col`` names each row's family.
@@ -122,6 +133,22 @@ class MetricSet:
         return out
 
 
+def joint_samples(sets: list[MetricSet], prefix: str) -> DataFrame:
+    """Rows of the samples table of several sets; each source of row-wise families is read once."""
+    parts, shared = [], {}
+    for ms in sets:
+        for fam in ms.families:
+            if fam.source is None:
+                parts.append(MetricSet(ms.subsystem, [fam]).samples(prefix))
+            else:
+                shared.setdefault(id(fam.source), (fam.source, []))[1].append((ms.subsystem, fam))
+    for source, families in shared.values():
+        parts.append(source.select(F.inline(F.array(*(F.struct(
+            F.lit(subsystem).alias("service"), F.lit(metric_name(prefix, subsystem, fam.name)).alias("metric"),
+            label_text(fam.texts).alias("label_text"), fam.value.alias("value")) for subsystem, fam in families)))))
+    return union_all(parts)
+
+
 def metric_name(prefix: str, subsystem: str, family: str) -> str:
     """``<prefix>_<subsystem>_<family>``, leaving out empty parts."""
     return "_".join(p for p in (prefix, subsystem, family) if p)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ..functions.status import VOLUME_STATUSES, status_code
 from ..operators.common import bool_text, int_text, live_flag, text
-from ..operators.histogram import status_histogram
+from ..operators.histogram import status_counts, status_histogram
 from ..operators.projects import resolve_tenants
-from ..operators.samples import MetricSet, count_family
+from ..operators.samples import MetricSet
 from ..sources.catalog import Catalog, MissingTable
 from . import keystone
 
@@ -200,34 +200,29 @@ def volume_inventory(catalog: Catalog) -> DataFrame:
 def volume_gb_metrics(catalog: Catalog) -> MetricSet:
     """``volume_gb`` per live volume row: its size in GB."""
     inv = volume_inventory(catalog)
-    labels = ("id", "name", "status", "availability_zone", "bootable", "tenant_id", "user_id",
-              "volume_type", "server_id")
-    frame = inv.select(
-        "id", text("name").alias("name"), text("status").alias("status"),
-        text("availability_zone").alias("availability_zone"),
-        bool_text("bootable").alias("bootable"), text("project_id").alias("tenant_id"),
-        text("user_id").alias("user_id"), text("volume_type").alias("volume_type"),
-        text("server_id").alias("server_id"),
-        F.coalesce("size", F.lit(0)).cast("double").alias("value"))
-    return MetricSet(SUBSYSTEM, columns=labels).add("volume_gb", frame, labels)
+    return MetricSet(SUBSYSTEM).add_rows("volume_gb", inv, {
+        "id": F.col("id"), "name": text("name"), "status": text("status"),
+        "availability_zone": text("availability_zone"), "bootable": bool_text("bootable"),
+        "tenant_id": text("project_id"), "user_id": text("user_id"), "volume_type": text("volume_type"),
+        "server_id": text("server_id")}, F.coalesce("size", F.lit(0)))
 
 
 def volume_status_metrics(catalog: Catalog) -> MetricSet:
     """``volume_status`` per live volume row: the code of its status."""
     inv = volume_inventory(catalog)
-    labels = ("id", "name", "status", "bootable", "tenant_id", "size", "volume_type", "server_id")
-    frame = inv.select(
-        "id", text("name").alias("name"), text("status").alias("status"),
-        bool_text("bootable").alias("bootable"), text("project_id").alias("tenant_id"),
-        int_text("size").alias("size"), text("volume_type").alias("volume_type"),
-        text("server_id").alias("server_id"),
-        status_code(F.col("status"), VOLUME_STATUSES).alias("value"))
-    return MetricSet(SUBSYSTEM, columns=labels).add("volume_status", frame, labels)
+    return MetricSet(SUBSYSTEM).add_rows("volume_status", inv, {
+        "id": F.col("id"), "name": text("name"), "status": text("status"), "bootable": bool_text("bootable"),
+        "tenant_id": text("project_id"), "size": int_text("size"), "volume_type": text("volume_type"),
+        "server_id": text("server_id")}, status_code(F.col("status"), VOLUME_STATUSES))
 
 
 def volume_count_metrics(catalog: Catalog) -> MetricSet:
-    """``volumes``: number of live volume rows (joined rows when attachments repeat)."""
-    return MetricSet(SUBSYSTEM).add("volumes", count_family(volume_inventory(catalog)))
+    """``volumes``: number of live volume rows (joined rows when attachments repeat).
+
+    Summed from the counts per status, whose one pass also gives the histogram in a snapshot.
+    """
+    total = status_counts(volume_inventory(catalog), "status").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("value"))
+    return MetricSet(SUBSYSTEM).add("volumes", total)
 
 
 def volume_status_count_metrics(catalog: Catalog) -> MetricSet:

@@ -96,45 +96,36 @@ def flavor_ids(catalog: Catalog) -> DataFrame | None:
     return flavors.select(F.col("id").alias("__fid"), F.col("flavorid").alias("__flavorid"))
 
 
+def _build_server_rows(catalog: Catalog) -> DataFrame:
+    """Live servers with the public id of their flavor as ``__flavorid``."""
+    inst, flavors = live_instances(catalog), flavor_ids(catalog)
+    if flavors is None:
+        return inst.withColumn("__flavorid", F.lit(None).cast("string"))
+    return inst.join(flavors, inst["instance_type_id"] == flavors["__fid"], "left")
+
+
+def server_rows(catalog: Catalog) -> DataFrame:
+    """Shared view of :func:`_build_server_rows`, built once per catalog."""
+    return catalog.view("nova_server_rows", _build_server_rows)
+
+
 def server_status_metrics(catalog: Catalog) -> MetricSet:
     """``server_status`` per live server, value the code of its resolved status."""
-    inst = live_instances(catalog)
-    flavors = flavor_ids(catalog)
-    if flavors is not None:
-        inst = inst.join(flavors, inst["instance_type_id"] == flavors["__fid"], "left")
-    else:
-        inst = inst.withColumn("__flavorid", F.lit(None).cast("string"))
     status = server_status(F.col("vm_state"), F.col("task_state"))
-    labels = ("uuid", "id", "name", "status", "tenant_id", "user_id", "availability_zone",
-              "flavor_id", "host_id", "hypervisor_hostname", "instance_libvirt", "address_ipv4",
-              "address_ipv6")
-    frame = inst.select(
-        F.col("uuid"),
-        F.col("uuid").alias("id"),
-        text("display_name").alias("name"),
-        status.alias("status"),
-        text("project_id").alias("tenant_id"),
-        text("user_id").alias("user_id"),
-        text("availability_zone").alias("availability_zone"),
-        text("__flavorid").alias("flavor_id"),
-        F.coalesce(F.sha2(F.concat(F.col("project_id"), F.col("host")), 224),
-                   F.lit("")).alias("host_id"),
-        text("host").alias("hypervisor_hostname"),
-        F.format_string("instance-%08x", F.col("id")).alias("instance_libvirt"),
-        F.lit("").alias("address_ipv4"),
-        F.lit("").alias("address_ipv6"),
-        status_code(status, SERVER_STATUSES).alias("value"),
-    )
-    return MetricSet(SUBSYSTEM, columns=labels).add("server_status", frame, labels)
+    return MetricSet(SUBSYSTEM).add_rows("server_status", server_rows(catalog), {
+        "uuid": F.col("uuid"), "id": F.col("uuid"), "name": text("display_name"), "status": status,
+        "tenant_id": text("project_id"), "user_id": text("user_id"), "availability_zone": text("availability_zone"),
+        "flavor_id": text("__flavorid"),
+        "host_id": F.coalesce(F.sha2(F.concat(F.col("project_id"), F.col("host")), 224), F.lit("")),
+        "hypervisor_hostname": text("host"), "instance_libvirt": F.format_string("instance-%08x", F.col("id")),
+        "address_ipv4": F.lit(""), "address_ipv6": F.lit("")}, status_code(status, SERVER_STATUSES))
 
 
 def server_local_gb_metrics(catalog: Catalog) -> MetricSet:
     """``server_local_gb`` per live server: its root disk size."""
-    frame = live_instances(catalog).select(
-        F.col("uuid").alias("id"), text("display_name").alias("name"),
-        text("project_id").alias("tenant_id"),
-        F.coalesce("root_gb", F.lit(0)).cast("double").alias("value"))
-    return MetricSet(SUBSYSTEM).add("server_local_gb", frame, ("id", "name", "tenant_id"))
+    return MetricSet(SUBSYSTEM).add_rows("server_local_gb", server_rows(catalog), {
+        "id": F.col("uuid"), "name": text("display_name"), "tenant_id": text("project_id")},
+        F.coalesce("root_gb", F.lit(0)))
 
 
 def server_totals_metrics(catalog: Catalog) -> MetricSet:
