@@ -19,6 +19,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import blocks, running_total
+from .common import blocks, running_total, saved
 
 # Text of one block; a longer document forms its own.
 BLOCK_TEXT_BYTES = 4 << 20
@@ -109,8 +110,8 @@ class WordEncoder:
         each starts with a space, which tells them apart. Words that hold an added token are
         encoded alone.
         """
-        new = list(dict.fromkeys(p for p in pieces if p not in self.slots))
-        words = [p for p in new if _SPACED_WORD.fullmatch(p)]
+        new = list(dict.fromkeys(filterfalse(self.slots.__contains__, pieces)))
+        words = list(filter(_SPACED_WORD.fullmatch, new))
         everything = "".join(words)
         if named := [token for token in self.added if token in everything]:
             words = [w for w in words if not any(token in w for token in named)]
@@ -120,7 +121,7 @@ class WordEncoder:
             begins = np.flatnonzero(self.starts_word[ids])
             if len(begins) == len(words):  # else the vocabulary joins words, and each is encoded alone
                 self._store(words, ids, np.append(begins[1:], len(ids)))
-        if others := [p for p in new if p not in self.slots]:
+        if others := list(filterfalse(self.slots.__contains__, new)):
             encoded = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
             self._store(others, np.array([n for ids in encoded for n in ids]), np.cumsum([len(ids) for ids in encoded]))
         return np.fromiter(map(self.slots.__getitem__, pieces), np.int64, len(pieces))
@@ -128,7 +129,14 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and the number of ids of each text. Null is empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        if pc.any(pc.match_substring_regex(texts, _WIDE_SPACE)).as_py():
+        wide = pc.match_substring_regex(texts, _WIDE_SPACE).to_numpy(zero_copy_only=False)
+        if wide.any() and not wide.all():  # only texts with such space take the slower way
+            parts = [self.encode(texts.filter(pa.array(mask))) for mask in (~wide, wide)]
+            ids, counts = (np.concatenate(values) for values in zip(*parts))
+            place = np.argsort(np.argsort(wide, kind="stable"))
+            starts, counts = (np.cumsum(counts) - counts)[place], counts[place]
+            return ids[np.arange(len(ids)) + np.repeat(starts - np.cumsum(counts) + counts, counts)], counts
+        if wide.any():
             split = pa.array([_BETWEEN_WORDS.split(t) for t in texts.to_pylist()], pa.large_list(pa.large_string()))
         else:
             split = pc.split_pattern(texts, " ")
@@ -137,7 +145,9 @@ class WordEncoder:
         words = pc.dictionary_encode(split.flatten())
         if len(self.slots) > REMEMBERED_WORDS:
             self._forget()
-        slots = self._slots_of([f" {w}" for w in words.dictionary.to_pylist()])[words.indices.to_numpy()]
+        blank = pa.scalar("", pa.large_string())
+        spaced = pc.binary_join_element_wise(blank, words.dictionary, pa.scalar(" ", pa.large_string()))
+        slots = self._slots_of(spaced.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
         leading = split.flatten().take(pa.array(first)).to_pylist()  # the first word has no space before it
         slots[first] = self._slots_of(leading)
         ends = np.array(self.ends, copy=True)
@@ -195,6 +205,7 @@ def token_index(files: DataFrame) -> DataFrame:
                     "doc_id": pa.array(doc_ids, pa.int64()), "n_tokens": pa.array(map(len, ids), pa.int64()),
                     "ids_crc32": pa.array([zlib.crc32(i.astype("<u4").tobytes()) for i in ids], pa.int64())})
 
-    found = files.mapInArrow(check, "doc_id long, n_tokens long, ids_crc32 long")
+    # Saved, as sorting by id reads its input twice.
+    found = saved(files.mapInArrow(check, "doc_id long, n_tokens long, ids_crc32 long"))
     return running_total(found, [F.col("doc_id")], "n_tokens", "start").select(
         "doc_id", F.col("start").cast("long").alias("start"), "n_tokens", "ids_crc32")

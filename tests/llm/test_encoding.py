@@ -48,8 +48,10 @@ def test_token_files_hold_the_library_s_ids(spark, tmp_path, rows):
     checks = sorted((doc_id, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for doc_id, ids in (
         (doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]) for doc_id, text, _ in rows))
     assert sorted((r.doc_id, r.n_tokens, r.ids_crc32) for r in found) == checks
-    assert sorted(r.start for r in found) == [sum(n for _, n, _ in sorted(
-        ((r.start, r.n_tokens, 0) for r in found))[:i]) for i in range(len(found))]
+    before = 0
+    for row, (doc_id, *_) in zip(sorted(found, key=lambda r: r.start), checks):
+        assert (row.doc_id, row.start) == (doc_id, before)  # documents lie in the order of their ids
+        before += row.n_tokens
 
 
 @pytest.mark.parametrize("chunk", [5, 64, 1 << 16])
