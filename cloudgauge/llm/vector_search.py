@@ -56,14 +56,19 @@ def _curve_keys(vectors: np.ndarray, curve: int) -> np.ndarray:
     return hilbert_keys((place * ((1 << BITS) - 1)).astype(np.int64), BITS)
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the ``k`` largest scores, largest first, ties to smaller ids."""
-    if len(scores) > k:
-        least = scores[np.argpartition(-scores, k - 1)[k - 1]]
-        at = np.flatnonzero(scores >= least)
-    else:
-        at = np.arange(len(scores))
-    return at[np.lexsort((ids[at], -scores[at]))[:k]]
+def _best(query: np.ndarray, matrix: np.ndarray, ids: np.ndarray, rough: np.ndarray, slack: float,
+          k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and inner products of the ``k`` nearest rows of ``matrix``, ties to smaller ids.
+
+    ``rough`` are the products from a matrix product, whose last bits depend on where a row
+    stands. Every row within ``slack`` of the best is scored again by itself, so that equal
+    vectors score the same.
+    """
+    least = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
+    at = np.flatnonzero((rough >= least - slack) & (rough > -np.inf))
+    scores = (matrix[at] * query).sum(axis=1)
+    order = np.lexsort((ids[at], -scores))[:k]
+    return ids[at[order]], scores[order]
 
 
 def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, curves: int = 4,
@@ -130,15 +135,13 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, curves: in
         found = []
         if len(asked) and len(offered):
             ids, matrix = offered["vec_id"].to_numpy(), np.stack(offered["v"].to_numpy())
+            longest = np.linalg.norm(matrix, axis=1).max() * 1e-13 * matrix.shape[1]
             for first in range(0, len(asked), 256):
                 some = asked.iloc[first:first + 256]
-                # Rounded, equal vectors score the same wherever they stand in the matrix.
-                scores = np.round(np.stack(some["q_v"].to_numpy()) @ matrix.T, 13)
+                scores = np.stack(some["q_v"].to_numpy()) @ matrix.T
                 for query_id, query, row in zip(some["q_id"], some["q_v"], scores):
                     row[ids == query_id] = -np.inf
-                    at = _best(row, ids, k)
-                    at = at[row[at] > -np.inf]
-                    found.append((query_id, ids[at], (matrix[at] * query).sum(axis=1)))
+                    found.append((query_id, *_best(query, matrix, ids, row, np.linalg.norm(query) * longest, k)))
         return pd.DataFrame(found, columns=["query_id", "vec_ids", "scores"])
 
     asked = asked.toDF(*(f"q_{name}" for name in asked.columns))

@@ -23,14 +23,15 @@ def test_hilbert_curve_steps_to_neighbours():
         assert (np.abs(np.diff(grid[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
-def test_recall_and_scores_without_structure(spark):
-    vectors = np.random.default_rng(2).normal(size=(2000, 32)).astype(np.float32)
+@pytest.mark.parametrize("length", [1, 1e-8])
+def test_recall_and_scores_without_structure(spark, length):
+    vectors = (np.random.default_rng(2).normal(size=(2000, 32)) * length).astype(np.float32)
     rows = [(n, v.tolist(), "") for n, v in enumerate(vectors)]
     found = nearest_vectors(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 20 == 0, cell_rows=100).collect()
     exact, hits = vectors.astype(float) @ vectors.astype(float).T, 0
     np.fill_diagonal(exact, -np.inf)
     for row in found:
-        assert row.score == pytest.approx(exact[row.query_id, row.vec_id], abs=1e-12)
+        assert row.score == pytest.approx(exact[row.query_id, row.vec_id], abs=1e-12 * length ** 2)
         hits += row.vec_id in np.argsort(-exact[row.query_id])[:20]
     assert len(found) == 100 * 20 and hits / len(found) > 0.9
 
