@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from .operators.projects import project_dimension as _project_dimension
 from .operators.samples import duplicate_series
-from .plans import cinder, keystone, neutron, nova, placement, reports, services
+from .plans import cinder, history, keystone, neutron, nova, placement, reports, services
 from .plans import registry, snapshot
 from . import __version__, streaming
 from .session import work_path
@@ -485,6 +485,24 @@ def project_tree_rollup(spark, dump_dir):
     return reports.project_tree_rollup(_catalog(spark, dump_dir))
 
 
+def capacity_history(spark, dump_dir, as_of: str = DEFAULT_AS_OF):
+    """Servers, vCPUs, memory and volumes per zone at every midnight up to ``as_of``."""
+    return history.capacity_history(_catalog(spark, dump_dir), _clock(as_of))
+
+
+def project_usage_metering(spark: SparkSession, dump_dir: str, rejected_dir: str | None = None,
+                           as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Hours of servers, vCPUs, memory and volumes per month and project, for chargeback.
+
+    Records that cannot be metered are written to ``rejected_dir`` with the reason. By default
+    that is a new folder below the shared checkpoint folder.
+    """
+    catalog, clock = _catalog(spark, dump_dir), _clock(as_of)
+    rejected = history.runs(catalog, clock).where("problem is not null")
+    rejected.write.parquet(rejected_dir or _run_folder(spark, "cloudgauge-unmetered"))
+    return history.project_usage(catalog, clock)
+
+
 def quota_row_conflicts(spark, dump_dir):
     """Projects with several live quota rows for one resource, and which row wins."""
     return reports.quota_row_conflicts(_catalog(spark, dump_dir))
