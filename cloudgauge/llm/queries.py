@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,8 +91,11 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal data replaced by surrogates."""
-    key = spark.conf.get(SURROGATE_KEY, "set a secret of your own")
+    """Every document with its personal data replaced by surrogates.
+
+    Without a secret in the session, each run draws one of its own and forgets it.
+    """
+    key = spark.conf.get(SURROGATE_KEY, None) or secrets.token_hex(32)
     return replace_personal_data(_table(spark, folder, "documents"), key)
 
 

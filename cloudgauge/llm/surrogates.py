@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -49,6 +50,9 @@ _TITLES = ("Mr|Mrs|Ms|Miss|Mx|Dr|Prof|Professor|Doctor|Sir|Dame|Lady|Lord|Herr|H
            "Доктор|Профессор")
 _WORD = r"[^\W\d_a-z][^\W\d_]+"
 _PERSON = re.compile(rf"\b(?:{_TITLES})\b\.?[ ](?:(?:{_TITLES})\b\.?[ ])*({_WORD}(?:[ -]{_WORD}){{0,2}})")
+# Two capitalised words are a person where someone meets, writes or signs.
+_ACTS = "met|said|says|wrote|writes|asked|told|called|emailed|phoned|replied|thanked|married"
+_ACTING = re.compile(rf"\b({_WORD}[ ]{_WORD})(?=[ ](?:{_ACTS})\b)|(?<=\b(?:met|ear|ked|old)[ ])({_WORD}[ ]{_WORD})\b")
 _GIVEN = re.compile(rf"\b({'|'.join(_LIST_OF)})(?:[ ][^\W\d_a-z]\.)*((?:[ -]{_WORD}){{1,2}})")
 _LOCAL = re.compile(r"[\w.%+-]")
 _DOMAIN = re.compile(r"(?:[^\W_](?:[\w-]*[^\W_])?\.)+[^\W\d_]{2,}")
@@ -58,7 +62,10 @@ _NUMBERS = (
     ("card", re.compile(r"\d(?:[ -]?\d){12,18}(?!\w)")),
     ("phone", re.compile(r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)")),
 )
-KINDS = ("email", "phone", "ip", "card", "name")
+_IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b")
+_IPV6 = re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])")
+_YEAR = re.compile(r"(?:19|20)\d\d")
+KINDS = ("email", "phone", "ip", "card", "iban", "name")
 
 
 def _check_digit(digits: str) -> int:
@@ -76,7 +83,44 @@ def _people(text: str) -> set[str]:
         surnames = list(takewhile(lambda word: word[0].isupper(), re.split("[ -]", m[2])[1:]))
         if surnames:
             people.update([m[1], *surnames])
-    return people
+    for m in _ACTING.finditer(text):
+        people.update((m[1] or m[2]).split(" "))
+    # What a text also writes in lower case is a common word, such as one that starts a sentence.
+    # Parts of addresses do not count.
+    return {name for name in people if not re.search(rf"(?<![\w.@/-]){re.escape(name.lower())}(?![\w@/-]|\.\w)", text)}
+
+
+def _is_number(kind: str, value: str) -> bool:
+    """Whether digits that look like ``kind`` can be that, and not a year, timestamp or ISBN."""
+    digits = [c for c in value if c.isdigit()]
+    if kind == "ip":
+        return all(int(part) < 256 for part in value.split("."))
+    if kind == "card":  # issuers use these first digits, and the last one is a check digit
+        issued = digits[0] in "3456" or 2221 <= int("".join(digits[:4])) <= 2720
+        return issued and int(digits[-1]) == _check_digit("".join(digits[:-1]))
+    if value[0] in "+(":
+        return len(digits) <= 15
+    groups = re.split("[ .()-]+", value)
+    book = len(digits) == 13 and value.startswith(("978", "979"))
+    return 9 <= len(digits) <= 15 and len(groups) > 1 and not book and not all(map(_YEAR.fullmatch, groups))
+
+
+def _iban_check(country: str, account: str) -> int:
+    """The two check digits of an account number."""
+    return 98 - int("".join(str(int(c, 36)) for c in f"{account}{country}00")) % 97
+
+
+def _is_iban(value: str) -> bool:
+    packed = value.replace(" ", "")
+    return int(packed[2:4]) == _iban_check(packed[:2], packed[4:])
+
+
+def _is_ipv6(value: str) -> bool:
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return False
+    return len([part for part in value.split(":") if part]) > 1
 
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
@@ -96,11 +140,13 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
             continue
         for kind, pattern in _NUMBERS:
             hit = pattern.match(text, m.start())
-            if hit and (kind != "ip" or all(int(x) < 256 for x in hit[0].split("."))) and (
-                    kind != "phone" or sum(map(str.isdigit, hit[0])) >= 9 or hit[0][0] in "+("):
+            if hit and _is_number(kind, hit[0]):
                 found.append((m.start(), hit.end(), kind))
                 end = hit.end()
                 break
+    found += [(*m.span(), "iban") for m in _IBAN.finditer(text) if _is_iban(m[0])]
+    if text.count(":") > 1:
+        found += [(*m.span(), "ip") for m in _IPV6.finditer(text) if _is_ipv6(m[0])]
     people = _people(text)
     if people:  # other mentions of a part of the name are the same people
         words = "|".join(sorted(map(re.escape, people), key=len, reverse=True))
@@ -122,6 +168,11 @@ def surrogate(value: str, kind: str, hidden: Permutation) -> str:
     and script, any other name its pattern of vowels and consonants. A made-up name that
     collides with a listed one is moved on until it does not.
     """
+    if kind == "ip" and ":" in value:
+        return str(ipaddress.IPv6Address(hidden.move(int(ipaddress.IPv6Address(value)), 1 << 128, b"ipv6")))
+    if kind == "iban":  # the country stays, and the check digits fit the new account
+        account = hidden.text(value[4:], LETTERS, f"iban{value[:2]}")
+        return f"{value[:2]}{_iban_check(value[:2], account.replace(' ', '')):02d}{account}"
     if kind == "ip":
         number = 0
         for part in value.split("."):
@@ -153,14 +204,16 @@ def surrogate(value: str, kind: str, hidden: Permutation) -> str:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in every text of ``docs`` (``doc_id, text``).
 
-    Found are e-mail addresses, phone, card and IP addresses' numbers, and people named with
-    a title or by a listed given name and a surname, along with other mentions of their names. Surrogates come from permutations
+    Found are e-mail and IP addresses, phone, card and bank account numbers, and people named with
+    a title, by a listed given name and a surname, or by two names where they meet, write or
+    speak, along with other mentions of their names. Card and account numbers must have valid
+    check digits. Surrogates come from permutations
     under ``key``: the same value gets the same surrogate in every document and run, two
     values never get the same one, and no table of values is kept. Whoever holds the key can
     undo it.
 
     Returns ``doc_id, text`` and the number of replacements of each kind (``n_email, n_phone,
-    n_ip, n_card, n_name``), one row per row of ``docs``. Texts without personal data come
+    n_ip, n_card, n_iban, n_name``), one row per row of ``docs``. Texts without personal data come
     back unchanged, null as null. Only the two columns are read.
     """
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
