@@ -32,8 +32,8 @@ from .common import blocks, running_total, saved
 # Text of one block; a longer document forms its own.
 BLOCK_TEXT_BYTES = 4 << 20
 
-# Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+# Words whose ids a worker remembers before it starts afresh, at about 150 bytes each.
+REMEMBERED_WORDS = 2_000_000
 
 # New words that go through the tokenizer as one text.
 JOINED_WORDS = 2000
@@ -91,6 +91,9 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.starts_word[[n for token, n in vocabulary.items() if token[0] == "\u0120"]] = True  # a space
+        # Many tokenizers also take a single line break by itself, so that lines can be cut there.
+        lines = [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str("a.\nb")]
+        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids if len(lines) == 4 else []
         self._forget()
 
     def _forget(self) -> None:
@@ -136,6 +139,15 @@ class WordEncoder:
             place = np.argsort(np.argsort(wide, kind="stable"))
             starts, counts = (np.cumsum(counts) - counts)[place], counts[place]
             return ids[np.arange(len(ids)) + np.repeat(starts - np.cumsum(counts) + counts, counts)], counts
+        if not wide.any() and len(self.line_break) == 1 and pc.any(pc.match_substring(texts, "\n")).as_py():
+            lines = pc.split_pattern(texts, "\n")
+            last = np.cumsum(pc.list_value_length(lines).to_numpy()) - 1
+            ids, counts = self.encode(lines.flatten())
+            ends = np.cumsum(counts)
+            breaks = np.ones(len(counts), np.int64)
+            breaks[last] = 0
+            total = np.cumsum(counts + breaks)[last]
+            return np.insert(ids, ends[breaks == 1], self.line_break[0]), np.diff(total, prepend=0)
         if wide.any():
             split = pa.array([_BETWEEN_WORDS.split(t) for t in texts.to_pylist()], pa.large_list(pa.large_string()))
         else:
