@@ -33,7 +33,7 @@ from .common import blocks, running_total, saved
 BLOCK_TEXT_BYTES = 4 << 20
 
 # Words whose ids a worker remembers before it starts afresh, at about 150 bytes each.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 
 # New words that go through the tokenizer as one text.
 JOINED_WORDS = 2000
