@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.status import VOLUME_STATUSES, status_code
-from ..operators.common import bool_text, int_text, live_flag, text
+from ..operators.common import bool_text, int_text, latest_per_key, live_flag, text
 from ..operators.histogram import status_counts, status_histogram
 from ..operators.projects import resolve_tenants
 from ..operators.samples import MetricSet
@@ -279,6 +279,27 @@ def volume_capacity_by_type(catalog: Catalog) -> DataFrame:
         F.count_if(F.col("bootable") == F.lit(True)).cast("bigint").alias("bootable"))
 
 
+def volume_type_usage(catalog: Catalog) -> DataFrame:
+    """Per project and volume type: live volumes and gigabytes against the type's quota.
+
+    Volumes are summed by type id before the types' names join. A quota counts even if its type
+    does not exist or has no volumes; -1 stands for no quota.
+    """
+    keys = ["project_id", "volume_type"]
+    types = catalog["cinder_volume_types"].select(F.col("id").alias("volume_type_id"), F.col("name").alias("volume_type"))
+    held = (live_flag(catalog["cinder_volumes"]).where("project_id is not null").groupBy("project_id", "volume_type_id")
+            .agg(F.count(F.lit(1)).alias("volumes"), F.sum(F.coalesce("size", F.lit(0))).alias("volume_gb"))
+            .join(types, "volume_type_id", "left").groupBy(*keys)
+            .agg(F.sum("volumes").alias("volumes"), F.sum("volume_gb").alias("volume_gb")))
+    limits = live_flag(catalog["cinder_quotas"]).where("project_id is not null and resource like 'gigabytes\\__%'").select(
+        "project_id", F.expr("substring(resource, 11)").alias("volume_type"), "id", F.coalesce("hard_limit", F.lit(0)).alias("quota_gb"))
+    limits = latest_per_key(limits, keys, "id", ["quota_gb"], largest=False).drop("id")
+    rows = held.join(limits, keys, "full").select(
+        *keys, *(F.coalesce(name, F.lit(empty)).cast("bigint").alias(name)
+                 for name, empty in (("volumes", 0), ("volume_gb", 0), ("quota_gb", -1))))
+    return rows.withColumn("over", F.expr("quota_gb <> -1 and volume_gb > quota_gb"))
+
+
 def orphan_volume_attachments(catalog: Catalog) -> DataFrame:
     """Live volumes attached to a server that is not a live instance.
 
@@ -479,3 +500,15 @@ WHERE deleted = false
   AND ((lower(coalesce(status, '')) = 'in-use' AND coalesce(instance_uuid, '') = '')
        OR (lower(coalesce(status, '')) = 'available' AND coalesce(instance_uuid, '') <> ''))
 """
+
+VOLUME_TYPE_USAGE_SQL = """
+WITH v AS (SELECT project_id, t.name AS volume_type, count(*) AS volumes, sum(coalesce(size, 0)) AS volume_gb
+           FROM cinder_volumes v LEFT JOIN cinder_volume_types t ON t.id = v.volume_type_id
+           WHERE NOT v.deleted AND project_id IS NOT NULL GROUP BY ALL),
+q AS (SELECT project_id, resource[11:] AS volume_type, coalesce(hard_limit, 0) AS quota_gb FROM cinder_quotas
+      WHERE NOT deleted AND project_id IS NOT NULL AND starts_with(resource, 'gigabytes_') AND len(resource) > 10
+      QUALIFY row_number() OVER (PARTITION BY project_id, resource ORDER BY id) = 1)
+SELECT project_id, volume_type, coalesce(volumes, 0)::BIGINT AS volumes, coalesce(volume_gb, 0)::BIGINT AS volume_gb,
+       coalesce(quota_gb, -1)::BIGINT AS quota_gb, coalesce(quota_gb <> -1 AND volume_gb > quota_gb, false) AS over
+FROM v FULL JOIN q USING (project_id, volume_type)
+"""

@@ -359,6 +359,21 @@ def quota_metrics(catalog: Catalog) -> MetricSet:
 
 # ---------------------------------------------------------------- reports
 
+HEADROOM_RESOURCES = ("instances", "cores", "ram")
+
+
+def compute_limits(catalog: Catalog) -> DataFrame:
+    """Per known project its limits ``q_instances, q_cores, q_ram``: its own or the default."""
+    grid = keystone.dimension(catalog).select(F.col("id").alias("project_id"))
+    default = {r: F.lit(COMPUTE_QUOTA_DEFAULTS[r]).cast("bigint") for r in HEADROOM_RESOURCES}
+    quotas = catalog.get("nova_quotas")
+    if quotas is None:
+        return grid.select("project_id", *(default[r].alias(f"q_{r}") for r in HEADROOM_RESOURCES))
+    own = quota_overrides(quotas, HEADROOM_RESOURCES)
+    return grid.join(own, "project_id", "left").select(
+        "project_id", *(F.coalesce(f"q_{r}", default[r]).alias(f"q_{r}") for r in HEADROOM_RESOURCES))
+
+
 def compute_quota_headroom(catalog: Catalog) -> DataFrame:
     """Per known project and resource (instances, cores, ram): limit, use, what is left.
 
@@ -366,17 +381,7 @@ def compute_quota_headroom(catalog: Catalog) -> DataFrame:
     aggregate, so a project holding a large share of servers is no hot spot), then
     joined to the project list.
     """
-    dim = keystone.dimension(catalog)
-    resources = ("instances", "cores", "ram")
-    tenants = dim.select(F.col("id").alias("project_id"))
-    quotas = catalog.get("nova_quotas")
-    grid = tenants
-    if quotas is not None:
-        over = quota_overrides(quotas, resources).withColumnRenamed("project_id", "__qp")
-        grid = grid.join(over, grid["project_id"] == over["__qp"], "left").drop("__qp")
-    else:
-        for r in resources:
-            grid = grid.withColumn(f"q_{r}", F.lit(None).cast("bigint"))
+    grid = compute_limits(catalog)
     use = (live_int(catalog["nova_instances"]).groupBy("project_id").agg(
         F.count(F.lit(1)).alias("u_instances"),
         F.sum(F.coalesce("vcpus", F.lit(0))).alias("u_cores"),
@@ -384,10 +389,9 @@ def compute_quota_headroom(catalog: Catalog) -> DataFrame:
     grid = grid.join(use, "project_id", "left")
     rows = F.inline(F.array(*[
         F.struct(F.lit(r).alias("resource"),
-                 F.coalesce(F.col(f"q_{r}"), F.lit(COMPUTE_QUOTA_DEFAULTS[r]).cast("bigint"))
-                 .alias("quota_limit"),
+                 F.col(f"q_{r}").alias("quota_limit"),
                  F.coalesce(F.col(f"u_{r}"), F.lit(0)).cast("bigint").alias("used"))
-        for r in resources]))
+        for r in HEADROOM_RESOURCES]))
     out = grid.select("project_id", rows)
     unlimited = F.col("quota_limit") == -1
     return out.select(
@@ -420,8 +424,8 @@ def instances_on_unknown_hosts(catalog: Catalog) -> DataFrame:
     return inst.join(hosts, "host", "left_anti").select("uuid", "project_id", "host", "vm_state")
 
 
-def zone_capacity(catalog: Catalog) -> DataFrame:
-    """Per availability zone and hypervisor type: capacity and use of live hypervisors.
+def zoned_nodes(catalog: Catalog) -> DataFrame:
+    """Live hypervisors with their ``zone``, empty if unknown.
 
     A hypervisor's zone is the most frequent zone among live servers on its host (ties
     to the smallest text), found by counting (host, zone) pairs with a partial
@@ -434,7 +438,12 @@ def zone_capacity(catalog: Catalog) -> DataFrame:
     top = pairs.groupBy("host").agg(F.min_by(
         "availability_zone", F.struct(F.negative("n"), F.col("availability_zone"))).alias("zone"))
     nodes = live_int(catalog["nova_compute_nodes"])
-    nodes = nodes.join(top, "host", "left").withColumn("zone", F.coalesce("zone", F.lit("")))
+    return nodes.join(top, "host", "left").withColumn("zone", F.coalesce("zone", F.lit("")))
+
+
+def zone_capacity(catalog: Catalog) -> DataFrame:
+    """Per availability zone and hypervisor type: capacity and use of live hypervisors."""
+    nodes = zoned_nodes(catalog)
 
     def s(c: str) -> Column:
         return F.sum(F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c)

@@ -10,7 +10,8 @@ from ..operators.hierarchy import ancestor_paths, roll_up
 from ..operators.projects import resolve_tenants
 from ..operators.samples import union_all
 from ..sources.catalog import Catalog
-from . import keystone
+from . import keystone, nova
+from .addressing import public_address_register
 
 
 def tenant_resource_footprint(catalog: Catalog) -> DataFrame:
@@ -139,6 +140,62 @@ def hypervisor_overcommit(catalog: Catalog) -> DataFrame:
     return out.withColumn("overcommitted", F.coalesce(over, F.lit(False)))
 
 
+def abandoned_project_resources(catalog: Catalog) -> DataFrame:
+    """Every live server, volume, router, subnet and port whose project is unknown or disabled.
+
+    Resources without a project are left out.
+    """
+    kinds = [("server", live_int(catalog["nova_instances"]), "uuid"), ("volume", live_flag(catalog["cinder_volumes"]), "id"),
+             *((kind, catalog[f"neutron_{kind}s"], "id") for kind in ("router", "subnet", "port"))]
+    owned = union_all([rows.where("project_id <> ''").select(F.lit(kind).alias("kind"), F.col(key).alias("resource_id"), "project_id")
+                       for kind, rows, key in kinds])
+    known = catalog["keystone_project"].where("not is_domain").select(
+        F.col("id").alias("project_id"), F.coalesce("enabled", F.lit(False)).alias("active"))
+    reason = F.when(F.col("active").isNull(), "missing").otherwise("disabled")
+    return (owned.join(known, "project_id", "left").where("active is null or not active")
+            .select("kind", "resource_id", "project_id", reason.alias("reason")))
+
+
+def host_failure_impact(catalog: Catalog) -> DataFrame:
+    """Per live hypervisor what its failure takes down, and whether its zone has room for the servers.
+
+    Room is what the other hypervisors of the same zone and type have left after their allocation
+    ratios. Volumes and addresses are counted per server before they meet the hosts.
+    """
+    servers = live_int(catalog["nova_instances"]).where("host <> ''")
+    on_host = servers.select("host", "uuid").distinct()
+    load = servers.groupBy("host").agg(
+        F.count(F.lit(1)).alias("servers"), F.count_distinct("project_id").alias("projects"),
+        F.sum(F.coalesce("vcpus", F.lit(0))).alias("load_vcpus"), F.sum(F.coalesce("memory_mb", F.lit(0))).alias("load_memory_mb"))
+    volumes = (live_flag(catalog["cinder_volumes"]).groupBy(F.col("instance_uuid").alias("uuid")).agg(F.count(F.lit(1)).alias("n"))
+               .join(on_host, "uuid").groupBy("host").agg(F.sum("n").alias("volumes")))
+    addresses = (public_address_register(catalog).where("server_id is not null")
+                 .select(F.col("server_id").alias("uuid"), F.struct("subnet_id", "ip_address").alias("address"))
+                 .join(on_host, "uuid").groupBy("host").agg(F.count_distinct("address").alias("public_addresses")))
+
+    def left(size: str, ratio: str):
+        # Decimals add up to the same whatever the order, so a node's own share can be taken off again.
+        room = F.col(size) * F.coalesce(ratio, F.lit(1.0)) - F.col(f"{size}_used")
+        return F.greatest(room, F.lit(0.0)).cast("decimal(28,8)").alias(f"own_{size}")
+
+    group = ["zone", "hypervisor_type"]
+    nodes = nova.zoned_nodes(catalog).select(F.col("id").alias("node_id"), "host", *group, left("vcpus", "cpu_allocation_ratio"),
+                                             left("memory_mb", "ram_allocation_ratio"))
+    room = nodes.groupBy(*group).agg(F.sum("own_vcpus").alias("all_vcpus"), F.sum("own_memory_mb").alias("all_memory_mb"))
+    rows = nodes.join(room, group)
+    for part in (load, volumes, addresses):
+        rows = rows.join(part, "host", "left")
+
+    def count(source: str, name: str):
+        return F.coalesce(source, F.lit(0)).cast("bigint").alias(name)
+
+    return rows.select(
+        "node_id", "host", *group, count("servers", "servers"), count("projects", "projects"), count("load_vcpus", "vcpus"),
+        count("load_memory_mb", "memory_mb"), count("volumes", "volumes"), count("public_addresses", "public_addresses"),
+        *((F.col(f"all_{size}") - F.col(f"own_{size}")).cast("double").alias(f"spare_{size}") for size in ("vcpus", "memory_mb")),
+    ).withColumn("absorbable", F.expr("vcpus <= spare_vcpus and memory_mb <= spare_memory_mb"))
+
+
 def stale_quota_rows(catalog: Catalog) -> DataFrame:
     """Live quota override rows whose project is NULL or unknown to identity, for clean-up.
 
@@ -278,3 +335,38 @@ FROM r
 WHERE project_id IS NULL
    OR project_id NOT IN (SELECT id FROM keystone_project WHERE is_domain = false)
 """
+
+ABANDONED_PROJECT_RESOURCES_SQL = """
+WITH r AS (SELECT 'server' AS kind, uuid AS resource_id, project_id FROM nova_instances WHERE deleted = 0
+  UNION ALL SELECT 'volume', id, project_id FROM cinder_volumes WHERE NOT deleted
+  UNION ALL SELECT 'router', id, project_id FROM neutron_routers
+  UNION ALL SELECT 'subnet', id, project_id FROM neutron_subnets
+  UNION ALL SELECT 'port', id, project_id FROM neutron_ports)
+SELECT r.*, CASE WHEN project_id IN (SELECT id FROM keystone_project WHERE NOT is_domain) THEN 'disabled' ELSE 'missing' END AS reason
+FROM r WHERE project_id <> '' AND project_id NOT IN (SELECT id FROM keystone_project WHERE NOT is_domain AND enabled)
+"""
+
+# Each hypervisor against every server, volume and other hypervisor. Takes the public addresses
+# as the table expression ``r``.
+HOST_FAILURE_IMPACT_SQL = """
+WITH r AS ({addresses}),
+s AS (SELECT * FROM nova_instances WHERE deleted = 0 AND host <> ''),
+z AS (SELECT host, availability_zone AS zone FROM (SELECT host, availability_zone, count(*) AS n FROM s
+      WHERE availability_zone IS NOT NULL GROUP BY ALL)
+      QUALIFY row_number() OVER (PARTITION BY host ORDER BY n DESC, availability_zone) = 1),
+n AS (SELECT c.*, coalesce(z.zone, '') AS zone,
+             greatest(vcpus * coalesce(cpu_allocation_ratio, 1)::DOUBLE - vcpus_used, 0) AS free_c,
+             greatest(memory_mb * coalesce(ram_allocation_ratio, 1)::DOUBLE - memory_mb_used, 0) AS free_m
+      FROM nova_compute_nodes c LEFT JOIN z USING (host) WHERE deleted = 0),
+o AS (SELECT n.id AS node_id, n.host, n.zone, n.hypervisor_type,
+  (SELECT count(*) FROM s WHERE s.host = n.host) AS servers,
+  (SELECT count(DISTINCT project_id) FROM s WHERE s.host = n.host) AS projects,
+  (SELECT coalesce(sum(vcpus), 0)::BIGINT FROM s WHERE s.host = n.host) AS vcpus,
+  (SELECT coalesce(sum(memory_mb), 0)::BIGINT FROM s WHERE s.host = n.host) AS memory_mb,
+  (SELECT count(DISTINCT v.id) FROM cinder_volumes v JOIN s ON s.uuid = v.instance_uuid WHERE NOT v.deleted AND s.host = n.host) AS volumes,
+  (SELECT count(DISTINCT (subnet_id, ip_address)) FROM r JOIN s ON s.uuid = r.server_id WHERE s.host = n.host) AS public_addresses,
+  (SELECT coalesce(sum(free_c), 0) FROM n m WHERE m.id <> n.id AND m.zone = n.zone AND m.hypervisor_type = n.hypervisor_type) AS spare_vcpus,
+  (SELECT coalesce(sum(free_m), 0) FROM n m WHERE m.id <> n.id AND m.zone = n.zone AND m.hypervisor_type = n.hypervisor_type) AS spare_memory_mb
+  FROM n)
+SELECT *, vcpus <= spare_vcpus AND memory_mb <= spare_memory_mb AS absorbable FROM o
+"""

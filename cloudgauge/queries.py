@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from .operators.projects import project_dimension as _project_dimension
 from .operators.samples import duplicate_series
-from .plans import cinder, history, keystone, neutron, nova, placement, reports, services
+from .plans import addressing, cinder, history, keystone, neutron, nova, placement, reports, services
 from .plans import registry, snapshot
 from . import __version__, streaming
 from .session import work_path
@@ -517,3 +517,32 @@ def stale_quota_rows(spark, dump_dir):
     """Live quota rows of NULL or unknown projects, for clean-up."""
     return reports.stale_quota_rows(_catalog(spark, dump_dir))
 
+
+def volume_type_usage(spark, dump_dir):
+    """Per project and volume type: live volumes and gigabytes against the type's quota."""
+    return cinder.volume_type_usage(_catalog(spark, dump_dir))
+
+
+def public_address_register(spark, dump_dir):
+    """Who holds each public address in use: port, project and server."""
+    return addressing.public_address_register(_catalog(spark, dump_dir))
+
+
+def free_address_ranges(spark, dump_dir):
+    """Per subnet the ranges of consecutive free addresses."""
+    return addressing.free_address_ranges(_catalog(spark, dump_dir))
+
+
+def abandoned_project_resources(spark, dump_dir):
+    """Live resources of unknown or disabled projects, for clean-up."""
+    return reports.abandoned_project_resources(_catalog(spark, dump_dir))
+
+
+def host_failure_impact(spark, dump_dir):
+    """Per hypervisor what its failure takes down, and whether its zone can take over."""
+    return reports.host_failure_impact(_catalog(spark, dump_dir))
+
+
+def quota_exhaustion_forecast(spark, dump_dir, as_of: str = DEFAULT_AS_OF):
+    """Per project and compute resource: growth per day, and days until the quota is reached."""
+    return history.quota_exhaustion_forecast(_catalog(spark, dump_dir), _clock(as_of))

@@ -13,7 +13,7 @@ import os
 import pytest
 
 from cloudgauge import queries as q
-from cloudgauge.plans import cinder, keystone, neutron, nova, placement, reports
+from cloudgauge.plans import addressing, cinder, history, keystone, neutron, nova, placement, reports
 from cloudgauge.sources import catalog
 
 from oracle import assert_same_rows
@@ -53,6 +53,13 @@ CASES = [
     ("project_tree_rollup", q.project_tree_rollup, reports.PROJECT_TREE_ROLLUP_SQL),
     ("hypervisor_overcommit", q.hypervisor_overcommit, reports.HYPERVISOR_OVERCOMMIT_SQL),
     ("stale_quota_rows", q.stale_quota_rows, reports.STALE_QUOTA_ROWS_SQL),
+    ("volume_type_usage", q.volume_type_usage, cinder.VOLUME_TYPE_USAGE_SQL),
+    ("public_address_register", q.public_address_register, addressing.PUBLIC_ADDRESS_REGISTER_SQL),
+    ("abandoned_project_resources", q.abandoned_project_resources, reports.ABANDONED_PROJECT_RESOURCES_SQL),
+    ("host_failure_impact", q.host_failure_impact,
+     reports.HOST_FAILURE_IMPACT_SQL.format(addresses=addressing.PUBLIC_ADDRESS_REGISTER_SQL)),
+    ("quota_exhaustion_forecast", q.quota_exhaustion_forecast,
+     history.QUOTA_EXHAUSTION_FORECAST_SQL.format(headroom=nova.COMPUTE_QUOTA_HEADROOM_SQL)),
     ("project_dimension", q.project_dimension, keystone.PROJECT_DIMENSION_SQL),
     ("identity_domain_metrics", q.identity_domain_metrics, keystone.DOMAIN_METRICS_SQL),
 ]
