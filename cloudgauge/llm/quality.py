@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,16 +43,33 @@ def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*(block[name] for name in others), *out.values()], [*others, *out])
 
 
-def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Weights of a logistic regression with an L2 penalty, by Newton's method; the last is the bias."""
-    x = np.column_stack([x, np.ones(len(x))])
-    w, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
+def _sums(x: np.ndarray, y: np.ndarray, weight: np.ndarray | float, w: np.ndarray) -> np.ndarray:
+    """Gradient of the weighted log loss at ``w``, and behind it the rows of its Hessian."""
+    p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+    return np.append(x.T @ (weight * (p - y)), (x * (weight * p * (1 - p))[:, None]).T @ x)
+
+
+def _with_bias(x: np.ndarray) -> np.ndarray:
+    return np.column_stack([x, np.ones(len(x))])
+
+
+def fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray | float = 1.0, penalty: float = 1.0,
+        elsewhere: Callable[[np.ndarray], np.ndarray] | None = None, start: np.ndarray | None = None) -> np.ndarray:
+    """Weights of a logistic regression with an L2 penalty, by Newton's method; the last is the bias.
+
+    ``elsewhere`` gives the same sums as :func:`_sums` over rows that are not in ``x``.
+    """
+    x = _with_bias(x)
+    n = x.shape[1]
+    w, ridge = np.zeros(n) if start is None else start.copy(), np.full(n, penalty)
     ridge[-1] = 1e-6
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), x.T @ (p - y) + ridge * w)
+        sums = _sums(x, y, weight, w)
+        if elsewhere:
+            sums += elsewhere(w)
+        step = np.linalg.solve(sums[n:].reshape(n, n) + np.diag(ridge), sums[:n] + ridge * w)
         w -= step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < (1e-3 if elsewhere else 1e-6):
             break
     return w
 
@@ -87,12 +104,56 @@ def _page_view(rows: pd.DataFrame) -> np.ndarray:
     return x
 
 
-def co_train(labelled: pd.DataFrame, unlabelled: pd.DataFrame, rounds: int = 4,
-             confident: float = 0.95) -> CoTrained | None:
+def _text_odds(w: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> Column:
+    """Log-odds of a good text by its own features."""
+    odds = F.lit(float(w[-1]))
+    for n, name in enumerate(TEXT_FEATURES):
+        x = (F.col(name) - float(centre[n])) / float(scale[n])
+        odds += x * float(w[n]) + x * x * float(w[n + len(TEXT_FEATURES)])
+    return odds
+
+
+def _page_odds(w: np.ndarray) -> Column:
+    """Log-odds of a good text by its page."""
+    weights = F.array(*(F.lit(float(v)) for v in w[:-1]))
+    return F.get(weights, F.col("source_group")) + F.get(weights, F.col("lang_group") + GROUPS) + float(w[-1])
+
+
+def _taught_pages(pool: DataFrame, odds: Column, sure: float) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """What the text view is sure of, as counts of good and bad rows per kind of page, of which there are few."""
+    kinds = pool.groupBy("source_group", "lang_group").agg(
+        F.count_if(odds >= sure).alias("good"), F.count_if(odds <= -sure).alias("bad")).toPandas()
+    return (pd.concat([kinds, kinds]), np.repeat([1.0, 0.0], len(kinds)),
+            np.append(kinds["good"], kinds["bad"]).astype(float))
+
+
+def _taught_texts(pool: DataFrame, odds: Column, sure: float, centre: np.ndarray, scale: np.ndarray,
+                  rows: int) -> Callable[[np.ndarray], np.ndarray] | None:
+    """Sums for :func:`fit` over all rows that the page view is sure of, which weigh as much as ``rows`` rows at most."""
+    known = pool.select(*TEXT_FEATURES, odds.alias("odds")).where(F.abs("odds") >= sure)
+    found = known.count()
+    if not found:
+        return None
+
+    def at(w: np.ndarray) -> np.ndarray:
+        def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(len(w) * (len(w) + 1))
+            for batch in batches:
+                part = batch.to_pandas()
+                total += _sums(_with_bias(_text_view(part, centre, scale)), (part["odds"] > 0).to_numpy(float), 1.0, w)
+            yield pa.RecordBatch.from_pydict({"n": pa.array(range(len(total)), pa.int32()), "value": total})
+
+        sums = known.mapInArrow(add, "n int, value double").groupBy("n").agg(F.sum("value").alias("value"))
+        return sums.toPandas().sort_values("n")["value"].to_numpy() * min(1.0, rows / found)
+    return at
+
+
+def co_train(labelled: pd.DataFrame, pool: DataFrame, rounds: int = 4, confident: float = 0.95) -> CoTrained | None:
     """Fit both views; None if ``labelled`` (with column ``good``) lacks one of the classes.
 
-    In each round, each view labels the unlabelled rows that it is sure of, and the other
-    view trains on them too. A fifth of the labelled rows is held out to calibrate.
+    In each round, each view labels the rows of ``pool`` that it is sure of, and the other view
+    trains on all of them too. However many there are, they weigh no more than the labelled
+    rows together. A fifth of the labelled rows is held out to calibrate.
     """
     if labelled["good"].nunique() < 2:
         return None
@@ -102,36 +163,25 @@ def co_train(labelled: pd.DataFrame, unlabelled: pd.DataFrame, rounds: int = 4,
     if labelled["good"][held].nunique() < 2 or labelled["good"][~held].nunique() < 2:
         held = np.zeros(len(labelled), bool)
     train, test = labelled[~held], labelled[held] if held.any() else labelled
-    views = [(_text_view(train, centre, scale), _text_view(unlabelled, centre, scale), _text_view(test, centre, scale)),
-             (_page_view(train), _page_view(unlabelled), _page_view(test))]
-    y = train["good"].to_numpy(float)
-    taught = [(np.empty(0, int), np.empty(0))] * 2  # rows and labels that each view got from the other
-    for _ in range(rounds):
-        fitted = [_fit(np.vstack([x, pool[rows]]), np.append(y, labels))
-                  for (x, pool, _), (rows, labels) in zip(views, taught)]
-        sure = []
-        for (_, pool, _), w in zip(views, fitted):
-            p = 1 / (1 + np.exp(-_logit(pool, w)))
-            rows = np.flatnonzero(np.maximum(p, 1 - p) >= confident)
-            sure.append((rows, (p[rows] > 0.5).astype(float)))
-        taught = sure[::-1]
+    y, sure = train["good"].to_numpy(float), float(np.log(confident / (1 - confident)))
+    texts, pages = _text_view(train, centre, scale), _page_view(train)
+    text, page = fit(texts, y), fit(pages, y)
+    for _ in range(rounds - 1):
+        kinds, labels, counts = _taught_pages(pool, _text_odds(text, centre, scale), sure)
+        taught = _taught_texts(pool, _page_odds(page), sure, centre, scale, len(train))
+        counts *= min(1.0, len(train) / max(1.0, counts.sum()))
+        text = fit(texts, y, elsewhere=taught, start=text)
+        page = fit(np.vstack([pages, _page_view(kinds)]), np.append(y, labels), np.append(np.ones(len(y)), counts))
     good = test["good"].to_numpy(float)
-    scales = [_fit(_logit(x, w)[:, None], good) for (_, _, x), w in zip(views, fitted)]
+    scales = [fit(_logit(x, w)[:, None], good) for x, w in ((_text_view(test, centre, scale), text), (_page_view(test), page))]
     share = float(np.clip(good.mean(), 1e-3, 1 - 1e-3))
-    return CoTrained(centre, scale, *fitted, *scales, float(np.log(share / (1 - share))))
+    return CoTrained(centre, scale, text, page, *scales, float(np.log(share / (1 - share))))
 
 
 def _score(model: CoTrained) -> Column:
     """Log-odds of a good text: both calibrated views, less the prior that each contains."""
-    text = F.lit(float(model.text[-1]))
-    for n, name in enumerate(TEXT_FEATURES):
-        x = (F.col(name) - float(model.centre[n])) / float(model.scale[n])
-        text += x * float(model.text[n]) + x * x * float(model.text[n + len(TEXT_FEATURES)])
-    weights = F.array(*(F.lit(float(w)) for w in model.page[:-1]))
-    page = (F.get(weights, F.col("source_group")) + F.get(weights, F.col("lang_group") + GROUPS)
-            + float(model.page[-1]))
-    return (text * float(model.text_scale[0]) + float(model.text_scale[1])
-            + page * float(model.page_scale[0]) + float(model.page_scale[1]) - model.prior)
+    return (_text_odds(model.text, model.centre, model.scale) * float(model.text_scale[0]) + float(model.text_scale[1])
+            + _page_odds(model.page) * float(model.page_scale[0]) + float(model.page_scale[1]) - model.prior)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000,
@@ -141,8 +191,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000,
     ``labels`` (``doc_id, quality``: 1 good, 0 bad) covers some documents. One view of a
     document is its text (length, variety and length of words, shares of kinds of
     characters), the other its page's source and language. They are fitted by co-training on
-    at most ``sample`` labelled and ``sample`` unlabelled rows, those with the smallest
-    hashes of their ids, and score every row.
+    at most ``sample`` labelled rows, those with the smallest hashes of their ids, and on all
+    unlabelled ones, and score every row.
 
     Returns ``doc_id, quality`` (probability) and ``kept``, true from ``keep_from`` on; one row
     per row of ``docs``. Null texts count as empty, null sources and languages as groups of
@@ -162,8 +212,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000,
     rows = measured.join(known, "doc_id", "left")
     pick = [F.xxhash64("doc_id"), F.col("doc_id")]
     labelled = rows.where("good is not null").orderBy(*pick).limit(sample).toPandas()
-    unlabelled = rows.where("good is null").orderBy(*pick).limit(sample).toPandas()
-    model = co_train(labelled, unlabelled)
+    model = co_train(labelled, saved(rows.where("good is null").select("source_group", "lang_group", *TEXT_FEATURES)))
     quality = F.lit(None).cast("double") if model is None else 1 / (1 + F.exp(-_score(model)))
     return (measured.select("doc_id", *row, quality.alias("quality"))
             .withColumn("kept", F.coalesce(F.col("quality") >= keep_from, F.lit(True))))

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cloudgauge.llm.quality import score_quality
+from cloudgauge.llm.quality import GROUPS, TEXT_FEATURES, co_train, fit, score_quality
 from cloudgauge.llm.vector_search import hilbert_keys, nearest_vectors
 
 VECTORS = "vec_id long, embedding array<float>, curve string"
@@ -53,6 +54,35 @@ def test_classifier_on_labels_it_never_saw(spark, data_dir):
     assert shares[1] > 0.995 and shares[0] < 0.05
 
 
+def test_views_learn_from_all_unlabelled_rows(spark):
+    """More rows than are ever labelled, against a fit with all of them in memory."""
+    rng = np.random.default_rng(3)
+    good = rng.random(30_000) < 0.6
+    rows = pd.DataFrame({name: rng.normal(good * (n % 3), 1) for n, name in enumerate(TEXT_FEATURES)})
+    rows["source_group"], rows["lang_group"] = np.where(rng.random(30_000) < 0.97, good * 3, 5), rng.integers(0, 4, 30_000)
+    labelled, pool = rows[:500].assign(good=good[:500].astype(int)), rows[500:]
+    model = co_train(labelled, spark.createDataFrame(pool), rounds=2)
+
+    train = labelled[np.arange(500) % 5 != 4]
+    y = train["good"].to_numpy(float)
+
+    def text(part):
+        x = (part[list(TEXT_FEATURES)].to_numpy() - model.centre) / model.scale
+        return np.column_stack([x, x * x])
+
+    def page(part):
+        return np.column_stack([np.eye(GROUPS)[part["source_group"]], np.eye(GROUPS)[part["lang_group"]]])
+
+    for view, other, found in ((text, page, model.text), (page, text, model.page)):
+        w = fit(other(train), y)
+        odds = other(pool) @ w[:-1] + w[-1]
+        sure = np.abs(odds) >= np.log(19)
+        assert sure.sum() > 20_000
+        weights = np.append(np.ones(len(y)), np.full(sure.sum(), len(y) / sure.sum()))
+        plain = fit(np.vstack([view(train), view(pool[sure])]), np.append(y, odds[sure] > 0), weights)
+        assert np.allclose(found, plain, atol=1e-3)
+
+
 def test_classifier_without_usable_labels(spark):
     docs = spark.createDataFrame([(1, None, None, None), (2, "", "a", "en"), (2, "", "a", "en")],
                                  "doc_id long, text string, source string, lang string")
