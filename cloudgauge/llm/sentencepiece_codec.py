@@ -24,6 +24,9 @@ SPACE = "▁"
 # Texts of more characters are cut into chunks of that many.
 CHUNK_CHARS = 1 << 16
 
+# Neighbouring chunks that one task combines.
+CHUNK_FAN = 64
+
 # A piece by its start and end in the text.
 Piece = tuple[int, int]
 
@@ -111,17 +114,54 @@ def transfer(model: PieceModel, text: str, start: int, stop: int) -> np.ndarray:
     return into + np.array([[0.0 if e in reached else -np.inf for e in exits]])
 
 
-def best_borders(matrices: list[np.ndarray]) -> list[int]:
-    """Which piece across the end of each chunk is on the best path through all chunks."""
-    ahead = [matrices[0].max(axis=0)]
+def product(matrices: list[np.ndarray]) -> np.ndarray:
+    """Max-plus product: the matrix of neighbouring chunks taken as one."""
+    return functools.reduce(lambda one, two: np.stack([(row[:, None] + two).max(axis=0) for row in one]), matrices)
+
+
+def best_borders(matrices: list[np.ndarray], entry: int = 0, leave: int | None = None) -> list[int]:
+    """Which piece across the end of each chunk is on the best path from ``entry`` to ``leave`` (by default any)."""
+    ahead = [matrices[0][entry]]
     for matrix in matrices[1:]:
         ahead.append((ahead[-1][:, None] + matrix).max(axis=0))
-    chosen = [int(ahead[-1].argmax())]
+    chosen = [int(ahead[-1].argmax()) if leave is None else leave]
     for before, matrix in zip(ahead[-2::-1], matrices[:0:-1]):
         chosen.append(int((before + matrix[:, chosen[-1]]).argmax()))
     return chosen[::-1]
 
 
+def _borders(chunks: DataFrame, fan: int) -> DataFrame:
+    """``row, n, entry, leave``: the pieces across both ends of each chunk on the best path through its text.
+
+    ``chunks`` has ``row, n, entries, matrix``. Up to ``fan`` neighbouring matrices are multiplied by
+    one task, and their products again, until a text has no more than ``fan``. Then the pieces across
+    the borders of each product are known, and those inside it follow.
+    """
+    def matrices(part: pd.DataFrame) -> list[np.ndarray]:
+        return [np.frombuffer(m, np.float32).reshape(entries, -1) for m, entries in zip(part["matrix"], part["entries"])]
+
+    def multiply(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("n")
+        whole = product(matrices(part))
+        return pd.DataFrame({"row": part["row"].iloc[:1].to_numpy(), "n": part["n"].iloc[:1].to_numpy() // fan,
+                             "entries": [len(whole)], "matrix": [whole.tobytes()]})
+
+    def choose(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("n")
+        entry, leave = int(part["from"].iloc[0]), int(part["to"].iloc[0])
+        ends = best_borders(matrices(part), entry, None if leave < 0 else leave)
+        return pd.DataFrame({"row": part["row"], "n": part["n"], "entry": [entry, *ends[:-1]], "leave": ends})
+
+    chunks = saved(chunks.withColumn("group", F.floor(F.col("n") / fan).cast("int")))
+    if (chunks.agg(F.max("group")).first()[0] or 0) == 0:
+        bounded = chunks.select("*", F.lit(0).alias("from"), F.lit(-1).alias("to"))
+    else:
+        products = chunks.groupBy("row", "group").applyInPandas(multiply, "row long, n int, entries int, matrix binary")
+        outer = _borders(products, fan).select("row", F.col("n").alias("group"), F.col("entry").alias("from"), F.col("leave").alias("to"))
+        bounded = chunks.join(outer, ["row", "group"])
+    return bounded.groupBy("row", "group").applyInPandas(choose, "row long, n int, entry int, leave int")
+
+
 def _path(reached: dict[Piece, dict[int, Piece | None]], last: Piece) -> list[Piece]:
     path = []
     while reached[last][0] is not None:
@@ -151,7 +191,7 @@ def _model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def _giant_ids(docs: DataFrame, path: str, chunk: int) -> DataFrame:
+def _giant_ids(docs: DataFrame, path: str, chunk: int, fan: int) -> DataFrame:
     """``doc_id, ids`` of texts that are cut into chunks, each worked on by a task of its own."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         around = _model(path).longest
@@ -171,12 +211,6 @@ def _giant_ids(docs: DataFrame, path: str, chunk: int) -> DataFrame:
             yield pd.DataFrame({"row": batch["row"], "n": batch["n"], "entries": [len(m) for m in found],
                                 "matrix": [m.astype(np.float32).tobytes() for m in found]})
 
-    def choose(chunks: pd.DataFrame) -> pd.DataFrame:
-        chunks = chunks.sort_values("n")
-        leave = best_borders([np.frombuffer(m, np.float32).reshape(entries, -1)
-                              for m, entries in zip(chunks["matrix"], chunks["entries"])])
-        return pd.DataFrame({"row": chunks["row"], "n": chunks["n"], "entry": [0, *leave[:-1]], "leave": leave})
-
     def encode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             columns = (batch[name] for name in ("part", "start", "stop", "entry", "leave"))
@@ -186,8 +220,7 @@ def _giant_ids(docs: DataFrame, path: str, chunk: int) -> DataFrame:
     chunks = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
                    .mapInArrow(cut, "row long, doc_id long, n int, part string, start int, stop int")
                    .repartition("row", "n"))
-    borders = (chunks.mapInPandas(measure, "row long, n int, entries int, matrix binary")
-               .groupBy("row").applyInPandas(choose, "row long, n int, entry int, leave int"))
+    borders = _borders(chunks.mapInPandas(measure, "row long, n int, entries int, matrix binary"), fan)
     return (chunks.join(borders, ["row", "n"])
             .mapInPandas(encode, "row long, doc_id long, n int, ids array<int>")
             .groupBy("row").agg(F.first("doc_id").alias("doc_id"),
@@ -195,13 +228,14 @@ def _giant_ids(docs: DataFrame, path: str, chunk: int) -> DataFrame:
             .select("doc_id", F.flatten("parts.ids").alias("ids")))
 
 
-def encode_texts(docs: DataFrame, model: str, chunk: int = CHUNK_CHARS) -> DataFrame:
+def encode_texts(docs: DataFrame, model: str, chunk: int = CHUNK_CHARS, fan: int = CHUNK_FAN) -> DataFrame:
     """Ids of every text of ``docs`` (``doc_id, text``): exactly those of the SentencePiece library.
 
     ``model`` is the path of a BPE model file (on every worker) that does not change texts
     before encoding. Texts of up to ``chunk`` characters are encoded whole. Longer ones are
-    cut anywhere; each chunk gives its max-plus matrix, the matrices of a text are combined
-    into the best piece across each border, and from there each chunk is encoded on its own.
+    cut anywhere; each chunk gives its max-plus matrix, neighbouring matrices are combined, up to
+    ``fan`` at a time, into the best piece across each border, and from there each chunk is
+    encoded on its own.
 
     Returns ``doc_id, ids``, one row per row of ``docs``. Null and empty texts have no ids.
     """
@@ -214,7 +248,7 @@ def encode_texts(docs: DataFrame, model: str, chunk: int = CHUNK_CHARS) -> DataF
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     giant = F.coalesce(F.length("text") > chunk, F.lit(False))
     return (docs.where(~giant).mapInArrow(encode, "doc_id long, ids array<int>")
-            .union(_giant_ids(docs.where(giant), model, chunk)))
+            .union(_giant_ids(docs.where(giant), model, chunk, fan)))
 
 
 def decode_ids(encoded: DataFrame, model: str) -> DataFrame:

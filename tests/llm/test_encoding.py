@@ -54,14 +54,14 @@ def test_token_files_hold_the_library_s_ids(spark, tmp_path, rows):
         before += row.n_tokens
 
 
-@pytest.mark.parametrize("chunk", [5, 64, 1 << 16])
-def test_sentencepiece_ids_do_not_depend_on_chunks(spark, chunk):
+@pytest.mark.parametrize("chunk, fan", [(5, 2), (5, 7), (64, 64), (1 << 16, 64)])
+def test_sentencepiece_ids_do_not_depend_on_chunks(spark, chunk, fan):
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(PIECE_BPE))
     texts = TEXTS + ["".join(random.Random(n).choices("abc de  \nfé", k=300)) for n in range(10)]
     docs = spark.createDataFrame([(n, t, "") for n, t in enumerate(texts)] + [(3, texts[3], "")], DOCS)
-    decoded = decode_ids(encode_texts(docs, tokenizer_path(PIECE_BPE), chunk), tokenizer_path(PIECE_BPE)).collect()
+    decoded = decode_ids(encode_texts(docs, tokenizer_path(PIECE_BPE), chunk, fan), tokenizer_path(PIECE_BPE)).collect()
     assert len(decoded) == len(texts) + 1
     for row in decoded:
         text = texts[row.doc_id] or ""
