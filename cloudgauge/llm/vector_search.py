@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +15,15 @@ from .common import saved
 # A curve runs through this many projected dimensions of this many bits each.
 DIMENSIONS, BITS = 4, 15
 
-# Queries compared with one copy of a cell at a time.
-QUERY_BLOCK = 2048
+# Queries compared with one copy of a cell.
+QUERY_BLOCK = 16384
+
+# So many cells on a curve place a window well enough; more would only copy queries and results
+# more often. Cells of larger tables grow instead, up to so many rows.
+ENOUGH_CELLS, MOST_CELL_ROWS = 32, 32768
+
+# Queries and rows of one matrix product.
+SCORED_QUERIES, SCORED_ROWS = 128, 4096
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -56,19 +63,55 @@ def _curve_keys(vectors: np.ndarray, curve: int) -> np.ndarray:
     return hilbert_keys((place * ((1 << BITS) - 1)).astype(np.int64), BITS)
 
 
-def _best(query: np.ndarray, matrix: np.ndarray, ids: np.ndarray, rough: np.ndarray, slack: float,
-          k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and inner products of the ``k`` nearest rows of ``matrix``, ties to smaller ids.
+def _matrix(vectors: pa.Array | pa.ChunkedArray, rows: int) -> np.ndarray:
+    """The vectors of a column that holds each one's doubles as bytes."""
+    return np.frombuffer(b"".join(vectors.to_pylist())).reshape(rows, -1)
+
 
-    ``rough`` are the products from a matrix product, whose last bits depend on where a row
-    stands. Every row within ``slack`` of the best is scored again by itself, so that equal
-    vectors score the same.
+def nearest_in_cell(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, matrix: np.ndarray,
+                    k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The ``k`` rows of ``matrix`` with the largest inner products, ties to smaller ids.
+
+    Yields the number of neighbours of each query of a block, and their ids and scores one after
+    the other. A matrix product finds the candidates. Its last bits depend on where a row stands,
+    so those are scored again by themselves, and equal vectors score the same.
     """
-    least = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
-    at = np.flatnonzero((rough >= least - slack) & (rough > -np.inf))
-    scores = (matrix[at] * query).sum(axis=1)
-    order = np.lexsort((ids[at], -scores))[:k]
-    return ids[at[order]], scores[order]
+    # Rows sorted by vector, then id. Repeated rows are one neighbour.
+    order = np.argsort(ids, kind="stable")
+    same = np.unique(matrix[order].view(f"V{matrix.itemsize * matrix.shape[1]}").ravel(), return_inverse=True)[1]
+    grouped = np.argsort(same, kind="stable")
+    order, same = order[grouped], same[grouped]
+    fresh = np.append(True, (np.diff(same) != 0) | (np.diff(ids[order]) != 0))
+    order, same = order[fresh], same[fresh]
+    # A query's own rows take no part, so that many more rows are needed to be sure of k others.
+    needed = k + int(np.unique(ids[order], return_counts=True)[1].max())
+    # Of equal vectors only those with the smallest ids can be among the nearest.
+    sizes = np.bincount(same)
+    kept = order[np.arange(len(same)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < needed]
+    ids, matrix = ids[kept], matrix[kept]
+    error = np.linalg.norm(matrix, axis=1).max() * 1e-13 * matrix.shape[1]
+    for start in range(0, len(queries), SCORED_QUERIES):
+        block, own = queries[start:start + SCORED_QUERIES], query_ids[start:start + SCORED_QUERIES]
+        slack = np.linalg.norm(block, axis=1) * error
+        least, found = np.full(len(block), -np.inf), []
+        for first in range(0, len(ids), SCORED_ROWS):
+            scores = block @ matrix[first:first + SCORED_ROWS].T
+            # The best of so many separate groups of rows are so many rows: the last of them is a lower bound.
+            groups = scores.shape[1] // 16
+            if groups >= needed:
+                best = scores[:, :groups * 16].reshape(len(block), 16, groups).max(axis=1)
+                least = np.maximum(least, np.partition(best, -needed, axis=1)[:, -needed] - slack)
+            query, row = np.nonzero(scores >= least[:, None])
+            found.append((query, row + first))
+        query, row = map(np.concatenate, zip(*found))
+        other = ids[row] != own[query]
+        query, row = query[other], row[other]
+        exact = np.concatenate([(matrix[row[n:n + SCORED_ROWS]] * block[query[n:n + SCORED_ROWS]]).sum(axis=1)
+                                for n in range(0, max(1, len(row)), SCORED_ROWS)])
+        order = np.lexsort((ids[row], -exact, query))
+        counts = np.bincount(query, minlength=len(block))
+        order = order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) < k]
+        yield np.minimum(counts, k), ids[row[order]], exact[order]
 
 
 def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, curves: int = 4,
@@ -77,8 +120,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, curves: in
 
     Nearness is the inner product in double precision; a row is no neighbour of itself. Rows
     are ordered along ``curves`` Hilbert curves through different random projections. Each
-    ordering is range-partitioned into cells of about ``cell_rows`` rows; equal keys are told
-    apart by id, so no cell outgrows that. A query is compared with the cells around its own
+    ordering is range-partitioned into cells of about ``cell_rows`` rows, or larger ones in large
+    tables; equal keys are told apart by id, so no cell outgrows that. A query is compared with the cells around its own
     that hold the share ``window`` of all rows; the best of all curves are merged.
 
     Vectors with structure need small windows. Vectors without any (every direction as
@@ -100,22 +143,25 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, curves: in
         return vectors.sparkSession.createDataFrame([], schema)
     rows = rows.where(F.size("v") == usual["length"])
 
-    def place(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                matrix = np.stack(batch["v"].to_numpy())
+                matrix = batch["v"].flatten().to_numpy().reshape(len(batch), -1)
+                packed = pa.array([row.tobytes() for row in matrix], pa.binary())
                 for curve in range(curves):
-                    yield pd.DataFrame({"curve": curve, "key": _curve_keys(matrix, curve), **batch})
+                    yield pa.RecordBatch.from_pydict({
+                        "curve": pa.array(np.full(len(batch), curve, np.int32)), "key": _curve_keys(matrix, curve),
+                        "vec_id": batch["vec_id"], "v": packed, "asks": batch["asks"]})
 
-    cells = max(1, round(usual["count"] / cell_rows))
-    keyed = rows.mapInPandas(place, "curve int, key long, vec_id long, v array<double>, asks boolean")
+    cells = max(1, min(round(usual["count"] / cell_rows), ENOUGH_CELLS), round(usual["count"] / MOST_CELL_ROWS))
+    keyed = rows.mapInArrow(place, "curve int, key long, vec_id long, v binary, asks boolean")
     placed = saved(keyed.repartitionByRange(cells * curves, "curve", "key", "vec_id")
                    .withColumn("part", F.spark_partition_id()))
     by_curve = Window.partitionBy("curve")
     numbered = saved(placed.groupBy("curve", "part").count().select(
         "curve", "part", (F.row_number().over(by_curve.orderBy("part")) - 1).alias("cell"),
         F.count("*").over(by_curve).alias("cells")))
-    placed = saved(placed.join(numbered, ["curve", "part"]).drop("part"))
+    placed = placed.join(F.broadcast(numbered), ["curve", "part"]).drop("part")  # one row per cell
 
     # A query starts from the first cell of its key, where the smallest of equal vectors are.
     asking = placed.where("asks").select("curve", "key", F.col("vec_id").alias("id"), "v")
@@ -131,26 +177,28 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, curves: in
     offered = placed.select("curve", "cell", F.explode(F.array(*map(F.lit, range(dealt)))).alias("block"),
                             "vec_id", "v")
 
-    def compare(asked: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+    def compare(asked: pa.Table, offered: pa.Table) -> pa.Table:
         found = []
         if len(asked) and len(offered):
-            ids, matrix = offered["vec_id"].to_numpy(), np.stack(offered["v"].to_numpy())
-            longest = np.linalg.norm(matrix, axis=1).max() * 1e-13 * matrix.shape[1]
-            for first in range(0, len(asked), 256):
-                some = asked.iloc[first:first + 256]
-                scores = np.stack(some["q_v"].to_numpy()) @ matrix.T
-                for query_id, query, row in zip(some["q_id"], some["q_v"], scores):
-                    row[ids == query_id] = -np.inf
-                    found.append((query_id, *_best(query, matrix, ids, row, np.linalg.norm(query) * longest, k)))
-        return pd.DataFrame(found, columns=["query_id", "vec_ids", "scores"])
-
+            query_ids = asked["q_id"].to_numpy()
+            found = list(nearest_in_cell(query_ids, _matrix(asked["q_v"], len(asked)), offered["vec_id"].to_numpy(),
+                                         _matrix(offered["v"], len(offered)), k))
+        if not found:
+            return hits_schema.empty_table()
+        counts, ids, scores = map(np.concatenate, zip(*found))
+        ends = pa.array(np.append(0, np.cumsum(counts)).astype(np.int32))
+        return pa.Table.from_arrays([pa.array(query_ids), pa.ListArray.from_arrays(ends, pa.array(ids)),
+                                     pa.ListArray.from_arrays(ends, pa.array(scores))], schema=hits_schema)
+
+    hits_schema = pa.schema({"query_id": pa.int64(), "vec_ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
     asked = asked.toDF(*(f"q_{name}" for name in asked.columns))
     best = (asked.groupBy("q_curve", "q_cell", "q_block").cogroup(offered.groupBy("curve", "cell", "block"))
-            .applyInPandas(compare, "query_id long, vec_ids array<long>, scores array<double>"))
+            .applyInArrow(compare, "query_id long, vec_ids array<long>, scores array<double>"))
     # Merged as arrays: one query's best of every cell are few, but there are many queries.
     hits = F.transform(F.arrays_zip("vec_ids", "scores"),
                        lambda hit: F.struct((-hit["scores"]).alias("far"), hit["vec_ids"].alias("vec_id")))
-    merged = best.groupBy("query_id").agg(F.flatten(F.collect_list(hits)).alias("hits"))
-    nearest = F.slice(F.array_sort(F.array_distinct("hits")), 1, k)
+    merged = best.groupBy("query_id").agg(F.array_sort(F.flatten(F.collect_list(hits))).alias("hits"))
+    # Several curves find the same rows, which stand side by side once sorted.
+    nearest = F.slice(F.filter("hits", lambda hit, n: (n == 0) | (hit != F.get("hits", n - 1))), 1, k)
     return merged.select("query_id", F.posexplode(nearest).alias("rank", "hit")).select(
         "query_id", (F.col("rank") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.far")).alias("score"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cloudgauge.llm.quality import GROUPS, TEXT_FEATURES, co_train, fit, score_quality
-from cloudgauge.llm.vector_search import hilbert_keys, nearest_vectors
+from cloudgauge.llm.vector_search import hilbert_keys, nearest_in_cell, nearest_vectors
 
 VECTORS = "vec_id long, embedding array<float>, curve string"
 
@@ -46,6 +46,34 @@ def test_equal_and_odd_vectors(spark):
     assert nearest_vectors(spark.createDataFrame([], VECTORS), F.lit(True)).count() == 0
 
 
+def test_cell_against_brute_force_with_many_copies():
+    """Half of the rows are one vector, whose copies tie; a row given twice is one neighbour."""
+    rng = np.random.default_rng(5)
+    matrix, ids = rng.normal(size=(9000, 8)), rng.permutation(9000)
+    matrix[::2] = matrix[0]
+    blocks = nearest_in_cell(ids[:300], matrix[:300], np.tile(ids, 2), np.tile(matrix, (2, 1)), 20)  # all rows twice
+    counts, found, scores = (np.concatenate(parts) for parts in zip(*blocks))
+    assert (counts == 20).all()
+    for n in range(300):
+        exact = (matrix * matrix[n]).sum(axis=1)
+        exact[n] = -np.inf
+        best = np.lexsort((ids, -exact))[:20]
+        assert found[20 * n:20 * n + 20].tolist() == ids[best].tolist()
+        assert scores[20 * n:20 * n + 20].tolist() == exact[best].tolist()
+
+
+def test_rows_found_on_every_curve_count_once(spark):
+    """With many small cells each query has hundreds of hits to merge, most of them several times."""
+    vectors = np.random.default_rng(6).normal(size=(1500, 16))
+    rows = spark.createDataFrame([(n, v.tolist(), "") for n, v in enumerate(vectors)], VECTORS)
+    found = nearest_vectors(rows, F.col("vec_id") < 20, window=1.0, cell_rows=40).collect()
+    hits = {(r.query_id, r["rank"]): r.vec_id for r in found}
+    exact = vectors.astype(np.float32).astype(float)
+    exact = exact[:20] @ exact.T
+    exact[np.arange(20), np.arange(20)] = -np.inf
+    assert hits == {(q, n + 1): v for q in range(20) for n, v in enumerate(np.argsort(-exact[q])[:20])}
+
+
 def test_classifier_on_labels_it_never_saw(spark, data_dir):
     docs, labels = (spark.read.parquet(os.path.join(data_dir, "sf0.1", f"{name}.parquet")) for name in ("documents", "labels"))
     seen = F.col("doc_id") % 2 == 0
