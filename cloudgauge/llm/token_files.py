@@ -19,7 +19,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import filterfalse
+from itertools import filterfalse, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ BLOCK_TEXT_BYTES = 4 << 20
 REMEMBERED_WORDS = 1_000_000
 
 # New words that go through the tokenizer as one text.
-JOINED_WORDS = 2000
+JOINED_WORDS = 200
 
 _SPACED_WORD = re.compile(r" \S+")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -113,7 +113,12 @@ class WordEncoder:
         each starts with a space, which tells them apart. Words that hold an added token are
         encoded alone.
         """
-        new = list(dict.fromkeys(filterfalse(self.slots.__contains__, pieces)))
+        slots = np.fromiter(map(self.slots.get, pieces, repeat(-1)), np.int64, len(pieces))
+        unknown = np.flatnonzero(slots < 0)
+        if not len(unknown):
+            return slots
+        missing = [pieces[n] for n in unknown.tolist()]
+        new = list(dict.fromkeys(missing))
         words = list(filter(_SPACED_WORD.fullmatch, new))
         everything = "".join(words)
         if named := [token for token in self.added if token in everything]:
@@ -127,7 +132,8 @@ class WordEncoder:
         if others := list(filterfalse(self.slots.__contains__, new)):
             encoded = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
             self._store(others, np.array([n for ids in encoded for n in ids]), np.cumsum([len(ids) for ids in encoded]))
-        return np.fromiter(map(self.slots.__getitem__, pieces), np.int64, len(pieces))
+        slots[unknown] = np.fromiter(map(self.slots.__getitem__, missing), np.int64, len(missing))
+        return slots
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and the number of ids of each text. Null is empty."""
@@ -159,14 +165,18 @@ class WordEncoder:
             self._forget()
         blank = pa.scalar("", pa.large_string())
         spaced = pc.binary_join_element_wise(blank, words.dictionary, pa.scalar(" ", pa.large_string()))
-        slots = self._slots_of(spaced.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
-        leading = split.flatten().take(pa.array(first)).to_pylist()  # the first word has no space before it
-        slots[first] = self._slots_of(leading)
-        ends = np.array(self.ends, copy=True)
-        lengths = ends[slots + 1] - ends[slots]
+        # The first word of a text has no space before it, and comes after the others here.
+        leading = split.flatten().take(pa.array(first)).to_pylist()
+        word = words.indices.to_numpy().copy()
+        word[first] = len(spaced) + np.arange(len(first))
+        slots = self._slots_of(spaced.to_numpy(zero_copy_only=False).tolist() + leading)
+        ends = np.frombuffer(self.ends, np.int64)
+        begins, lengths = ends[slots], (ends[slots + 1] - ends[slots])[word]
         total = np.concatenate([[0], np.cumsum(lengths)])
-        at = np.arange(total[-1]) + np.repeat(ends[slots] - total[:-1], lengths)
-        return np.frombuffer(self.ids, np.uint32)[at], np.diff(total[np.append(first, first[-1] + counts[-1])])
+        at = np.repeat(begins[word] - total[:-1], lengths)
+        at += np.arange(total[-1])
+        ids = np.frombuffer(self.ids, np.uint32)[at]
+        return ids, np.diff(total[np.append(first, first[-1] + counts[-1])])
 
 
 @functools.lru_cache(maxsize=1)

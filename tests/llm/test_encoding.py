@@ -9,13 +9,14 @@ import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cloudgauge.llm.queries import BYTE_BPE, PIECE_BPE, tokenizer_path
 from cloudgauge.llm.sentencepiece_codec import decode_ids, encode_texts
-from cloudgauge.llm.token_files import pack, token_index, unpack, write_tokens
+from cloudgauge.llm.token_files import WordEncoder, pack, token_index, unpack, write_tokens
 
 DOCS = "doc_id long, text string, ids string"
 TEXTS = [
@@ -37,6 +38,31 @@ def test_pack_more_than_two_bytes():
     assert np.array_equal(unpack(*pack(ids), len(ids)), ids)
 
 
+def test_known_words_are_looked_up_once():
+    class Counted(dict):
+        lookups = 0
+
+        def _count(self, found):
+            Counted.lookups += 1
+            return found
+
+        def get(self, *args):
+            return self._count(super().get(*args))
+
+        def __getitem__(self, key):
+            return self._count(super().__getitem__(key))
+
+        def __contains__(self, key):
+            return self._count(super().__contains__(key))
+
+    encoder, texts = WordEncoder(tokenizer_path(BYTE_BPE)), pa.array(["some words and some more", "words"])
+    first = encoder.encode(texts)
+    encoder.slots = Counted(encoder.slots)
+    assert all(map(np.array_equal, encoder.encode(texts), first))
+    assert first[0].tolist() == [n for t in texts.to_pylist() for n in encoder.tokenizer.encode(t, add_special_tokens=False).ids]
+    assert Counted.lookups <= 4 + 1 + 2  # distinct words after a space, and the first word of each text
+
+
 @pytest.mark.parametrize("rows", [[], [(n * 3 % 12, text, "") for n, text in enumerate(TEXTS * 1)]])
 def test_token_files_hold_the_library_s_ids(spark, tmp_path, rows):
     from tokenizers import Tokenizer
