tenant_resource_footprint: match ports by digest instead of shuffling their ids

Symptom: counting the addresses of each project shuffled 140 MB for 0.08 GB of tables.
Evidence: 124 MB of that was the text of port ids, addresses and subnet ids, which the report only matches and counts.
Fix: shuffle 16-byte digests of them, as the port health counts already do; the steps and their partial aggregation stay as they were.
Effect: at 1 GB of input CPU 398 -> 377 s, shuffle 1.46 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 214 -> 180 MB; at 6 GB of input CPU 1111 -> 883 s, shuffle 9.10 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 394 -> 351 s, shuffle 1.41 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 214 -> 180 MB.

@@ -44,6 +44,13 @@ def int_text(c: str | Column) -> Column:
     return F.coalesce(col, F.lit(0)).cast("bigint").cast("string")
 
 
+def digest(*columns: str) -> tuple[Column, Column]:
+    """16 bytes, as two numbers, that tell the values of ``columns`` apart and shuffle cheaper than long text."""
+    # NULLs do not enter a hash, so their places do.
+    nulls = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in columns))
+    return F.xxhash64(*columns, nulls), F.xxhash64(nulls, *reversed(columns))
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: str, value_cols: list[str],
                    largest: bool = True) -> DataFrame:
     """One row per key: the values of the row with the largest (or smallest) ``order``.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.common import live_flag, live_int
+from ..operators.common import digest, live_flag, live_int
 from ..operators.hierarchy import ancestor_paths, roll_up
 from ..operators.projects import resolve_tenants
 from ..operators.samples import union_all
@@ -20,7 +20,8 @@ def tenant_resource_footprint(catalog: Catalog) -> DataFrame:
     Every measure is aggregated per project on its own table first (partial
     aggregates, so the shared project that owns a large share is no hot spot), then
     the per-project rows are joined, one row per project on each side. Addresses are counted per port, then summed per
-    project through a join on the port id, which is evenly spread.
+    project through a join on the port, which is evenly spread. Ports and addresses are only
+    matched and counted there, so 16-byte digests of them are shuffled, not their text.
     """
     inst = live_int(catalog["nova_instances"]).filter(F.col("project_id").isNotNull()) \
         .groupBy("project_id").agg(
@@ -33,11 +34,13 @@ def tenant_resource_footprint(catalog: Catalog) -> DataFrame:
             F.sum(F.coalesce("size", F.lit(0))).cast("bigint").alias("volume_gb"))
     ports = catalog["neutron_ports"].filter(F.col("project_id").isNotNull())
     port_counts = ports.groupBy("project_id").agg(F.count(F.lit(1)).alias("ports"))
+    port, address, owned = digest("port_id"), digest("ip_address", "subnet_id"), digest("id")
     ips_per_port = (catalog["neutron_ipallocations"].filter(F.col("port_id").isNotNull())
-                    .select("port_id", "ip_address", "subnet_id").distinct()
-                    .groupBy("port_id").agg(F.count(F.lit(1)).alias("n")))
-    owners = ports.select(F.col("id").alias("port_id"), "project_id").distinct()
-    ips = (owners.join(ips_per_port, "port_id", "inner").groupBy("project_id")
+                    .select(port[0].alias("p"), port[1].alias("q"), address[0].alias("a"), address[1].alias("b")).distinct()
+                    .groupBy("p", "q").agg(F.count(F.lit(1)).alias("n")))
+    owners = (ports.filter(F.col("id").isNotNull())
+              .select(owned[0].alias("p"), owned[1].alias("q"), "project_id").distinct())
+    ips = (owners.join(ips_per_port, ["p", "q"], "inner").groupBy("project_id")
            .agg(F.sum("n").cast("bigint").alias("ips")))
     # Full outer joins of the per-project aggregates keep every project found in any
     # table; each source table is scanned and aggregated once. Address counts exist

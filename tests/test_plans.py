@@ -45,6 +45,12 @@ def test_ports_and_addresses_are_grouped_by_hash(spark, data_dir, name):
     assert "SortAggregate" not in df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_footprint_shuffles_no_text_of_ports_and_addresses(spark, data_dir):
+    plan = q.tenant_resource_footprint(spark, os.path.join(data_dir, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not [line for line in shuffled if "port_id" in line or "ip_address" in line], shuffled
+
+
 def test_live_filter_reaches_scan(spark, data_dir):
     df = q.nova_live_instances(spark, os.path.join(data_dir, "sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()

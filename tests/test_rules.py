@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cloudgauge.plans import cinder, neutron, nova, services
+from cloudgauge.plans import cinder, neutron, nova, reports, services
 from cloudgauge.sources.catalog import Catalog
 from cloudgauge.sources.schemas import TABLES
 
@@ -215,3 +215,15 @@ def test_compute_quotas_need_identity(spark):
     metrics = {r["metric"] for r in samples.collect()}
     assert not any(m.startswith(("openstack_nova_limits_", "openstack_nova_quota_")) for m in metrics)
     assert "openstack_nova_up" in metrics
+
+
+def test_footprint_counts_each_address_of_a_port_once(spark):
+    ports = [("p1", "a"), ("p1", "a"), ("p1", "b"), ("p2", "a"), ("p3", None), (None, "c")]
+    addresses = [("p1", "10.0.0.1", "s"), ("p1", "10.0.0.1", "s"), ("p1", "10.0.0.1", "t"), ("p1", "x", None), ("p1", None, "x"),
+                 ("p2", None, None), ("p2", None, None), ("p3", "10.0.0.2", "s"), (None, "10.0.0.3", "s"), ("p9", "10.0.0.4", "s")]
+    cat = _catalog(spark, {
+        "nova_instances": [], "cinder_volumes": [], "keystone_project": [],
+        "neutron_ports": [{"id": port, "project_id": project} for port, project in ports],
+        "neutron_ipallocations": [{"port_id": port, "ip_address": ip, "subnet_id": subnet} for port, ip, subnet in addresses]})
+    got = {r["project_id"]: (r["ports"], r["ips"]) for r in reports.tenant_resource_footprint(cat).collect()}
+    assert got == {"a": (3, 5), "b": (1, 4), "c": (1, 0)}
