op10_personal_data: look for names and accounts only where they can begin

Symptom: replacing personal data took 430 CPU seconds a GB, nearly all of it in Python.
Evidence: a profile put three quarters of the time into the patterns for people, which tried every position of every text.
Fix: find capitalised words in front of another one, and digits behind two capital letters, once, and match names and account numbers only there; the number and IPv6 searches skip other characters faster.
Effect: at 0.6 GB of input CPU 529 -> 208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 44 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4425 -> 1152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 107 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 251 -> 141 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -54,16 +54,21 @@ _PERSON = re.compile(rf"\b(?:{_TITLES})\b\.?[ ](?:(?:{_TITLES})\b\.?[ ])*({_WORD
 _ACTS = "met|said|says|wrote|writes|asked|told|called|emailed|phoned|replied|thanked|married"
 _ACTING = re.compile(rf"\b({_WORD}[ ]{_WORD})(?=[ ](?:{_ACTS})\b)|(?<=\b(?:met|ear|ked|old)[ ])({_WORD}[ ]{_WORD})\b")
 _GIVEN = re.compile(rf"\b({'|'.join(_LIST_OF)})(?:[ ][^\W\d_a-z]\.)*((?:[ -]{_WORD}){{1,2}})")
+# All three begin with a capitalised word in front of another one, which is much faster to find.
+# Patterns that begin with one set of characters skip all others quickly, so what must not precede comes second.
+_CAPITALISED = re.compile(r"[^\W\d_a-z](?<!\w.)[^\W\d_]++(?=\.?[ -][^\W\d_a-z])")
 _LOCAL = re.compile(r"[\w.%+-]")
 _DOMAIN = re.compile(r"(?:[^\W_](?:[\w-]*[^\W_])?\.)+[^\W\d_]{2,}")
-_NUMBER_START = re.compile(r"(?<![\w.+(])[+(]{0,2}\d")
+_NUMBER_START = re.compile(r"[\d+(](?<![\w.+(].)(?:(?<=\d)|[+(]?\d)")
 _NUMBERS = (
     ("ip", re.compile(r"\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)")),
     ("card", re.compile(r"\d(?:[ -]?\d){12,18}(?!\w)")),
     ("phone", re.compile(r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)")),
 )
+_IBAN_DIGITS = re.compile(r"\d\d(?<=[A-Z]{2}\d\d)")
 _IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b")
 _IPV6 = re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])")
+_IPV6_COLONS = re.compile(r":[0-9A-Fa-f]{0,4}:")
 _YEAR = re.compile(r"(?:19|20)\d\d")
 KINDS = ("email", "phone", "ip", "card", "iban", "name")
 
@@ -74,16 +79,26 @@ def _check_digit(digits: str) -> int:
     return -sum(d - 9 if d > 9 else d for d in doubled) % 10
 
 
+def _matches(pattern: re.Pattern, text: str, starts: Iterable[int]) -> Iterator[re.Match]:
+    """What ``pattern.finditer(text)`` finds if every match begins at one of ``starts``, which ascend."""
+    end = 0
+    for start in starts:
+        if start >= end and (m := pattern.match(text, start)):
+            yield m
+            end = m.end()
+
+
 def _people(text: str) -> set[str]:
     """Given names and surnames of the people that ``text`` names in full or with a title."""
     people = set()
-    for m in _PERSON.finditer(text):
+    starts = [m.start() for m in _CAPITALISED.finditer(text)]
+    for m in _matches(_PERSON, text, starts):
         people.update(takewhile(lambda word: word[0].isupper(), re.split("[ -]", m[1])))
-    for m in _GIVEN.finditer(text):
+    for m in _matches(_GIVEN, text, starts):
         surnames = list(takewhile(lambda word: word[0].isupper(), re.split("[ -]", m[2])[1:]))
         if surnames:
             people.update([m[1], *surnames])
-    for m in _ACTING.finditer(text):
+    for m in _matches(_ACTING, text, starts):
         people.update((m[1] or m[2]).split(" "))
     # What a text also writes in lower case is a common word, such as one that starts a sentence.
     # Parts of addresses do not count.
@@ -144,8 +159,9 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
                 found.append((m.start(), hit.end(), kind))
                 end = hit.end()
                 break
-    found += [(*m.span(), "iban") for m in _IBAN.finditer(text) if _is_iban(m[0])]
-    if text.count(":") > 1:
+    accounts = _matches(_IBAN, text, (m.start() - 2 for m in _IBAN_DIGITS.finditer(text)))
+    found += [(*m.span(), "iban") for m in accounts if _is_iban(m[0])]
+    if _IPV6_COLONS.search(text):
         found += [(*m.span(), "ip") for m in _IPV6.finditer(text) if _is_ipv6(m[0])]
     people = _people(text)
     if people:  # other mentions of a part of the name are the same people
