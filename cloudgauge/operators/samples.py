@@ -182,11 +182,12 @@ def constant_family(frame: DataFrame, value: float) -> DataFrame:
 def duplicate_series(samples: DataFrame) -> DataFrame:
     """Series held more than once: ``(metric, label_text, n)`` with ``n >= 2``.
 
-    Series are counted by a 16-byte digest first, so label text is not shuffled. Only the few
-    whose digest repeats are then compared exactly. Spark aggregates partially before each
-    shuffle, so a hot series never gathers its rows in one task.
+    Series are counted by a 16-byte digest first. Label text is shuffled only for metrics with a
+    repeated digest, and then compared exactly. Their names are few, whatever the number of
+    series, and so are broadcast.
     """
-    digest = samples.withColumns({"_a": F.xxhash64("metric", "label_text"), "_b": F.xxhash64("label_text", "metric")})
-    suspects = digest.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_a", "_b")
-    return (digest.join(suspects, ["_a", "_b"], "left_semi").groupBy("metric", "label_text")
+    digest = samples.withColumns({"_m": F.xxhash64("metric"), "_l": F.xxhash64("label_text")})
+    suspects = digest.groupBy("_m", "_l").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_m", "_l")
+    return (digest.join(F.broadcast(suspects.select("_m").distinct()), "_m", "left_semi")
+            .join(suspects, ["_m", "_l"], "left_semi").groupBy("metric", "label_text")
             .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1))
