@@ -51,6 +51,14 @@ def test_footprint_shuffles_no_text_of_ports_and_addresses(spark, data_dir):
     assert shuffled and not [line for line in shuffled if "port_id" in line or "ip_address" in line], shuffled
 
 
+def test_floating_ips_read_ports_once(spark, data_dir):
+    df = q.neutron_floating_ip_metrics(spark, os.path.join(data_dir, "sf0.01"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = {line.split("FileScan parquet ")[1].split("]")[0] for line in final.splitlines() if "device_owner" in line and "FileScan" in line}
+    assert len(scans) == 1, final
+
+
 def test_live_filter_reaches_scan(spark, data_dir):
     df = q.nova_live_instances(spark, os.path.join(data_dir, "sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()

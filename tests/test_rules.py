@@ -227,3 +227,17 @@ def test_footprint_counts_each_address_of_a_port_once(spark):
         "neutron_ipallocations": [{"port_id": port, "ip_address": ip, "subnet_id": subnet} for port, ip, subnet in addresses]})
     got = {r["project_id"]: (r["ports"], r["ips"]) for r in reports.tenant_resource_footprint(cat).collect()}
     assert got == {"a": (3, 5), "b": (1, 4), "c": (1, 0)}
+
+
+def test_floating_ips_are_rebuilt_from_odd_ports(spark):
+    ports = [("f1", "a", "n"), ("f1", "a", "n"), ("f1", "b", "n"), ("f2", None, "n"), (None, "a", "n")]
+    addresses = [("f1", "10.0.0.2"), ("f1", "10.0.0.1"), ("f1", "10.0.0.1"), ("f2", None), (None, "10.0.0.3"), ("p", "10.0.0.4")]
+    cat = _catalog(spark, {
+        "neutron_ports": [{"id": i, "project_id": p, "network_id": n, "device_owner": "network:floatingip"} for i, p, n in ports]
+                         + [{"id": "p", "project_id": "a", "device_owner": "compute:nova"}],
+        "neutron_ipallocations": [{"port_id": port, "ip_address": ip} for port, ip in addresses]})
+    rows = neutron.floating_ip_metrics(cat).wide().collect()
+    assert sorted((r["id"], r["project_id"], r["floating_ip_address"]) for r in rows if r["metric"] == "floating_ip") == [
+        ("", "a", ""), ("f1", "a", "10.0.0.1"), ("f1", "b", "10.0.0.1"), ("f2", "", "")]
+    assert {r["metric"]: r["value"] for r in rows if r["metric"] != "floating_ip"} == {
+        "floating_ips": 4.0, "floating_ips_associated_not_active": 0.0}
